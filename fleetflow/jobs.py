@@ -8,11 +8,22 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from functools import reduce
 
-from fleetflow.plans import activity, dwell, stock
-from fleetflow.sources.tables import Tables, event_log, raw_event_log
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetflow.operators import quality
+from fleetflow.operators.ids import max_id
+from fleetflow.operators.policy import readable_tables
+from fleetflow.plans import activity, audit, dwell, ingest, rewards, stock
+from fleetflow.runtime import fresh_dir
+from fleetflow.sources import sinks
 from fleetflow.sources import tables as tables_mod
+from fleetflow.sources.intake import scan_payload_parse as _parse
+from fleetflow.sources.tables import SCHEMAS, Tables, event_log, raw_event_log, upgrade_events
 
 DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
 
@@ -189,3 +200,263 @@ def pickup_dropoff_flows(spark, tables_dir):
 def approx_dwell_quantiles(spark, tables_dir):
     t = _t(spark, tables_dir)
     return dwell.approx_dwell_quantiles(dwell.dwell_times(event_log(t, ACTIVITY_COLS)), t.locations)
+
+
+# ---------------------------------------------------------------- rewards
+
+LEDGER_SCHEMA = SCHEMAS["reward_ledger"]
+EVENT_SCHEMA = SCHEMAS["trolley_events"]
+
+
+def _ledger(spark, t: Tables, ledger_dir: str | None) -> DataFrame:
+    """Stored ledger plus any rows appended under ``ledger_dir``."""
+    extra = sinks.read_appended(spark, ledger_dir, LEDGER_SCHEMA) if ledger_dir else None
+    return t.reward_ledger if extra is None else t.reward_ledger.unionByName(extra)
+
+
+def award_rewards(spark, tables_dir, since="2026-06-24T00:00:00Z", points: int = 10):
+    return rewards.award_rewards(_log(spark, tables_dir, ACTIVITY_COLS + ["created_at"]), since, points)
+
+
+def reward_eligibility(spark, tables_dir, points: int = 10):
+    t = _t(spark, tables_dir)
+    return rewards.reward_eligibility(event_log(t, ACTIVITY_COLS), t.locations, t.reward_ledger, points)
+
+
+def reward_backfill(spark, tables_dir, ledger_dir: str | None = None, as_of=DEFAULT_AS_OF, points: int = 10):
+    """Append rewards for unpaid dropoffs to ``ledger_dir`` and return the appended rows.
+
+    Run it again with the same ``ledger_dir`` and it finds nothing left to pay.
+    """
+    t = _t(spark, tables_dir)
+    ledger_dir = ledger_dir or fresh_dir(spark, "reward-ledger")
+    ledger = _ledger(spark, t, ledger_dir)
+    after = max_id((ledger, "reward_id"))
+    rows = rewards.backfill_rewards(event_log(t, ACTIVITY_COLS), ledger, as_of, points, after)
+    path = sinks.append_batch(rows, ledger_dir)
+    return sinks.read_parquet(spark, path, LEDGER_SCHEMA)
+
+
+def reward_balances(spark, tables_dir):
+    return rewards.reward_balances(_t(spark, tables_dir).reward_ledger)
+
+
+def reward_reconciliation(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rewards.reward_reconciliation(event_log(t, ["event_id", "action", "user_id", "trolley_id"]),
+                                         t.reward_ledger)
+
+
+# ---------------------------------------------------------------- intake
+
+def scan_payload_parse(spark, tables_dir):
+    return _parse(_t(spark, tables_dir).scan_intake)
+
+
+def apply_defaults(spark, tables_dir):
+    return ingest.apply_defaults(_t(spark, tables_dir).scan_intake)
+
+
+def admit_anonymous(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return ingest.admit_anonymous(t.scan_intake, t.trolleys, t.locations)
+
+
+def admit_authenticated(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return ingest.admit_authenticated(t.scan_intake, t.users)
+
+
+def quarantine_summary(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return ingest.quarantine_summary(ingest.validate_scans(t.scan_intake, t.trolleys, t.users, t.locations))
+
+
+def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10):
+    """Validate the intake, append accepted scans, quarantine the rest and reward dropoffs.
+
+    Writes under ``out_dir``: ``results`` (every distinct intake row with its verdict),
+    ``trolley_events`` (appended events), ``quarantine`` (rejected rows with reasons) and
+    ``reward_ledger`` (one reward per accepted dropoff).  Event ids continue above every
+    id stored in the log or appended before; reward ids above the ledger's.
+    """
+    t = _t(spark, tables_dir)
+    out = (out_dir or fresh_dir(spark, "scan-ingest")).rstrip("/")
+    appended = sinks.read_appended(spark, f"{out}/trolley_events", EVENT_SCHEMA)
+    id_sources = [(t.trolley_events, "event_id"), (t.trolley_events_v1, "event_id")]
+    if appended is not None:
+        id_sources.append((appended, "event_id"))
+    result = ingest.ingest_scans(t.scan_intake, t.trolleys, t.users, t.locations, after=max_id(*id_sources))
+    batch = uuid.uuid4().hex
+    res_path = sinks.append_batch(result, f"{out}/results", batch)
+    res = spark.read.parquet(res_path)
+    sinks.append_batch(ingest.accepted_events(res), f"{out}/trolley_events", batch)
+    sinks.append_batch(res.where(~res["accepted"]).select(*ingest.INTAKE_COLUMNS, "reasons"),
+                       f"{out}/quarantine", batch)
+    ledger = _ledger(spark, t, f"{out}/reward_ledger")
+    drops = ingest.accepted_events(res).where("action = 'dropoff'")
+    new_rewards = rewards.award_rewards(drops, "1970-01-01T00:00:00Z", points, max_id((ledger, "reward_id")))
+    sinks.append_batch(new_rewards, f"{out}/reward_ledger", batch)
+    return res.select(*ingest.SCAN_RESULT_COLUMNS)
+
+
+def restock_ingest(spark, tables_dir, out_dir: str | None = None):
+    """Validate restock submissions; append accepted ones to the restock log, quarantine the rest."""
+    t = _t(spark, tables_dir)
+    out = (out_dir or fresh_dir(spark, "restock-ingest")).rstrip("/")
+    stored = sinks.read_appended(spark, f"{out}/restock_events", SCHEMAS["restock_events"])
+    after = max_id((stored, "restock_id")) if stored is not None else 0
+    result = ingest.ingest_restocks(t.restock_requests, t.locations, after)
+    batch = uuid.uuid4().hex
+    res = spark.read.parquet(sinks.append_batch(result, f"{out}/results", batch))
+    sinks.append_batch(ingest.restock_log_rows(res), f"{out}/restock_events", batch)
+    sinks.append_batch(res.where(~res["accepted"]), f"{out}/quarantine", batch)
+    return res
+
+
+def restock_summary(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return ingest.restock_summary(ingest.validate_restocks(t.restock_requests, t.locations))
+
+
+def assign_ids(spark, tables_dir, after: int = 0):
+    return ingest.assign_ids(_t(spark, tables_dir).restock_requests, after)
+
+
+# ---------------------------------------------------------------- table upkeep
+
+def events_v2_upgrade(spark, tables_dir, out_dir: str | None = None):
+    """Write the archive and the current log as one v2 table and return it read back."""
+    t = _t(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "events-v2")
+    sinks.write_snapshot(upgrade_events(t.trolley_events, t.trolley_events_v1), out)
+    return sinks.read_parquet(spark, out, EVENT_SCHEMA)
+
+
+def coordinate_update(spark, tables_dir, out_dir: str | None = None):
+    """Write a new locations snapshot with surveyed coordinates and return it read back."""
+    t = _t(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "locations")
+    sinks.write_snapshot(ingest.coordinate_update(t.locations, t.coordinate_patches), out)
+    return sinks.read_parquet(spark, out, SCHEMAS["locations"])
+
+
+def compact_log(spark, source_dir: str, out_dir: str) -> DataFrame:
+    """Compact ``trolley_events`` found in ``source_dir`` (a table folder) into ``out_dir``."""
+    raw = spark.read.schema(EVENT_SCHEMA).parquet(source_dir)
+    sinks.write_snapshot(ingest.compact_event_log(raw.select(*tables_mod.EVENT_COLUMNS)), out_dir,
+                         partition_by=["event_date"])
+    return sinks.read_parquet(spark, out_dir).select(*tables_mod.EVENT_COLUMNS)
+
+
+def event_log_compaction(spark, tables_dir, out_dir: str | None = None):
+    """Rewrite the scan log without replayed copies, partitioned by UTC date of event_ts."""
+    out = out_dir or fresh_dir(spark, "trolley_events-compacted")
+    return compact_log(spark, f"{tables_dir.rstrip('/')}/trolley_events.parquet", out)
+
+
+def table_export(spark, tables_dir, table: str = "trolley_events", out_dir: str | None = None):
+    """Export a whole table as JSON lines and Parquet; return the JSON copy read back."""
+    df = _t(spark, tables_dir).table(table)
+    out = (out_dir or fresh_dir(spark, f"export-{table}")).rstrip("/")
+    sinks.export_json(df, f"{out}/json")
+    sinks.write_snapshot(df, f"{out}/parquet")
+    return sinks.read_json(spark, f"{out}/json", SCHEMAS[table])
+
+
+def scan_table(spark, tables_dir, table: str = "trolleys", columns=("trolley_id", "current_location_id"),
+               equals=None):
+    equals = {"status": "active"} if equals is None else equals
+    return tables_mod.scan_table(spark, tables_dir, table, list(columns) if columns else None, equals)
+
+
+def trolley_state_refresh(spark, tables_dir, out_dir: str | None = None):
+    """Write a refreshed trolley snapshot to a new folder and return it read back."""
+    t = _t(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "trolleys")
+    raw = raw_event_log(t, ["event_id", "trolley_id", "location_id", "action", "event_ts"])
+    sinks.write_snapshot(stock.refresh_trolley_state(t.trolleys, raw), out)
+    return sinks.read_parquet(spark, out, SCHEMAS["trolleys"])
+
+
+def threshold_report(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
+    """The single alert document; also written as JSON (nulls kept) under ``out_dir``."""
+    t = _t(spark, tables_dir)
+    report = stock.threshold_report(t.locations, t.trolleys, as_of)
+    sinks.export_json(report, out_dir or fresh_dir(spark, "threshold-report"))
+    return report
+
+
+def stock_alert_check(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
+    """Refresh trolley positions from the log, write the snapshot and the alert document, return alerts."""
+    t = _t(spark, tables_dir)
+    out = (out_dir or fresh_dir(spark, "stock-alert-check")).rstrip("/")
+    raw = raw_event_log(t, ["event_id", "trolley_id", "location_id", "action", "event_ts"])
+    sinks.write_snapshot(stock.refresh_trolley_state(t.trolleys, raw), f"{out}/trolleys")
+    fresh = sinks.read_parquet(spark, f"{out}/trolleys", SCHEMAS["trolleys"])
+    sinks.export_json(stock.threshold_report(t.locations, fresh, as_of), f"{out}/report")
+    return stock.threshold_alerts(t.locations, fresh)
+
+
+# ---------------------------------------------------------------- quality and roles
+
+def _frames(t: Tables, names) -> dict:
+    return {n: t.table(n) for n in names}
+
+
+def check_rows(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return quality.check_rows(_frames(t, quality.ROW_RULES))
+
+
+def check_unique(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    frames = _frames(t, ["locations", "trolleys", "users", "reward_ledger"])
+    frames["events"] = t.trolley_events.select("event_id").unionByName(t.trolley_events_v1.select("event_id"))
+    return quality.check_unique(frames)
+
+
+def check_foreign_keys(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    frames = _frames(t, ["locations", "trolleys", "users", "trolley_events", "trolley_events_v1",
+                         "reward_ledger", "restock_requests"])
+    frames["events"] = t.trolley_events.select("event_id").unionByName(t.trolley_events_v1.select("event_id"))
+    return quality.check_foreign_keys(frames)
+
+
+ROLE_TABLES = ["locations", "trolleys", "users", "trolley_events", "trolley_events_v1", "reward_ledger",
+               "restock_requests"]
+
+
+def rows_for_role(spark, tables_dir, role: str = "anon"):
+    """Rows of each stored table the role may read (all seven tables, zeros included)."""
+    t = _t(spark, tables_dir)
+    allowed = readable_tables(role)
+    parts = []
+    for name in ROLE_TABLES:
+        df = t.table(name)
+        counted = (df.agg(F.count(F.lit(1)).alias("readable_rows")) if name in allowed
+                   else df.limit(0).agg(F.count(F.lit(1)).alias("readable_rows")))
+        parts.append(counted.select(F.lit(name).alias("table_name"), "readable_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- audits
+
+def location_band_audit(spark, tables_dir):
+    return audit.location_band_audit(_t(spark, tables_dir).locations)
+
+
+def double_scan_detection(spark, tables_dir):
+    return audit.double_scan_detection(_log(spark, tables_dir))
+
+
+def gps_distance_check(spark, tables_dir, max_m: float = 500.0):
+    t = _t(spark, tables_dir)
+    return audit.gps_distance_check(event_log(t, ["location_id", "latitude", "longitude"]), t.locations, max_m)
+
+
+def trolley_condition_status(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return audit.trolley_condition_status(raw_event_log(t, ["event_id", "trolley_id", "location_id", "event_ts",
+                                                            "condition"]))
