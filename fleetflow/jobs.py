@@ -19,6 +19,7 @@ from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import readable_tables
 from fleetflow.plans import activity, audit, dwell, ingest, rewards, stock
+from fleetflow.plans.forecast import restock_demand_forecast as forecast
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
 from fleetflow.sources import tables as tables_mod
@@ -460,3 +461,10 @@ def trolley_condition_status(spark, tables_dir):
     t = _t(spark, tables_dir)
     return audit.trolley_condition_status(raw_event_log(t, ["event_id", "trolley_id", "location_id", "event_ts",
                                                             "condition"]))
+
+
+def restock_demand_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon: int = 7, weeks: int = 8):
+    t = _t(spark, tables_dir)
+    restocks = ingest.validate_restocks(t.restock_requests, t.locations)
+    return forecast(event_log(t, ["location_id", "action", "event_ts"]), t.locations, restocks, as_of,
+                    horizon, weeks)

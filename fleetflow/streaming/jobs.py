@@ -24,25 +24,38 @@ INTAKE_SCHEMA = SCHEMAS["scan_intake"]
 LEDGER_SCHEMA = SCHEMAS["reward_ledger"]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(),
+          "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType(),
+          "decimal(18,1)": T.DecimalType(18, 1), "array<string>": T.ArrayType(T.StringType())}
 
 
-HOURLY_SCHEMA = _schema("location_id bigint, hour_start timestamp, total_events bigint, pickups bigint, "
+def _schema(*fields: str) -> T.StructType:
+    """StructType from 'name type' pairs (built without a running session)."""
+    out = []
+    for f in fields:
+        name, typ = f.split(" ", 1)
+        out.append(T.StructField(name, _TYPES[typ]))
+    return T.StructType(out)
+
+
+HOURLY_SCHEMA = _schema("location_id bigint", "hour_start timestamp", "total_events bigint", "pickups bigint",
                         "dropoffs bigint")
-DAILY_SCHEMA = _schema("event_date date, total_events bigint, pickups bigint, dropoffs bigint, "
-                       "unique_trolleys bigint, unique_users bigint")
-DWELL_SCHEMA = _schema("dropoff_event_id bigint, trolley_id string, user_id string, location_id bigint, "
-                       "pickup_ts timestamp, dropoff_ts timestamp, dwell_minutes decimal(18,1), "
+DAILY_SCHEMA = _schema("event_date date", "total_events bigint", "pickups bigint", "dropoffs bigint",
+                       "unique_trolleys bigint", "unique_users bigint")
+DWELL_SCHEMA = _schema("dropoff_event_id bigint", "trolley_id string", "user_id string", "location_id bigint",
+                       "pickup_ts timestamp", "dropoff_ts timestamp", "dwell_minutes decimal(18,1)",
                        "pickup_location_id bigint")
-ALERT_SCHEMA = _schema("location_id bigint, location_name string, store_code string, zone string, "
-                       "current_count bigint, target_min int, target_max int, status string, message string")
-NEWEST_SCHEMA = _schema("trolley_id string, newest struct<event_ts:timestamp, event_id:bigint, "
-                        "location_id:bigint, action:string>")
-RESULT_SCHEMA = _schema("batch_id bigint, received_at timestamp, role string, payload string, accepted boolean, "
-                        "reasons array<string>, event_id bigint, trolley_id string, user_id string, "
-                        "location_id bigint, action string, event_ts timestamp, condition string, source string, "
-                        "latitude double, longitude double")
+ALERT_SCHEMA = _schema("location_id bigint", "location_name string", "store_code string", "zone string",
+                       "current_count bigint", "target_min int", "target_max int", "status string", "message string")
+NEWEST_SCHEMA = T.StructType([
+    T.StructField("trolley_id", T.StringType()),
+    T.StructField("newest", _schema("event_ts timestamp", "event_id bigint", "location_id bigint", "action string"))])
+RESULT_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
+                        "accepted boolean", "reasons array<string>", "event_id bigint", "trolley_id string",
+                        "user_id string", "location_id bigint", "action string", "event_ts timestamp",
+                        "condition string", "source string", "latitude double", "longitude double")
+QUARANTINE_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
+                            "reasons array<string>")
 STORE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 
 
@@ -228,8 +241,7 @@ def start_scan_ingest(intake: DataFrame, trolleys: DataFrame, users: DataFrame,
     out = out_dir.rstrip("/")
     results = EpochTable(spark, f"{out}/results", RESULT_SCHEMA)
     events_out = EpochTable(spark, f"{out}/trolley_events", EVENT_SCHEMA)
-    quarantine = EpochTable(spark, f"{out}/quarantine", _schema(
-        "batch_id bigint, received_at timestamp, role string, payload string, reasons array<string>"))
+    quarantine = EpochTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
     ledger_out = EpochTable(spark, f"{out}/reward_ledger", LEDGER_SCHEMA)
     keys = ingest.INTAKE_COLUMNS
 
