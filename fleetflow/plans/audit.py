@@ -102,7 +102,7 @@ WITH i AS (
       CASE WHEN store_code IS NULL THEN 'no_store' END,
       CASE WHEN strpos(location_name, ' - ') = 0 THEN 'no_separator' END,
       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_coordinates' END,
-      CASE WHEN zone IS NOT NULL AND zone <> trim(lower(zone)) THEN 'zone_unnormalised' END], x -> x IS NOT NULL)
+      CASE WHEN zone IS NOT NULL AND zone <> trim(lower(zone)) THEN 'zone_unnormalised' END], lambda x: x IS NOT NULL)
     AS issues
   FROM locations)
 SELECT * FROM i WHERE len(issues) > 0 ORDER BY location_id

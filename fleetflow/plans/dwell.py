@@ -81,7 +81,7 @@ def dwell_summary_by_zone(dwell: DataFrame, locations: DataFrame) -> DataFrame:
                 .groupBy("zone").agg(F.sum("n").alias("dropoffs"), F.sum("s").alias("s"),
                                      F.min("lo").alias("min_minutes"), F.max("hi").alias("max_minutes")))
     return per_zone.select("zone", F.col("dropoffs").cast("long").alias("dropoffs"),
-                           (F.col("s") / F.col("dropoffs")).cast("double").alias("mean_minutes"),
+                           (F.col("s").cast("double") / F.col("dropoffs")).alias("mean_minutes"),
                            "min_minutes", "max_minutes").orderBy(F.asc_nulls_last("zone"))
 
 
@@ -98,7 +98,7 @@ def pickup_dropoff_flows(dwell: DataFrame) -> DataFrame:
     return (dwell.groupBy("pickup_location_id", F.col("location_id").alias("dropoff_location_id"))
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("dwell_minutes").alias("s"))
             .select("pickup_location_id", "dropoff_location_id", "trips",
-                    (F.col("s") / F.col("trips")).cast("double").alias("mean_minutes"))
+                    (F.col("s").cast("double") / F.col("trips")).alias("mean_minutes"))
             .orderBy("pickup_location_id", "dropoff_location_id"))
 
 
