@@ -78,7 +78,7 @@ def threshold_alerts(locations: DataFrame, trolleys: DataFrame) -> DataFrame:
 
 
 THRESHOLD_ALERTS_SQL = """
-WITH c AS (SELECT current_location_id AS location_id, count(*) AS n FROM trolleys
+WITH c AS (SELECT current_location_id AS location_id, count(*) AS n FROM {trolleys}
            WHERE status = 'active' AND current_location_id IS NOT NULL GROUP BY 1),
 k AS (SELECT l.*, coalesce(n, 0) AS current_count,
              CASE WHEN coalesce(n, 0) < target_min THEN 'UNDERSTOCKED'
@@ -234,6 +234,10 @@ SELECT t.trolley_id, t.status,
 FROM trolleys t LEFT JOIN n USING (trolley_id)
 """
 
+STOCK_ALERT_CHECK_SQL = THRESHOLD_ALERTS_SQL.replace("{trolleys}", "refreshed").replace(
+    "WITH c AS", "WITH refreshed AS (" + TROLLEY_STATE_REFRESH_SQL + "),\nc AS", 1)
+THRESHOLD_ALERTS_SQL = THRESHOLD_ALERTS_SQL.replace("{trolleys}", "trolleys")
+
 
 def trolley_snapshot_drift(trolleys: DataFrame, raw_log: DataFrame) -> DataFrame:
     """Trolleys whose stored position, action or time disagrees with their newest scan."""

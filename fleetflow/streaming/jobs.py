@@ -105,6 +105,15 @@ def start_location_hourly(events: DataFrame, out_dir: str, checkpoint: str, trig
     return _start(counts, lambda df, epoch: table.write(df, epoch), checkpoint, trigger, mode="update")
 
 
+LOCATION_HOURLY_SQL = """
+SELECT location_id,
+       to_timestamp((epoch_us(event_ts) - epoch_us(event_ts) % 3600000000) / 1000000) AS hour_start,
+       count(*) AS total_events, count(*) FILTER (WHERE action = 'pickup') AS pickups,
+       count(*) FILTER (WHERE action = 'dropoff') AS dropoffs
+FROM (SELECT DISTINCT * FROM trolley_events) GROUP BY 1, 2
+"""
+
+
 def location_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return EpochTable(spark, out_dir, HOURLY_SCHEMA).current(["location_id", "hour_start"])
 
