@@ -245,7 +245,7 @@ def compact_event_log(raw_log: DataFrame, partitions: int | None = None) -> Data
     dated = raw_log.withColumn("event_date", utc_date("event_ts"))
     ranged = (dated.repartitionByRange(partitions, "event_date", "event_id") if partitions
               else dated.repartitionByRange("event_date", "event_id"))
-    return ranged.dropDuplicates(["event_date", "event_id"]).sortWithinPartitions("event_date", "event_id")
+    return ranged.distinct().sortWithinPartitions("event_date", "event_id")
 
 
 EVENTS_V2_UPGRADE_SQL = """

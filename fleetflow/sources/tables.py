@@ -155,7 +155,9 @@ def upgrade_events(*frames: DataFrame) -> DataFrame:
                 cols.append(F.lit(V1_DEFAULTS[name]).cast(typed[name]).alias(name))
         aligned.append(df.select(*cols))
     merged = reduce(lambda a, b: a.unionByName(b), aligned)
-    return merged.dropDuplicates(["event_id"])
+    # copies are identical in every column, so a full-row distinct keeps one per event_id
+    # and stays a hash aggregate (a keyed dropDuplicates over strings sorts instead)
+    return merged.distinct()
 
 
 def raw_event_log(tables: Tables, columns: list[str] | None = None) -> DataFrame:
@@ -182,9 +184,9 @@ def event_log(tables: Tables, columns: list[str] | None = None, compacted: bool
               where=None) -> DataFrame:
     """The scan log: both event tables, one row per ``event_id``.
 
-    Replayed copies share an ``event_id`` and are identical, so they are dropped with a
-    de-duplication on ``event_id`` over only the requested columns (one narrow shuffle,
-    partially de-duplicated map-side).  Scans stored twice under two ids stay two
+    Replayed copies share an ``event_id`` and are identical in every column, so a
+    ``distinct`` over ``event_id`` and the requested columns drops them: one narrow
+    shuffle, partially de-duplicated map-side, with hash (not sort) aggregation.  Scans stored twice under two ids stay two
     events.  ``compacted=True`` skips the shuffle for a log already written by
     ``event_log_compaction``.  ``where`` filters rows before de-duplication (copies are
     identical, so this is equivalent and lets the filter reach the Parquet scan).
@@ -195,7 +197,7 @@ def event_log(tables: Tables, columns: list[str] | None = None, compacted: bool
     log = raw_event_log(tables, cols)
     if where is not None:
         log = log.where(where)
-    return log if compacted else log.dropDuplicates(["event_id"])
+    return log if compacted else log.distinct()
 
 
 def scan_table(spark: SparkSession, root: str, table: str, columns: list[str] | None = None,

@@ -137,7 +137,7 @@ def start_daily_trend(events: DataFrame, store_dir: str, out_dir: str, checkpoin
         batch = df.withColumn("event_date", local_date("event_ts"))
         store.write(batch, epoch, partition_by=["event_date"])
         days = batch.select("event_date").distinct()
-        touched = store.read().join(days, "event_date", "left_semi").dropDuplicates(["event_id"])
+        touched = store.read().join(days, "event_date", "left_semi").distinct()
         table.write(activity.daily_trend(touched), epoch)
 
     return _start(events, _persisted(handle), checkpoint, trigger)
@@ -164,7 +164,7 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
     def handle(df: DataFrame, epoch: int) -> None:
         store.write(df, epoch)
         touched = df.select("trolley_id").distinct()
-        history = store.read().join(touched, "trolley_id", "left_semi").dropDuplicates(["event_id"])
+        history = store.read().join(touched, "trolley_id", "left_semi").distinct()
         table.write(dwell.dwell_times(history), epoch)
 
     return _start(events, _persisted(handle), checkpoint, trigger)
@@ -218,7 +218,7 @@ def start_rewards(events: DataFrame, ledger: DataFrame, out_dir: str, checkpoint
     table = EpochTable(spark, out_dir, LEDGER_SCHEMA)
 
     def handle(df: DataFrame, epoch: int) -> None:
-        drops = df.where(F.col("action") == "dropoff").dropDuplicates(["event_id"])
+        drops = df.where(F.col("action") == "dropoff").distinct()
         paid = ledger.select(*table.schema.names).unionByName(table.read(before_epoch=epoch))
         owed = rewards.unpaid_dropoffs(drops, paid)
         rows = owed.select("user_id", "trolley_id", F.lit(points).cast("int").alias("points"),
