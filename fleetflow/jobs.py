@@ -181,8 +181,12 @@ def redistribution_plan(spark, tables_dir):
 
 # ---------------------------------------------------------------- dwell
 
+def _dwell(t: Tables) -> DataFrame:
+    return dwell.dwell_times(raw_event_log(t, ACTIVITY_COLS), deduplicated=False)
+
+
 def dwell_times(spark, tables_dir):
-    return dwell.dwell_times(_log(spark, tables_dir))
+    return _dwell(_t(spark, tables_dir))
 
 
 def unmatched_dropoffs(spark, tables_dir):
@@ -191,16 +195,16 @@ def unmatched_dropoffs(spark, tables_dir):
 
 def dwell_summary_by_zone(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return dwell.dwell_summary_by_zone(dwell.dwell_times(event_log(t, ACTIVITY_COLS)), t.locations)
+    return dwell.dwell_summary_by_zone(_dwell(t), t.locations)
 
 
 def pickup_dropoff_flows(spark, tables_dir):
-    return dwell.pickup_dropoff_flows(dwell.dwell_times(_log(spark, tables_dir)))
+    return dwell.pickup_dropoff_flows(_dwell(_t(spark, tables_dir)))
 
 
 def approx_dwell_quantiles(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return dwell.approx_dwell_quantiles(dwell.dwell_times(event_log(t, ACTIVITY_COLS)), t.locations)
+    return dwell.approx_dwell_quantiles(_dwell(t), t.locations)
 
 
 # ---------------------------------------------------------------- rewards

@@ -7,9 +7,10 @@ time buckets and runs a two-level prefix scan:
 
 1. within each (key, bucket) partition a running window finds the latest anchor before
    each probe row;
-2. each (key, bucket) contributes its newest anchor to a per-key summary (one row per
-   bucket with rows, a hash aggregate with map-side combine), and a running window over
-   those summaries gives every bucket the newest anchor of all earlier buckets;
+2. the same window pass also yields each bucket's newest anchor (a whole-bucket frame,
+   so no extra sort); one row per (key, bucket) is kept with a hash aggregate, and a
+   running window over those summaries gives every bucket the newest anchor of all
+   earlier buckets;
 3. probe rows with no anchor inside their bucket take that carried anchor.
 
 The bucket width bounds the largest window partition by the scan rate of one physical
@@ -25,32 +26,41 @@ DAY_MICROS = 86_400_000_000
 
 
 def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anchor, is_probe,
-                        carry: list[str], bucket_micros: int = DAY_MICROS) -> DataFrame:
+                        carry: list[str], bucket_micros: int = DAY_MICROS, dedupe: bool = False) -> DataFrame:
     """Probe rows with a struct ``match`` of the newest anchor strictly earlier in ``ts``.
 
     Anchors at the same instant as the probe never match (probes sort before anchors at
     equal ``ts``); among anchors tied in ``ts`` the highest ``tiebreak`` wins.  ``carry``
     names anchor columns to return inside ``match`` (after ``ts`` and ``tiebreak``).
-    Probes without a match get ``match`` NULL.
+    Probes without a match get ``match`` NULL; rows with a NULL key can never match and
+    are left out (this also lets both branches below share one shuffle).
+
+    ``dedupe=True`` removes identical rows (replayed copies) on the same hash
+    partitioning the window needs: copies share key and bucket, so de-duplication costs
+    no shuffle of its own.
     """
     cols = [ts, tiebreak] + [c for c in carry if c not in (ts, tiebreak)]
     anchor = F.when(is_anchor, F.struct(*[F.col(c) for c in cols]))
-    tagged = df.select("*", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)).alias("_bucket"),
-                       is_anchor.alias("_is_anchor"), is_probe.alias("_is_probe"), anchor.alias("_anchor"))
+    bucketed = df.where(F.col(key).isNotNull()).withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
+    if dedupe:
+        bucketed = bucketed.repartition(key, "_bucket").distinct()
+    tagged = bucketed.select("*", is_anchor.alias("_is_anchor"), is_probe.alias("_is_probe"),
+                             anchor.alias("_anchor"))
 
     # 1. inside the bucket: probes before anchors at equal time, anchors ascending by tiebreak
-    inner = (Window.partitionBy(key, "_bucket")
-             .orderBy(F.col(ts), F.col("_is_anchor").cast("int"), F.col(tiebreak))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.withColumn("_local", F.last("_anchor", ignorenulls=True).over(inner))
+    order = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col("_is_anchor").cast("int"), F.col(tiebreak))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = tagged.select("*", F.last("_anchor", ignorenulls=True).over(running).alias("_local"),
+                          F.last("_anchor", ignorenulls=True).over(whole).alias("_newest"))
     probes = local.where(F.col("_is_probe"))
 
     # 2. newest anchor per bucket, carried forward across buckets of the same key
-    per_bucket = tagged.groupBy(key, "_bucket").agg(F.max("_anchor").alias("_newest"))
+    per_bucket = local.select(key, "_bucket", "_newest").distinct()
     across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(key, "_bucket", F.last("_newest", ignorenulls=True).over(across).alias("_carried"))
 
     # 3. fall back to the carried anchor
     out = probes.join(carried, [key, "_bucket"], "left")
     return (out.withColumn("match", F.coalesce(F.col("_local"), F.col("_carried")))
-            .drop("_bucket", "_is_anchor", "_is_probe", "_anchor", "_local", "_carried"))
+            .drop("_bucket", "_is_anchor", "_is_probe", "_anchor", "_local", "_newest", "_carried"))
