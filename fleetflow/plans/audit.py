@@ -76,7 +76,8 @@ def trolley_condition_status(raw_log: DataFrame) -> DataFrame:
     need no removal and a hot trolley costs one partial row per task.
     """
     reported = raw_log.where(F.col("condition").isNotNull())
-    newest = newest_per_key(reported, ["trolley_id"], ["event_ts", "event_id"], ["condition", "location_id"], "n")
+    newest = newest_per_key(reported, ["trolley_id"], ["event_ts", "event_id"], ["condition", "location_id"], "n",
+                            codes={"condition": ["good", "damaged", "needs_cleaning"]})
     n = F.col("n")
     return (newest.where(n["condition"].isin("damaged", "needs_cleaning"))
             .select("trolley_id", n["condition"].alias("condition"), n["event_ts"].alias("reported_at"),

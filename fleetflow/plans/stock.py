@@ -194,9 +194,13 @@ WHERE activity_status <> 'Recently active'
 TROLLEY_COLUMNS = ["trolley_id", "status", "current_location_id", "last_action", "last_event_ts", "created_at"]
 
 
+ACTIONS = ["pickup", "dropoff"]
+
+
 def newest_events(raw_log: DataFrame) -> DataFrame:
     """Newest event per trolley by (event_ts, event_id); replayed copies need no removal."""
-    return newest_per_key(raw_log, ["trolley_id"], ["event_ts", "event_id"], ["location_id", "action"])
+    return newest_per_key(raw_log, ["trolley_id"], ["event_ts", "event_id"], ["location_id", "action"],
+                          codes={"action": ACTIONS})
 
 
 def refresh_trolley_state(trolleys: DataFrame, raw_log: DataFrame) -> DataFrame:
