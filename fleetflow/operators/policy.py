@@ -26,12 +26,16 @@ def known(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str
           condition: Column | None = None) -> DataFrame:
     """Add boolean ``flag``: ``key`` names a parent row (optionally one meeting ``condition``).
 
-    A left join against the parent's distinct keys; parent keys are unique, so the
-    left side's rows are neither dropped nor multiplied.
+    The parent is first cut down to the keys the batch actually uses (a semi join whose
+    small side is the batch's distinct keys, which adaptive execution broadcasts when
+    it measures it small), so a large dimension is scanned but not shuffled; the batch
+    is then left-joined to that small key set.  Rows are neither dropped nor multiplied.
     """
     p = parent if condition is None else parent.where(condition)
-    keys = p.select(F.col(parent_key).alias(key)).distinct().withColumn(flag, F.lit(True))
-    return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    wanted = df.select(key).where(F.col(key).isNotNull()).distinct()
+    hits = (p.select(F.col(parent_key).alias(key)).join(wanted, key, "left_semi").distinct()
+            .withColumn(flag, F.lit(True)))
+    return df.join(hits, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def anonymous_admits(scans: DataFrame) -> Column:

@@ -197,7 +197,8 @@ def event_log(tables: Tables, columns: list[str] | None = None, compacted: bool
     log = raw_event_log(tables, cols)
     if where is not None:
         log = log.where(where)
-    return log if compacted else log.distinct()
+    # hash-partitioned by event_id, so later joins on event_id reuse this shuffle
+    return log if compacted else log.repartition("event_id").distinct()
 
 
 def scan_table(spark: SparkSession, root: str, table: str, columns: list[str] | None = None,
