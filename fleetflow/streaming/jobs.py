@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetflow.functions.timefn import local_date, utc_hour_start
+from fleetflow.functions.timefn import MICROS_PER_HOUR, local_date, utc_date, utc_hour_start
 from fleetflow.operators.ids import assign_dense_ids, max_id
+from fleetflow.operators.latest import newest_per_key
 from fleetflow.plans import activity, dwell, ingest, rewards, stock
 from fleetflow.sources.tables import SCHEMAS
 from fleetflow.streaming.tables import EpochTable
@@ -53,10 +54,13 @@ NEWEST_SCHEMA = T.StructType([
 RESULT_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
                         "accepted boolean", "reasons array<string>", "event_id bigint", "trolley_id string",
                         "user_id string", "location_id bigint", "action string", "event_ts timestamp",
-                        "condition string", "source string", "latitude double", "longitude double")
+                        "condition string", "source string", "latitude double", "longitude double",
+                        "received_date date")
 QUARANTINE_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
                             "reasons array<string>")
 STORE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+HOUR_STORE_SCHEMA = _schema("event_id bigint", "location_id bigint", "action string", "event_ts timestamp",
+                            "hour_key bigint")
 
 
 def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,20 +93,31 @@ def _persisted(handler):
 
 # ---------------------------------------------------------------- live hourly counts
 
-def start_location_hourly(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def start_location_hourly(events: DataFrame, store_dir: str, out_dir: str, checkpoint: str,
+                          trigger: dict) -> StreamingQuery:
     """Per (location, UTC hour) counts, updated as scans arrive, late ones included.
 
-    Replayed copies are removed with streaming de-duplication on ``event_id`` (state
-    keyed by id, no watermark, since no scan may be dropped however late); the counts
-    are a stateful aggregation in update mode, and each batch's changed hours are
-    upserted into the output table.
+    Each batch appends its scans to a store partitioned by UTC hour and recounts only
+    the hours it touched, reading only those partitions; replayed copies are removed in
+    that recount, and changed hours are upserted.  No streaming state grows with the
+    number of events and no scan is dropped however late; a replayed batch rewrites its
+    own store folder and the same hour rows.
     """
     spark = events.sparkSession
+    store = EpochTable(spark, store_dir, HOUR_STORE_SCHEMA)
     table = EpochTable(spark, out_dir, HOURLY_SCHEMA)
-    counts = (events.dropDuplicates(["event_id"])
-              .groupBy("location_id", utc_hour_start("event_ts").alias("hour_start"))
-              .agg(*activity.action_counts()))
-    return _start(counts, lambda df, epoch: table.write(df, epoch), checkpoint, trigger, mode="update")
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        batch = (df.select("event_id", "location_id", "action", "event_ts")
+                 .withColumn("hour_key", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR))))
+        store.write(batch, epoch, partition_by=["hour_key"])
+        hours = batch.select("hour_key").distinct()
+        touched = store.read().join(hours, "hour_key", "left_semi").distinct()
+        counts = (touched.groupBy("location_id", utc_hour_start("event_ts").alias("hour_start"))
+                  .agg(*activity.action_counts()))
+        table.write(counts, epoch)
+
+    return _start(events, _persisted(handle), checkpoint, trigger)
 
 
 LOCATION_HOURLY_SQL = """
@@ -153,19 +168,26 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
                       trigger: dict) -> StreamingQuery:
     """Maintain pickup-to-return matches; a late pickup creates or replaces matches.
 
-    Each batch appends its scans to a store and re-matches the trolleys it touched
-    (the as-of operator splits a hot trolley's history into time buckets), upserting
-    matches by dropoff id.  Matches are never withdrawn, because scans are only added.
+    Each batch appends its scans to a store.  New scans of a trolley can only change
+    matches of its dropoffs at or after the earliest new scan, so only those are
+    re-matched: the trolley's scans from that instant on, plus its newest pickup before
+    it (an aggregate over the older history, not a window).  Matches are upserted by
+    dropoff id and never withdrawn, because scans are only added.
     """
     spark = events.sparkSession
     store = EpochTable(spark, store_dir, EVENT_SCHEMA)
     table = EpochTable(spark, out_dir, DWELL_SCHEMA)
+    cols = ["event_id", "trolley_id", "user_id", "location_id", "action", "event_ts"]
 
     def handle(df: DataFrame, epoch: int) -> None:
         store.write(df, epoch)
-        touched = df.select("trolley_id").distinct()
-        history = store.read().join(touched, "trolley_id", "left_semi").distinct()
-        table.write(dwell.dwell_times(history), epoch)
+        start = df.groupBy("trolley_id").agg(F.min("event_ts").alias("_from"))
+        history = store.read().select(*cols).join(start, "trolley_id")
+        recent = history.where(F.col("event_ts") >= F.col("_from")).select(*cols)
+        older = history.where((F.col("event_ts") < F.col("_from")) & (F.col("action") == "pickup"))
+        carried = (newest_per_key(older, ["trolley_id"], ["event_ts", "event_id"], ["user_id", "location_id"], "p")
+                   .select("trolley_id", "p.*", F.lit("pickup").alias("action")).select(*cols))
+        table.write(dwell.dwell_times(recent.unionByName(carried), deduplicated=False), epoch)
 
     return _start(events, _persisted(handle), checkpoint, trigger)
 
@@ -255,11 +277,17 @@ def start_scan_ingest(intake: DataFrame, trolleys: DataFrame, users: DataFrame,
     keys = ingest.INTAKE_COLUMNS
 
     def handle(df: DataFrame, epoch: int) -> None:
-        seen = results.read(before_epoch=epoch).select(*keys)
-        fresh = df.select(*keys).distinct().join(seen, keys, "left_anti")
+        # a redelivered row repeats received_at, so only results of the same received
+        # dates (partitions) need checking
+        rows = df.select(*keys).distinct().withColumn("received_date", utc_date("received_at"))
+        dates = rows.select("received_date").distinct()
+        seen = results.read(before_epoch=epoch).join(dates, "received_date", "left_semi").select(*keys)
+        fresh = rows.drop("received_date").join(seen, keys, "left_anti")
         after = max_id((stored_events, "event_id"), (events_out.read(before_epoch=epoch), "event_id"))
-        results.write(ingest.ingest_scans(fresh, trolleys, users, locations, after), epoch)
-        res = results.read(with_epoch=True).where(F.col("epoch") == F.lit(epoch)).drop("epoch")
+        checked = ingest.ingest_scans(fresh, trolleys, users, locations, after)
+        results.write(checked.withColumn("received_date", utc_date("received_at")), epoch,
+                      partition_by=["received_date"])
+        res = results.read(with_epoch=True).where(F.col("epoch") == F.lit(epoch)).drop("epoch", "received_date")
         accepted = ingest.accepted_events(res)
         events_out.write(accepted, epoch)
         quarantine.write(res.where(~F.col("accepted")), epoch)
