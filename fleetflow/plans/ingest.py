@@ -13,7 +13,7 @@ from fleetflow.functions.timefn import local_date, utc_date
 from fleetflow.operators.ids import assign_dense_ids
 from fleetflow.operators.policy import ACTIONS, admits, known
 from fleetflow.plans.sql import local_date as sql_local_date
-from fleetflow.sources.intake import parse_scan_payloads
+from fleetflow.sources.intake import parse_scan_payloads, parsed_intake_sql
 from fleetflow.sources.tables import COORD, DWELL, EVENT_COLUMNS, upgrade_events
 
 # Allowed values of the v2 event columns, and their defaults when a payload omits them.
@@ -260,3 +260,106 @@ SELECT DISTINCT * FROM (
 EVENT_LOG_COMPACTION_SQL = "SELECT DISTINCT * FROM trolley_events"
 
 __all__ = ["upgrade_events"]
+
+
+def _validated_sql() -> str:
+    """Reference SQL: distinct intake rows with defaults, flags, sorted reasons and ``accepted``."""
+    parsed = parsed_intake_sql("(SELECT DISTINCT batch_id, received_at, role, payload FROM scan_intake)")
+    return f"""
+    (WITH d AS (SELECT * REPLACE (
+                  CASE WHEN parse_ok AND NOT has_condition THEN 'good' ELSE condition END AS condition,
+                  CASE WHEN parse_ok AND NOT has_source THEN 'app_user' ELSE source END AS source)
+                FROM {parsed}),
+     k AS (SELECT d.*,
+                  coalesce(trolley_id IN (SELECT trolley_id FROM trolleys), false) AS trolley_known,
+                  coalesce(user_id IN (SELECT user_id FROM users), false) AS user_known,
+                  coalesce(location_id IN (SELECT location_id FROM locations), false) AS location_known,
+                  coalesce(location_id IN (SELECT location_id FROM locations WHERE is_active), false)
+                    AS location_active,
+                  coalesce(action IN ('pickup', 'dropoff'), false) AS action_ok
+           FROM d),
+     r AS (SELECT k.*, list_sort(list_filter([
+                  CASE WHEN NOT parse_ok OR NOT location_id_ok THEN 'malformed' END,
+                  CASE WHEN event_ts IS NULL THEN 'missing_event_ts' END,
+                  CASE WHEN NOT trolley_known THEN 'unknown_trolley' END,
+                  CASE WHEN NOT user_known THEN 'unknown_user' END,
+                  CASE WHEN NOT location_known THEN 'unknown_location' END,
+                  CASE WHEN NOT action_ok THEN 'bad_action' END,
+                  CASE WHEN condition IS NOT NULL AND condition NOT IN ('good', 'damaged', 'needs_cleaning')
+                       THEN 'bad_condition' END,
+                  CASE WHEN source IS NOT NULL AND source NOT IN ('app_user', 'staff_manual', 'bulk_restock')
+                       THEN 'bad_source' END,
+                  CASE WHEN CASE role WHEN 'service_role' THEN false
+                                      WHEN 'anon' THEN NOT (trolley_known AND location_active AND action_ok)
+                                      WHEN 'authenticated' THEN NOT user_known
+                                      ELSE true END THEN 'denied' END], lambda x: x IS NOT NULL)) AS reasons
+           FROM k)
+     SELECT *, len(reasons) = 0 AS accepted FROM r)"""
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH v AS {_validated_sql()},
+b AS (SELECT batch_id, count(*) AS batch_rows FROM v GROUP BY 1),
+q AS (SELECT batch_id, unnest(reasons) AS reason FROM v WHERE NOT accepted)
+SELECT q.batch_id, reason, count(*) AS rejected_rows, any_value(b.batch_rows) AS batch_rows
+FROM q JOIN b USING (batch_id) GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SCAN_INGEST_SQL = f"""
+WITH v AS {_validated_sql()},
+m AS (SELECT max(event_id) AS top FROM (SELECT event_id FROM trolley_events UNION ALL
+                                        SELECT event_id FROM trolley_events_v1))
+SELECT batch_id, received_at, role, payload, accepted, reasons,
+       CASE WHEN accepted THEN CAST((SELECT top FROM m) + row_number() OVER (
+            PARTITION BY accepted ORDER BY received_at, batch_id, role, payload) AS BIGINT) END AS event_id,
+       trolley_id, user_id, location_id, action, event_ts, condition, source
+FROM v
+"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT batch_id, received_at, role, payload,
+       CASE WHEN has_condition THEN condition ELSE 'good' END AS condition,
+       CASE WHEN has_source THEN source ELSE 'app_user' END AS source,
+       NOT has_condition AS condition_defaulted, NOT has_source AS source_defaulted
+FROM {parsed} WHERE parse_ok
+"""
+
+ADMIT_ANONYMOUS_SQL = """
+SELECT batch_id, received_at, role, payload FROM {parsed}
+WHERE parse_ok AND trolley_id IN (SELECT trolley_id FROM trolleys)
+  AND location_id IN (SELECT location_id FROM locations WHERE is_active) AND action IN ('pickup', 'dropoff')
+"""
+
+ADMIT_AUTHENTICATED_SQL = """
+SELECT batch_id, received_at, role, payload FROM {parsed}
+WHERE parse_ok AND user_id IN (SELECT user_id FROM users)
+"""
+
+
+def _fill_parsed(sql: str) -> str:
+    return sql.replace("{parsed}", parsed_intake_sql())
+
+
+APPLY_DEFAULTS_SQL = _fill_parsed(APPLY_DEFAULTS_SQL)
+ADMIT_ANONYMOUS_SQL = _fill_parsed(ADMIT_ANONYMOUS_SQL)
+ADMIT_AUTHENTICATED_SQL = _fill_parsed(ADMIT_AUTHENTICATED_SQL)
+
+RESTOCK_INGEST_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, role, location_id, trolley_count, staff_id, notes, event_ts, submitted_at
+           FROM restock_requests),
+v AS (SELECT batch_id, role, location_id, trolley_count, staff_id, notes, coalesce(event_ts, submitted_at) AS event_ts,
+             submitted_at, event_ts AS given_ts,
+             list_filter([CASE WHEN trolley_count IS NULL OR trolley_count <= 0 THEN 'bad_count' END,
+                          CASE WHEN role IS DISTINCT FROM 'service_role' THEN 'denied' END,
+                          CASE WHEN staff_id IS NULL THEN 'missing_staff' END,
+                          CASE WHEN location_id IS NULL OR location_id NOT IN (SELECT location_id FROM locations)
+                               THEN 'unknown_location' END], lambda x: x IS NOT NULL) AS reasons
+      FROM r)
+SELECT batch_id, role, location_id, trolley_count, staff_id, notes, event_ts, submitted_at,
+       len(reasons) = 0 AS accepted, reasons,
+       CASE WHEN len(reasons) = 0 THEN CAST(row_number() OVER (PARTITION BY len(reasons) = 0
+            ORDER BY submitted_at NULLS FIRST, batch_id NULLS FIRST, role NULLS FIRST, location_id NULLS FIRST,
+                     trolley_count NULLS FIRST, staff_id NULLS FIRST, notes NULLS FIRST, given_ts NULLS FIRST)
+            AS BIGINT) END AS restock_id
+FROM v
+"""

@@ -73,3 +73,46 @@ def scan_payload_parse(intake: DataFrame) -> DataFrame:
     """Each raw scan (repeats kept) with its typed fields and the keys it omitted."""
     parsed = parse_scan_payloads(intake)
     return parsed.select("batch_id", "received_at", "role", "payload", *PARSED_COLUMNS)
+
+
+def parsed_intake_sql(source: str = "scan_intake") -> str:
+    """Reference SQL (DuckDB) for the parsed payload fields of the rows of ``source``.
+
+    Adds ``parse_ok``, the nine fields, ``has_<key>`` presence flags, ``location_id_ok``
+    and ``missing_keys``; mirrors ``parse_scan_payloads``.
+    """
+    def text(k):
+        return (f"CASE WHEN parse_ok AND json_type(pj, '$.{k}') = 'VARCHAR' "
+                f"THEN pj->>'$.{k}' END AS {k}")
+
+    def number(k):
+        return (f"CASE WHEN parse_ok AND json_type(pj, '$.{k}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                f"THEN CAST(pj->>'$.{k}' AS DOUBLE) END AS {k}")
+
+    has = ", ".join(f"coalesce(parse_ok AND json_exists(pj, '$.{k}'), false) AS has_{k}" for k in SCAN_KEYS)
+    missing = ", ".join(f"CASE WHEN NOT has_{k} THEN '{k}' END" for k in SCAN_KEYS)
+    return f"""
+    (WITH c0 AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pj FROM {source}),
+     p0 AS (SELECT *, coalesce(json_type(pj) = 'OBJECT', false) AS parse_ok FROM c0),
+     p1 AS (SELECT *, {text('trolley_id')}, {text('user_id')}, {text('action')}, {text('condition')},
+                   {text('source')}, {number('latitude')}, {number('longitude')},
+                   CASE WHEN parse_ok AND json_type(pj, '$.location_id') IN ('UBIGINT', 'BIGINT')
+                        THEN TRY_CAST(pj->>'$.location_id' AS BIGINT) END AS location_id,
+                   CASE WHEN parse_ok AND json_type(pj, '$.event_ts') = 'VARCHAR'
+                        THEN pj->>'$.event_ts' END AS ts_text, {has}
+            FROM p0)
+     SELECT *,
+            CASE WHEN regexp_full_match(ts_text, '{ISO_TS[1:-1]}')
+                 THEN TRY_CAST(CASE WHEN regexp_matches(ts_text, '{_HAS_ZONE}') THEN ts_text ELSE ts_text || 'Z' END
+                               AS TIMESTAMPTZ) END AS event_ts,
+            NOT has_location_id OR json_type(pj, '$.location_id') IN ('UBIGINT', 'BIGINT', 'NULL')
+              AS location_id_ok,
+            CASE WHEN parse_ok THEN list_filter([{missing}], lambda x: x IS NOT NULL) END AS missing_keys
+     FROM p1)"""
+
+
+SCAN_PAYLOAD_PARSE_SQL = f"""
+SELECT batch_id, received_at, role, payload, parse_ok, trolley_id, user_id, location_id, action, event_ts,
+       latitude, longitude, condition, source, missing_keys
+FROM {parsed_intake_sql()}
+"""

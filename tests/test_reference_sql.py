@@ -7,6 +7,7 @@ import pytest
 from fleetflow import jobs
 from fleetflow.operators import quality
 from fleetflow.plans import activity, audit, dwell, ingest, rewards, stock
+from fleetflow.sources import intake
 from tests.conftest import DATA_DIR
 from tests.support import duck, same_rows
 
@@ -40,6 +41,11 @@ REFERENCE = {
     "trolley_condition_status": audit.TROLLEY_CONDITION_STATUS_SQL,
     "location_band_audit": audit.LOCATION_BAND_AUDIT_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL, "check_foreign_keys": quality.CHECK_FOREIGN_KEYS_SQL,
+    "stock_alert_check": stock.STOCK_ALERT_CHECK_SQL,
+    "scan_payload_parse": intake.SCAN_PAYLOAD_PARSE_SQL, "apply_defaults": ingest.APPLY_DEFAULTS_SQL,
+    "admit_anonymous": ingest.ADMIT_ANONYMOUS_SQL, "admit_authenticated": ingest.ADMIT_AUTHENTICATED_SQL,
+    "quarantine_summary": ingest.QUARANTINE_SUMMARY_SQL, "scan_ingest": ingest.SCAN_INGEST_SQL,
+    "restock_ingest": ingest.RESTOCK_INGEST_SQL,
 }
 
 # Reports whose row order is part of the result and has no ties to leave open.
