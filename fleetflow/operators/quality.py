@@ -142,3 +142,21 @@ SELECT * FROM (
   UNION ALL SELECT 'reward_ledger', 'source_event_id', CAST(source_event_id AS VARCHAR), count(*) FROM reward_ledger
     WHERE source_event_id IS NOT NULL AND source_event_id NOT IN (SELECT event_id FROM ev) GROUP BY 3)
 """
+
+
+def _check_rows_sql() -> str:
+    parts = []
+    firsts = {"locations": "location_id", "trolleys": "trolley_id", "users": "user_id", "trolley_events": "event_id",
+              "trolley_events_v1": "event_id", "reward_ledger": "reward_id", "restock_requests": "batch_id"}
+    for table, (not_null, checks) in ROW_RULES.items():
+        key = f"CAST({firsts[table]} AS VARCHAR)"
+        for c in not_null:
+            parts.append(f"SELECT '{table}' AS table_name, {key} AS row_key, 'not_null:{c}' AS rule "
+                         f"FROM {table} WHERE {c} IS NULL")
+        for c, allowed in checks.items():
+            bad = f"{c} <= 0" if callable(allowed) else f"{c} NOT IN ({', '.join(repr(v) for v in allowed)})"
+            parts.append(f"SELECT '{table}', {key}, 'check:{c}' FROM {table} WHERE {c} IS NOT NULL AND {bad}")
+    return "\nUNION ALL ".join(parts)
+
+
+CHECK_ROWS_SQL = _check_rows_sql()

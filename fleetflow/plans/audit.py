@@ -108,3 +108,22 @@ WITH i AS (
   FROM locations)
 SELECT * FROM i WHERE len(issues) > 0 ORDER BY location_id
 """
+
+ROWS_FOR_ROLE_SQL = """
+SELECT * FROM (VALUES ('locations', (SELECT count(*) FROM locations)),
+                      ('trolleys', (SELECT count(*) FROM trolleys)),
+                      ('users', (SELECT count(*) FROM users)),
+                      ('trolley_events', (SELECT count(*) FROM trolley_events)),
+                      ('trolley_events_v1', (SELECT count(*) FROM trolley_events_v1)),
+                      ('reward_ledger', 0::BIGINT),
+                      ('restock_requests', (SELECT count(*) FROM restock_requests))) AS t(table_name, readable_rows)
+"""
+
+SCAN_TABLE_SQL = "SELECT trolley_id, current_location_id FROM trolleys WHERE status = 'active'"
+
+TABLE_EXPORT_SQL = "SELECT * FROM trolley_events"
+
+APPROX_BUSIEST_TROLLEYS_SQL = f"""
+WITH {LOG_CTE}
+SELECT trolley_id, count(*) AS events_estimate FROM log GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 100
+"""

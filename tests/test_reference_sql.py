@@ -46,6 +46,9 @@ REFERENCE = {
     "admit_anonymous": ingest.ADMIT_ANONYMOUS_SQL, "admit_authenticated": ingest.ADMIT_AUTHENTICATED_SQL,
     "quarantine_summary": ingest.QUARANTINE_SUMMARY_SQL, "scan_ingest": ingest.SCAN_INGEST_SQL,
     "restock_ingest": ingest.RESTOCK_INGEST_SQL,
+    "check_rows": quality.CHECK_ROWS_SQL, "rows_for_role": audit.ROWS_FOR_ROLE_SQL,
+    "scan_table": audit.SCAN_TABLE_SQL, "table_export": audit.TABLE_EXPORT_SQL,
+    "approx_busiest_trolleys": audit.APPROX_BUSIEST_TROLLEYS_SQL,
 }
 
 # Reports whose row order is part of the result and has no ties to leave open.
