@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
-from fleetflow.operators.policy import readable_tables
+from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
 from fleetflow.plans import activity, audit, dwell, ingest, rewards, stock
 from fleetflow.plans.forecast import restock_demand_forecast as forecast
 from fleetflow.runtime import fresh_dir
@@ -277,13 +277,14 @@ def quarantine_summary(spark, tables_dir):
     return ingest.quarantine_summary(ingest.validate_scans(t.scan_intake, t.trolleys, t.users, t.locations))
 
 
-def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10):
+def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10, strict: bool = False):
     """Validate the intake, append accepted scans, quarantine the rest and reward dropoffs.
 
     Writes under ``out_dir``: ``results`` (every distinct intake row with its verdict),
     ``trolley_events`` (appended events), ``quarantine`` (rejected rows with reasons) and
     ``reward_ledger`` (one reward per accepted dropoff).  Event ids continue above every
-    id stored in the log or appended before; reward ids above the ledger's.
+    id stored in the log or appended before; reward ids above the ledger's.  With
+    ``strict=True`` a delivery with any rejected row is refused whole and nothing is written.
     """
     t = _t(spark, tables_dir)
     out = (out_dir or fresh_dir(spark, "scan-ingest")).rstrip("/")
@@ -292,6 +293,8 @@ def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10)
     if appended is not None:
         id_sources.append((appended, "event_id"))
     result = ingest.ingest_scans(t.scan_intake, t.trolleys, t.users, t.locations, after=max_id(*id_sources))
+    if strict and result.where(~F.col("accepted")).limit(1).count() > 0:
+        raise ValueError("intake has rejected rows; nothing was written")
     batch = uuid.uuid4().hex
     res_path = sinks.append_batch(result, f"{out}/results", batch)
     res = spark.read.parquet(res_path)
@@ -436,13 +439,11 @@ ROLE_TABLES = ["locations", "trolleys", "users", "trolley_events", "trolley_even
 def rows_for_role(spark, tables_dir, role: str = "anon"):
     """Rows of each stored table the role may read (all seven tables, zeros included)."""
     t = _t(spark, tables_dir)
-    allowed = readable_tables(role)
     parts = []
     for name in ROLE_TABLES:
-        df = t.table(name)
-        counted = (df.agg(F.count(F.lit(1)).alias("readable_rows")) if name in allowed
-                   else df.limit(0).agg(F.count(F.lit(1)).alias("readable_rows")))
-        parts.append(counted.select(F.lit(name).alias("table_name"), "readable_rows"))
+        visible = policy_rows_for_role(t.table(name), name, role)
+        parts.append(visible.agg(F.count(F.lit(1)).alias("readable_rows"))
+                     .select(F.lit(name).alias("table_name"), "readable_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

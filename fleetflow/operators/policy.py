@@ -61,3 +61,8 @@ def admits(role: Column) -> Column:
 
 def readable_tables(role: str) -> set[str]:
     return READABLE.get(role, set())
+
+
+def rows_for_role(df: DataFrame, table: str, role: str) -> DataFrame:
+    """The rows of ``table`` that ``role`` may read: all of them, or none (exact role names)."""
+    return df.where(F.lit(table in readable_tables(role)))

@@ -371,15 +371,17 @@ FROM t ORDER BY rank, user_id
 
 # ---------------------------------------------------------------- dashboard measures
 
-def total_pickups(log: DataFrame) -> DataFrame:
-    return log.agg(F.count_if(_is(PICKUP)).alias("total_pickups"))
+def total_pickups(log: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """Pickup scans, overall or per ``by`` columns (a dashboard visual's filter context)."""
+    return log.groupBy(*by).agg(F.count_if(_is(PICKUP)).alias("total_pickups"))
 
 
 TOTAL_PICKUPS_SQL = f"WITH {LOG_CTE} SELECT count(*) FILTER (WHERE action = 'pickup') AS total_pickups FROM log"
 
 
-def total_dropoffs(log: DataFrame) -> DataFrame:
-    return log.agg(F.count_if(_is(DROPOFF)).alias("total_dropoffs"))
+def total_dropoffs(log: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """Dropoff scans, overall or per ``by`` columns."""
+    return log.groupBy(*by).agg(F.count_if(_is(DROPOFF)).alias("total_dropoffs"))
 
 
 TOTAL_DROPOFFS_SQL = f"WITH {LOG_CTE} SELECT count(*) FILTER (WHERE action = 'dropoff') AS total_dropoffs FROM log"

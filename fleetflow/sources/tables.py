@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetflow.runtime import ts_lit
+
 COORD = T.DecimalType(10, 7)
 DWELL = T.DecimalType(18, 1)
 
@@ -113,6 +115,37 @@ EVENT_COLUMNS = [n for n, _ in EVENT_V1_FIELDS + EVENT_V2_EXTRA]
 V1_DEFAULTS = {"condition": "good", "source": "app_user", "dwell_minutes": None}
 
 
+NOW = object()  # marks a default of "the time of insert"
+
+# Declared column defaults of the stored tables, applied when an insert omits the column.
+TABLE_DEFAULTS: dict[str, dict] = {
+    "locations": {"target_min": 0, "target_max": 9999, "is_active": True, "created_at": NOW},
+    "trolleys": {"status": "active", "created_at": NOW},
+    "users": {"source": "shopback", "created_at": NOW},
+    "trolley_events": {"condition": "good", "source": "app_user", "created_at": NOW},
+    "trolley_events_v1": {"created_at": NOW},
+    "reward_ledger": {"created_at": NOW},
+    "restock_events": {"event_ts": NOW, "created_at": NOW},
+}
+
+
+def with_table_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
+    """Rows shaped as ``table``: omitted columns take their declared default (``as_of`` for
+    insert-time defaults) or NULL; columns present are kept as given, explicit NULLs included.
+    Identity columns are left NULL for ``operators.ids.assign_dense_ids``.
+    """
+    defaults = TABLE_DEFAULTS.get(table, {})
+    cols = []
+    for field in SCHEMAS[table].fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            lit = ts_lit(as_of) if value is NOW else F.lit(value)
+            cols.append(lit.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` (a file or a folder of parts) with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
