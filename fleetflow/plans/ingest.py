@@ -263,7 +263,7 @@ __all__ = ["upgrade_events"]
 
 
 def _validated_sql() -> str:
-    """Reference SQL: distinct intake rows with defaults, flags, sorted reasons and ``accepted``."""
+    """Check SQL: distinct intake rows with defaults, flags, sorted reasons and ``accepted``."""
     parsed = parsed_intake_sql("(SELECT DISTINCT batch_id, received_at, role, payload FROM scan_intake)")
     return f"""
     (WITH d AS (SELECT * REPLACE (

@@ -1,6 +1,6 @@
-"""Shared SQL text for the reference queries kept beside each report.
+"""Shared SQL text for the check queries kept beside each report.
 
-The reference SQL states what a report returns in plain DuckDB SQL over the stored
+The check SQL states what a report returns in plain DuckDB SQL over the stored
 tables (registered as views under their table names); the tests compare each report
 with it.  ``LOG_CTE`` is the merged, de-duplicated scan log those queries start from.
 """

@@ -76,7 +76,7 @@ def scan_payload_parse(intake: DataFrame) -> DataFrame:
 
 
 def parsed_intake_sql(source: str = "scan_intake") -> str:
-    """Reference SQL (DuckDB) for the parsed payload fields of the rows of ``source``.
+    """Check SQL (DuckDB) for the parsed payload fields of the rows of ``source``.
 
     Adds ``parse_ok``, the nine fields, ``has_<key>`` presence flags, ``location_id_ok``
     and ``missing_keys``; mirrors ``parse_scan_payloads``.

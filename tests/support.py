@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark DataFrame with DuckDB check SQL over the same Parquet tables."""
 
 import math
 from datetime import date, datetime

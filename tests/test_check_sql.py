@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same tables."""
+"""Each report against its check SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -11,7 +11,7 @@ from fleetflow.sources import intake
 from tests.conftest import DATA_DIR
 from tests.support import duck, same_rows
 
-REFERENCE = {
+CHECK_SQL = {
     "location_volume": activity.LOCATION_VOLUME_SQL, "zone_ratio": activity.ZONE_RATIO_SQL,
     "store_summary": activity.STORE_SUMMARY_SQL, "store_daily_trend": activity.STORE_DAILY_TREND_SQL,
     "net_flow_by_location_day": activity.NET_FLOW_BY_LOCATION_DAY_SQL,
@@ -64,8 +64,8 @@ def folder(request):
     return path, duck(path)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(CHECK_SQL))
+def test_matches_check_sql(spark, folder, name):
     path, con = folder
-    ok, msg = same_rows(getattr(jobs, name)(spark, path), con, REFERENCE[name], ordered=name in ORDERED)
+    ok, msg = same_rows(getattr(jobs, name)(spark, path), con, CHECK_SQL[name], ordered=name in ORDERED)
     assert ok, msg
