@@ -160,3 +160,20 @@ def _check_rows_sql() -> str:
 
 
 CHECK_ROWS_SQL = _check_rows_sql()
+
+
+def repeated_keys(batch: DataFrame, key: str, existing: DataFrame | None = None) -> DataFrame:
+    """Keys a new batch would repeat: ``key, in_batch, stored``.
+
+    ``in_batch`` counts the batch rows holding the key (reported when above 1);
+    ``stored`` is true when the key is already in ``existing`` (found with a semi join
+    of the stored keys against the batch's keys, so the stored table is not shuffled
+    whole).  Keys appearing once in the batch and not stored give no row.
+    """
+    counts = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("in_batch"))
+    if existing is None:
+        return counts.where(F.col("in_batch") > 1).withColumn("stored", F.lit(False))
+    hits = (existing.select(key).join(counts.select(key), key, "left_semi").distinct()
+            .withColumn("stored", F.lit(True)))
+    out = counts.join(hits, key, "left").withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
+    return out.where((F.col("in_batch") > 1) | F.col("stored"))

@@ -68,3 +68,13 @@ def export_json(df: DataFrame, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
+
+
+def export_table(df: DataFrame, path: str, fmt: str = "json") -> None:
+    """Whole-table extract for a BI tool as JSON lines (nulls and microseconds kept) or Parquet."""
+    if fmt == "json":
+        export_json(df, path)
+    elif fmt == "parquet":
+        write_snapshot(df, path)
+    else:
+        raise ValueError(f"unsupported export format: {fmt}")

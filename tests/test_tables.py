@@ -54,3 +54,12 @@ def test_measures_by_zone(spark):
     assert picks == {"parking": 8, "basement": 2, "entrance": 5}
     assert drops == {"parking": 3, "basement": 1, "entrance": 0}
     assert ev.where(F.col("zone") == "entrance").where("action = 'dropoff'").count() == 0
+
+
+def test_repeated_keys_within_batch_and_against_stored(spark):
+    from fleetflow.operators.quality import repeated_keys
+    batch = spark.createDataFrame([("A",), ("A",), ("B",), ("C",), (None,)], "k string")
+    stored = spark.createDataFrame([("C",), ("D",)], "k string")
+    got = {r["k"]: (r["in_batch"], r["stored"]) for r in repeated_keys(batch, "k", stored).collect()}
+    assert got == {"A": (2, False), "C": (1, True)}
+    assert {r["k"] for r in repeated_keys(batch, "k").collect()} == {"A"}
