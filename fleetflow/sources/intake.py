@@ -1,34 +1,41 @@
-"""Raw scan payloads: parse JSON text into typed scan fields.
+"""Raw scan payloads: parse JSON text into typed scan fields with a declared schema.
 
-Payloads are parsed once into Spark's VARIANT type (``try_parse_json``: malformed text
-gives NULL instead of failing the job), and each field is taken with its JSON type
-checked, so a quoted number is not mistaken for an integer and a key present with a
-JSON null is told apart from an absent key.  Everything runs in the JVM.
+``from_json`` reads each payload against ``SCAN_PAYLOAD_SCHEMA`` in PERMISSIVE mode with
+partial results: a field whose JSON value does not fit its declared type (a quoted
+``location_id``, a text latitude) becomes NULL while the other fields are still read, and
+malformed text gives NULL instead of failing the job.  ``json_object_keys`` tells a key
+that is present with a JSON null apart from an absent key.  Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SCAN_KEYS = ["trolley_id", "user_id", "location_id", "action", "event_ts", "latitude", "longitude",
              "condition", "source"]
-TEXT_KEYS = ["trolley_id", "user_id", "action", "condition", "source"]
+
+# Declared payload schema; event_ts is read as text and parsed by parse_iso_instant.
+SCAN_PAYLOAD_SCHEMA = T.StructType([
+    T.StructField("trolley_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("event_ts", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("condition", T.StringType()),
+    T.StructField("source", T.StringType()),
+])
+# Numbers must be JSON numbers: no quoted NaN/Infinity, no leading zeros.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
 
 # ISO 8601 date-time: 'T' separator, optional seconds and fraction, optional Z or +hh:mm offset.
 ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def _field(key: str) -> Column:
-    """The variant at ``$.key``: SQL NULL when absent, a variant null when JSON null."""
-    return F.expr(f"variant_get(_v, '$.{key}')")
-
-
-def _type(key: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{key}'))")
-
-
 def parse_iso_instant(text: Column) -> Column:
     """ISO 8601 text to an instant; no offset means UTC; anything else gives NULL."""
     with_zone = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
@@ -42,28 +49,22 @@ def parse_scan_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``location_id_ok`` (absent, JSON null or a JSON integer) are kept for validation;
     callers project them away.
     """
-    v = df.withColumn("_v", F.expr(f"try_parse_json(`{payload}`)"))
-    v = v.withColumn("parse_ok", F.coalesce(F.expr("startswith(schema_of_variant(_v), 'OBJECT')"), F.lit(False)))
-    cols = {}
-    for key in TEXT_KEYS:
-        cols[key] = F.when(F.col("parse_ok") & (_type(key) == "STRING"), F.expr(f"variant_get(_v, '$.{key}', 'string')"))
-    loc_type = _type("location_id")
-    cols["location_id"] = F.when(F.col("parse_ok") & (loc_type == "BIGINT"),
-                                 F.expr("variant_get(_v, '$.location_id', 'bigint')"))
-    for key in ("latitude", "longitude"):
-        t = _type(key)
-        numeric = (t == "BIGINT") | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-        cols[key] = F.when(F.col("parse_ok") & numeric, F.expr(f"try_variant_get(_v, '$.{key}', 'double')"))
-    ts_text = F.when(F.col("parse_ok") & (_type("event_ts") == "STRING"),
-                     F.expr("variant_get(_v, '$.event_ts', 'string')"))
-    cols["event_ts"] = parse_iso_instant(ts_text)
-    presence = {f"has_{k}": F.col("parse_ok") & _field(k).isNotNull() for k in SCAN_KEYS}
-    out = v.withColumns(presence)
-    out = out.withColumns({k: cols[k] for k in SCAN_KEYS})
-    out = out.withColumn("location_id_ok", ~F.col("has_location_id") | loc_type.isin("BIGINT", "VOID"))
+    raw = F.col(payload)
+    out = df.withColumns({
+        "_j": F.from_json(raw, SCAN_PAYLOAD_SCHEMA, JSON_OPTIONS),
+        "_keys": F.json_object_keys(raw),
+    })
+    out = out.withColumn("parse_ok", F.col("_keys").isNotNull())
+    out = out.withColumns({f"has_{k}": F.col("parse_ok") & F.array_contains("_keys", F.lit(k)) for k in SCAN_KEYS})
+    fields = {k: F.when(F.col("parse_ok"), F.col("_j")[k]) for k in SCAN_KEYS if k != "event_ts"}
+    fields["event_ts"] = parse_iso_instant(F.when(F.col("parse_ok"), F.col("_j")["event_ts"]))
+    out = out.withColumns(fields)
+    # a present, non-null location_id that did not read as a 64-bit integer is malformed
+    out = out.withColumn("location_id_ok", ~F.col("has_location_id") | F.col("location_id").isNotNull()
+                         | F.get_json_object(raw, "$.location_id").isNull())
     missing = F.array_compact(F.array(*[F.when(~F.col(f"has_{k}"), F.lit(k)) for k in SCAN_KEYS]))
     out = out.withColumn("missing_keys", F.when(F.col("parse_ok"), missing))
-    return out.drop("_v")
+    return out.drop("_j", "_keys")
 
 
 PARSED_COLUMNS = ["parse_ok", *SCAN_KEYS, "missing_keys"]
@@ -82,7 +83,7 @@ def parsed_intake_sql(source: str = "scan_intake") -> str:
     and ``missing_keys``; mirrors ``parse_scan_payloads``.
     """
     def text(k):
-        return (f"CASE WHEN parse_ok AND json_type(pj, '$.{k}') = 'VARCHAR' "
+        return (f"CASE WHEN parse_ok AND json_type(pj, '$.{k}') <> 'NULL' "
                 f"THEN pj->>'$.{k}' END AS {k}")
 
     def number(k):
@@ -98,14 +99,14 @@ def parsed_intake_sql(source: str = "scan_intake") -> str:
                    {text('source')}, {number('latitude')}, {number('longitude')},
                    CASE WHEN parse_ok AND json_type(pj, '$.location_id') IN ('UBIGINT', 'BIGINT')
                         THEN TRY_CAST(pj->>'$.location_id' AS BIGINT) END AS location_id,
-                   CASE WHEN parse_ok AND json_type(pj, '$.event_ts') = 'VARCHAR'
+                   CASE WHEN parse_ok AND json_type(pj, '$.event_ts') <> 'NULL'
                         THEN pj->>'$.event_ts' END AS ts_text, {has}
             FROM p0)
      SELECT *,
             CASE WHEN regexp_full_match(ts_text, '{ISO_TS[1:-1]}')
                  THEN TRY_CAST(CASE WHEN regexp_matches(ts_text, '{_HAS_ZONE}') THEN ts_text ELSE ts_text || 'Z' END
                                AS TIMESTAMPTZ) END AS event_ts,
-            NOT has_location_id OR json_type(pj, '$.location_id') IN ('UBIGINT', 'BIGINT', 'NULL')
+            NOT has_location_id OR location_id IS NOT NULL OR json_type(pj, '$.location_id') = 'NULL'
               AS location_id_ok,
             CASE WHEN parse_ok THEN list_filter([{missing}], lambda x: x IS NOT NULL) END AS missing_keys
      FROM p1)"""
