@@ -48,9 +48,6 @@ DWELL_SCHEMA = _schema("dropoff_event_id bigint", "trolley_id string", "user_id
                        "pickup_location_id bigint")
 ALERT_SCHEMA = _schema("location_id bigint", "location_name string", "store_code string", "zone string",
                        "current_count bigint", "target_min int", "target_max int", "status string", "message string")
-NEWEST_SCHEMA = T.StructType([
-    T.StructField("trolley_id", T.StringType()),
-    T.StructField("newest", _schema("event_ts timestamp", "event_id bigint", "location_id bigint", "action string"))])
 RESULT_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
                         "accepted boolean", "reasons array<string>", "event_id bigint", "trolley_id string",
                         "user_id string", "location_id bigint", "action string", "event_ts timestamp",
@@ -202,24 +199,33 @@ def start_stock_alerts(events: DataFrame, trolleys: DataFrame, locations: DataFr
                        out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Keep trolley positions current and republish stock alerts after every batch.
 
-    The newest scan per trolley is a streaming max-struct aggregation (state is one row
-    per trolley, so it is bounded by the fleet and needs no watermark; the maximum does
-    not depend on arrival order).  Each batch upserts the changed trolleys' newest scan,
-    refreshes the snapshot from it with the batch rule, and republishes the alerts.
+    The newest scan per trolley is a streaming aggregation (state is one row per
+    trolley, so it is bounded by the fleet and needs no watermark; the newest scan does
+    not depend on arrival order).  Each batch receives the trolleys whose newest scan
+    changed, applies the snapshot refresh rule to them against the stored snapshot,
+    merges those rows into the live snapshot (``state_dir``) and republishes the alerts
+    computed from it.
     """
     spark = events.sparkSession
-    newest_tbl = EpochTable(spark, state_dir, NEWEST_SCHEMA)
+    snapshot_tbl = EpochTable(spark, state_dir, SCHEMAS["trolleys"])
     alerts_tbl = EpochTable(spark, out_dir, ALERT_SCHEMA)
     newest = stock.newest_events(events)
 
     def handle(df: DataFrame, epoch: int) -> None:
-        newest_tbl.write(df, epoch)
-        state = newest_tbl.read().groupBy("trolley_id").agg(F.max("newest").alias("newest"))
-        as_events = state.select("trolley_id", "newest.*")
-        refreshed = stock.refresh_trolley_state(trolleys, as_events)
-        alerts_tbl.write(stock.threshold_alerts(locations, refreshed), epoch)
+        changed = df.select("trolley_id", "newest.*")
+        base = trolleys.join(changed.select("trolley_id"), "trolley_id", "left_semi")
+        snapshot_tbl.write(stock.refresh_trolley_state(base, changed), epoch)
+        merged = snapshot_tbl.current(["trolley_id"])
+        live = trolleys.join(merged.select("trolley_id"), "trolley_id", "left_anti").unionByName(merged)
+        alerts_tbl.write(stock.threshold_alerts(locations, live), epoch)
 
-    return _start(newest, handle, checkpoint, trigger, mode="update")
+    return _start(newest, _persisted(handle), checkpoint, trigger, mode="update")
+
+
+def live_snapshot(spark: SparkSession, trolleys: DataFrame, state_dir: str) -> DataFrame:
+    """The stored snapshot with every trolley the stream has refreshed so far merged in."""
+    merged = EpochTable(spark, state_dir, SCHEMAS["trolleys"]).current(["trolley_id"])
+    return trolleys.join(merged.select("trolley_id"), "trolley_id", "left_anti").unionByName(merged)
 
 
 def stock_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
