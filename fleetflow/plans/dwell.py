@@ -112,7 +112,7 @@ FROM dw GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def approx_dwell_quantiles(dwell: DataFrame, locations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_dwell_quantiles(dwell: DataFrame, locations: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of minutes out per return zone.
 
     ``percentile_approx`` keeps a mergeable sketch per group (rank error 1/accuracy), so a
