@@ -82,15 +82,44 @@ def _retailer(name):
     return F.split_part(name, F.lit(" - "), F.lit(1))
 
 
+def _grouped_activity(log: DataFrame, groups: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
+    """Counts and distinct trolleys/users per group of locations (``groups``: location_id -> keys).
+
+    The log is reduced before it meets the location dimension: counts per location (and
+    ``extra`` columns), and distinct (location, trolley) and (location, user) pairs.  Only
+    these, not every event, are joined to the groups, so a large location table and a
+    location holding much of the traffic cost a join of distinct pairs.  Distinct counts
+    are then taken per group from the pairs (a trolley seen at two locations of one store
+    counts once).
+    """
+    lk = ["location_id", *extra]
+    counts = log.groupBy(*lk).agg(*action_counts())
+    trolleys = log.select(*lk, "trolley_id").distinct()
+    users = log.select(*lk, "user_id").distinct()
+    gk = [*keys, *extra]
+    c = counts.join(groups, "location_id").groupBy(*gk).agg(
+        *[F.sum(x).alias(x) for x in ("total_events", "pickups", "dropoffs")])
+    t = (trolleys.join(groups, "location_id").groupBy(*gk).agg(F.count_distinct("trolley_id").alias("trolleys"))
+         .select(*[F.col(k).alias(f"_t_{k}") for k in gk], "trolleys"))
+    u = (users.join(groups, "location_id").groupBy(*gk).agg(F.count_distinct("user_id").alias("users"))
+         .select(*[F.col(k).alias(f"_u_{k}") for k in gk], "users"))
+
+    def on(prefix):
+        cond = None
+        for k in gk:
+            term = F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
+            cond = term if cond is None else cond & term
+        return cond
+
+    joined = c.join(t, on("_t_")).join(u, on("_u_"))
+    return joined.select(*gk, "total_events", "pickups", "dropoffs", "trolleys", "users")
+
+
 def store_summary(log: DataFrame, locations: DataFrame) -> DataFrame:
     """Activity per (store, retailer), distinct trolleys and users; stores without scans give zeros."""
     stores = locations.select("location_id", "store_code", _retailer(F.col("location_name")).alias("retailer"))
-    activity = (log.select("location_id", "trolley_id", "user_id", "action")
-                .join(stores, "location_id")
-                .groupBy("store_code", "retailer")
-                .agg(*action_counts(),
-                     F.count_distinct("trolley_id").alias("active_trolleys"),
-                     F.count_distinct("user_id").alias("unique_users")))
+    activity = _grouped_activity(log, stores, ["store_code", "retailer"]) \
+        .withColumnRenamed("trolleys", "active_trolleys").withColumnRenamed("users", "unique_users")
     keys = stores.select("store_code", "retailer").distinct()
     joined = keys.join(activity, keys["store_code"].eqNullSafe(activity["store_code"])
                        & (keys["retailer"] == activity["retailer"]), "left")
@@ -124,12 +153,11 @@ ORDER BY total_events DESC, store_code NULLS LAST, retailer
 
 def store_daily_trend(log: DataFrame, locations: DataFrame) -> DataFrame:
     """Daily activity per store (NULL store a store of its own) with distinct trolleys and users."""
-    return (log.select("location_id", "trolley_id", "user_id", "action", local_date("event_ts").alias("event_date"))
-            .join(locations.select("location_id", "store_code"), "location_id")
-            .groupBy("store_code", "event_date")
-            .agg(*action_counts(),
-                 F.count_distinct("trolley_id").alias("unique_trolleys"),
-                 F.count_distinct("user_id").alias("unique_users"))
+    dated = log.select("location_id", "trolley_id", "user_id", "action", local_date("event_ts").alias("event_date"))
+    stores = locations.select("location_id", "store_code")
+    out = _grouped_activity(dated, stores, ["store_code"], extra=["event_date"])
+    return (out.select("store_code", "event_date", "total_events", "pickups", "dropoffs",
+                       F.col("trolleys").alias("unique_trolleys"), F.col("users").alias("unique_users"))
             .orderBy(F.asc_nulls_last("store_code"), "event_date"))
 
 
