@@ -26,19 +26,22 @@ def shared_root(spark: SparkSession) -> str:
     the checkpoint dir; on a cluster an unset value is an error, since a machine-local
     folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured and not current:
+        sc.setCheckpointDir(configured)  # the configured shared folder, for Dataset.checkpoint()
+        current = sc.getCheckpointDir()
+    root = configured or current
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, object store)"
         )
-    root = tempfile.mkdtemp(prefix="fleetflow-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
