@@ -46,9 +46,11 @@ def test_asof_matches_brute_force_with_ties_and_bucket_edges(spark):
         ts = T0 + timedelta(seconds=rng.randint(0, 4000))  # many exact ties
         rows.append((eid, key, ts, rng.random() < 0.55))
     df = spark.createDataFrame(rows, "event_id long, trolley_id string, event_ts timestamp, is_pickup boolean")
-    for bucket in (60_000_000, 600_000_000, 86_400_000_000):  # 1 min buckets force carries between buckets
+    # 1 min buckets force carries between buckets; a low hot_rows narrows the hot key's buckets further
+    for bucket, hot in ((60_000_000, None), (600_000_000, None), (86_400_000_000, None), (86_400_000_000, 40),
+                        (600_000_000, 5)):
         out = latest_prior_anchor(df, "trolley_id", "event_ts", "event_id", F.col("is_pickup"), ~F.col("is_pickup"),
-                                  carry=[], bucket_micros=bucket)
+                                  carry=[], bucket_micros=bucket, hot_rows=hot)
         got = {r["event_id"]: (None if r["match"] is None else (r["match"]["event_ts"], r["match"]["event_id"]))
                for r in out.collect()}
         expect = {k: (None if v is None else (v[0].replace(tzinfo=None), v[1])) for k, v in _brute_asof(rows).items()}
