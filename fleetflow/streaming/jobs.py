@@ -238,21 +238,31 @@ def start_rewards(events: DataFrame, ledger: DataFrame, out_dir: str, checkpoint
                   points: int = 10) -> StreamingQuery:
     """Award each arriving dropoff once, even across replays and restarts.
 
-    Each batch anti-joins its dropoffs (de-duplicated by id) against the stored ledger
-    and every reward appended by earlier batches; ids continue above all of them.  A
-    replayed batch ignores its own earlier attempt and rewrites the same folder.
+    Each batch finds which of its dropoffs (de-duplicated) some ledger row already
+    points at, looking only for the batch's ids (a semi join whose small side is the
+    batch, so the ledger is scanned, not shuffled), and pays the rest.  The stored
+    ledger's largest id is read once; ids continue above it and above every reward
+    appended by earlier batches.  A replayed batch ignores its own earlier attempt and
+    rewrites the same folder.
     """
     spark = events.sparkSession
     table = EpochTable(spark, out_dir, LEDGER_SCHEMA)
+    stored = ledger.select(*LEDGER_SCHEMA.names)
+    stored_max: list[int] = []
 
     def handle(df: DataFrame, epoch: int) -> None:
+        if not stored_max:
+            stored_max.append(max_id((stored, "reward_id")))
+        appended = table.read(before_epoch=epoch)
         drops = df.where(F.col("action") == "dropoff").distinct()
-        paid = ledger.select(*table.schema.names).unionByName(table.read(before_epoch=epoch))
-        owed = rewards.unpaid_dropoffs(drops, paid)
+        ids = drops.select("event_id").distinct()
+        paid = (stored.unionByName(appended).where(F.col("source_event_id").isNotNull())
+                .select(F.col("source_event_id").alias("event_id")).join(ids, "event_id", "left_semi").distinct())
+        owed = drops.join(paid, "event_id", "left_anti")
         rows = owed.select("user_id", "trolley_id", F.lit(points).cast("int").alias("points"),
                            F.lit(rewards.REASON).alias("reason"), F.col("event_id").alias("source_event_id"),
                            F.current_timestamp().alias("created_at"))
-        after = max_id((paid, "reward_id"))
+        after = max(stored_max[0], max_id((appended, "reward_id")))
         table.write(assign_dense_ids(rows, ["source_event_id"], "reward_id", after), epoch)
 
     return _start(events, _persisted(handle), checkpoint, trigger)
@@ -281,15 +291,19 @@ def start_scan_ingest(intake: DataFrame, trolleys: DataFrame, users: DataFrame,
     quarantine = EpochTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
     ledger_out = EpochTable(spark, f"{out}/reward_ledger", LEDGER_SCHEMA)
     keys = ingest.INTAKE_COLUMNS
+    stored_max: dict[str, int] = {}
 
     def handle(df: DataFrame, epoch: int) -> None:
+        if not stored_max:  # stored tables do not change while the stream runs
+            stored_max["event"] = max_id((stored_events, "event_id"))
+            stored_max["reward"] = max_id((ledger, "reward_id"))
         # a redelivered row repeats received_at, so only results of the same received
         # dates (partitions) need checking
         rows = df.select(*keys).distinct().withColumn("received_date", utc_date("received_at"))
         dates = rows.select("received_date").distinct()
         seen = results.read(before_epoch=epoch).join(dates, "received_date", "left_semi").select(*keys)
         fresh = rows.drop("received_date").join(seen, keys, "left_anti")
-        after = max_id((stored_events, "event_id"), (events_out.read(before_epoch=epoch), "event_id"))
+        after = max(stored_max["event"], max_id((events_out.read(before_epoch=epoch), "event_id")))
         checked = ingest.ingest_scans(fresh, trolleys, users, locations, after)
         results.write(checked.withColumn("received_date", utc_date("received_at")), epoch,
                       partition_by=["received_date"])
@@ -297,9 +311,9 @@ def start_scan_ingest(intake: DataFrame, trolleys: DataFrame, users: DataFrame,
         accepted = ingest.accepted_events(res)
         events_out.write(accepted, epoch)
         quarantine.write(res.where(~F.col("accepted")), epoch)
-        paid = ledger.select(*LEDGER_SCHEMA.names).unionByName(ledger_out.read(before_epoch=epoch))
+        reward_after = max(stored_max["reward"], max_id((ledger_out.read(before_epoch=epoch), "reward_id")))
         new_rewards = rewards.award_rewards(accepted.where(F.col("action") == "dropoff"), "1970-01-01T00:00:00Z",
-                                            points, max_id((paid, "reward_id")))
+                                            points, reward_after)
         ledger_out.write(new_rewards, epoch)
 
     return _start(intake, _persisted(handle), checkpoint, trigger)

@@ -100,3 +100,11 @@ def test_redistribution_equals_greedy_walk(spark):
     tdf = spark.createDataFrame(trolleys, SCHEMAS["trolleys"])
     got = {(r["from_location_id"], r["to_location_id"]): r["trolleys"] for r in redistribution_plan(ldf, tdf).collect()}
     assert got == _greedy(stores)
+
+
+def test_hot_keys_get_narrower_buckets(spark):
+    from fleetflow.operators.asof import DAY_MICROS, bucket_widths
+    rows = [("hot", i) for i in range(300)] + [(f"k{i}", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "trolley_id string, n int")
+    got = {r["trolley_id"]: r["_width"] for r in bucket_widths(df, "trolley_id", DAY_MICROS, 100).collect()}
+    assert got == {"hot": DAY_MICROS // 3}
