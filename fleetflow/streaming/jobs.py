@@ -57,7 +57,7 @@ QUARANTINE_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role st
                             "reasons array<string>")
 STORE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 HOUR_STORE_SCHEMA = _schema("event_id bigint", "location_id bigint", "action string", "event_ts timestamp",
-                            "hour_key bigint")
+                            "hour_key bigint", "event_date date")
 
 
 def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -94,11 +94,11 @@ def start_location_hourly(events: DataFrame, store_dir: str, out_dir: str, check
                           trigger: dict) -> StreamingQuery:
     """Per (location, UTC hour) counts, updated as scans arrive, late ones included.
 
-    Each batch appends its scans to a store partitioned by UTC hour and recounts only
-    the hours it touched, reading only those partitions; replayed copies are removed in
-    that recount, and changed hours are upserted.  No streaming state grows with the
-    number of events and no scan is dropped however late; a replayed batch rewrites its
-    own store folder and the same hour rows.
+    Each batch appends its scans to a store partitioned by UTC date and recounts only
+    the hours it touched, reading only the date partitions holding them; replayed copies
+    are removed in that recount, and changed hours are upserted.  No streaming state
+    grows with the number of events and no scan is dropped however late; a replayed
+    batch rewrites its own store folder and the same hour rows.
     """
     spark = events.sparkSession
     store = EpochTable(spark, store_dir, HOUR_STORE_SCHEMA)
@@ -106,10 +106,12 @@ def start_location_hourly(events: DataFrame, store_dir: str, out_dir: str, check
 
     def handle(df: DataFrame, epoch: int) -> None:
         batch = (df.select("event_id", "location_id", "action", "event_ts")
-                 .withColumn("hour_key", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR))))
-        store.write(batch, epoch, partition_by=["hour_key"])
-        hours = batch.select("hour_key").distinct()
-        touched = store.read().join(hours, "hour_key", "left_semi").distinct()
+                 .withColumn("hour_key", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR)))
+                 .withColumn("event_date", utc_date("event_ts")))
+        store.write(batch, epoch, partition_by=["event_date"])
+        hours = batch.select("event_date", "hour_key").distinct()
+        touched = (store.read().join(hours.select("event_date").distinct(), "event_date", "left_semi")
+                   .join(hours.select("hour_key"), "hour_key", "left_semi").distinct())
         counts = (touched.groupBy("location_id", utc_hour_start("event_ts").alias("hour_start"))
                   .agg(*activity.action_counts()))
         table.write(counts, epoch)

@@ -21,7 +21,13 @@ class EpochTable:
         self.schema = schema
 
     def write(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> None:
-        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        """Write one epoch.  With ``partition_by`` the rows are first range-partitioned on
+        those columns, so each partition folder gets few files (a busy value is still split
+        across tasks) instead of one file per task per folder."""
+        out = df.select(*[f.name for f in self.schema.fields])
+        if partition_by:
+            out = out.repartitionByRange(*partition_by)
+        w = out.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.path}/epoch={epoch:012d}")
