@@ -29,3 +29,38 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_day_filter_reaches_the_scan(spark, small_dir):
     text = plan_text(jobs.overview_kpis(spark, small_dir))
     assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in text
+
+
+# Windows over small aggregated results only: the late-arrival shares (at most six rows) and the
+# top-k leaderboard rank (k rows).
+SMALL_WINDOWS = {"late_arrival_profile", "top_users"}
+LOG_JOBS = ["dwell_times", "unmatched_dropoffs", "daily_stock_history", "trolley_state_refresh", "store_summary",
+            "user_activity", "double_scan_detection", "trolley_condition_status", "reward_reconciliation",
+            "redistribution_plan", "daily_trend", "location_volume"]
+
+
+def window_partitioning(df):
+    """For every window operator in the physical plan: whether it has partition keys."""
+    found, stack = [], [df._jdf.queryExecution().executedPlan()]
+    while stack:
+        node = stack.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "WindowExec":
+            found.append(not node.partitionSpec().isEmpty())
+        if kind == "AdaptiveSparkPlanExec":
+            stack.append(node.inputPlan())
+            continue
+        children = node.children()
+        for i in range(children.size()):
+            stack.append(children.apply(i))
+    return found
+
+
+@pytest.mark.parametrize("name", LOG_JOBS)
+def test_windows_over_the_log_are_partitioned(spark, small_dir, name):
+    assert all(window_partitioning(getattr(jobs, name)(spark, small_dir)))
+
+
+@pytest.mark.parametrize("name", sorted(SMALL_WINDOWS))
+def test_the_check_sees_small_global_windows(spark, small_dir, name):
+    assert not all(window_partitioning(getattr(jobs, name)(spark, small_dir)))
