@@ -9,7 +9,6 @@ what they wrote, read back.
 from __future__ import annotations
 
 import uuid
-
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession

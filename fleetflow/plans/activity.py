@@ -9,8 +9,6 @@ map-side partial aggregation.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

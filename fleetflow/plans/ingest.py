@@ -14,7 +14,7 @@ from fleetflow.operators.ids import assign_dense_ids
 from fleetflow.operators.policy import ACTIONS, admits, known
 from fleetflow.plans.sql import local_date as sql_local_date
 from fleetflow.sources.intake import parse_scan_payloads, parsed_intake_sql
-from fleetflow.sources.tables import COORD, DWELL, EVENT_COLUMNS, upgrade_events
+from fleetflow.sources.tables import COORD, DWELL, EVENT_COLUMNS
 
 # Allowed values of the v2 event columns, and their defaults when a payload omits them.
 CONDITIONS = ("good", "damaged", "needs_cleaning")
@@ -259,7 +259,6 @@ SELECT DISTINCT * FROM (
 
 EVENT_LOG_COMPACTION_SQL = "SELECT DISTINCT * FROM trolley_events"
 
-__all__ = ["upgrade_events"]
 
 
 def _validated_sql() -> str:

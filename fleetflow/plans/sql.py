@@ -17,9 +17,6 @@ log AS (
     FROM trolley_events_v1))
 """
 
-LOCAL = "timezone('Australia/Melbourne', {ts})"
-
-
 def local_date(ts: str) -> str:
     return f"CAST(timezone('Australia/Melbourne', {ts}) AS DATE)"
 
