@@ -29,11 +29,19 @@ def location_band_audit(locations: DataFrame) -> DataFrame:
 
 
 def double_scan_detection(log: DataFrame) -> DataFrame:
-    """Scan contents stored under two or more event ids, with those ids ascending."""
+    """Scan contents stored under two or more event ids, with those ids ascending.
+
+    Contents are first counted with a hash aggregate (no id lists); only the rare
+    contents held by several ids are then matched back (a semi join whose small side is
+    that set) and have their ids collected, so no list is built for single scans.
+    """
     keys = ["trolley_id", "user_id", "location_id", "action", "event_ts"]
-    return (log.groupBy(*keys)
+    repeated = (log.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+                .select(*keys))
+    ids = log.select(*keys, "event_id").join(repeated, [log[k].eqNullSafe(repeated[k]) for k in keys], "left_semi")
+    return (ids.groupBy(*keys)
             .agg(F.array_sort(F.collect_list("event_id")).alias("event_ids"), F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2).orderBy(*keys))
+            .orderBy(*keys))
 
 
 DOUBLE_SCAN_DETECTION_SQL = f"""
