@@ -81,3 +81,36 @@ def test_snapshots_are_new_folders(spark, small_dir):
     assert a.count() == t.trolleys.count() and b.count() == t.locations.count()
     alerts = jobs.stock_alert_check(spark, small_dir)
     assert alerts.where("status NOT IN ('UNDERSTOCKED', 'OVERSTOCKED')").count() == 0
+
+
+def test_compacted_log_reads_without_deduplication(spark, small_dir):
+    from fleetflow.sources.tables import Tables as T, event_log
+    out = fresh_dir(spark, "compact-read")
+    merged = jobs.events_v2_upgrade(spark, small_dir, out)  # both tables, one row per event
+
+    class Compacted(T):
+        """The merged, de-duplicated log as the current table and an empty archive."""
+
+        def __getattr__(self, name):
+            if name == "trolley_events":
+                return merged
+            if name == "trolley_events_v1":
+                return super().__getattr__(name).limit(0)
+            return super().__getattr__(name)
+
+    cols = ["event_id", "trolley_id", "action", "event_ts"]
+    fast = event_log(Compacted(spark, small_dir), cols, compacted=True)
+    full = event_log(Tables(spark, small_dir), cols)
+    assert _multiset(fast) == _multiset(full)
+
+
+def test_alert_document_keeps_null_fields(spark, small_dir):
+    out = fresh_dir(spark, "report-json")
+    jobs.threshold_report(spark, small_dir, out_dir=out)
+    local = out.replace("file:", "")
+    text = "".join(open(os.path.join(local, f)).read() for f in os.listdir(local) if f.endswith(".json"))
+    doc = json.loads(text)
+    assert doc["checked_at"] == "2026-07-01T00:00:00.000Z"
+    assert doc["alerts_count"] == len(doc["alerts"])
+    assert all(set(a) == {"location_id", "location_name", "store_code", "zone", "current_count", "target_min",
+                          "target_max", "status", "message"} for a in doc["alerts"])
