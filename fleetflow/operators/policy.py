@@ -63,6 +63,29 @@ def readable_tables(role: str) -> set[str]:
     return READABLE.get(role, set())
 
 
-def rows_for_role(df: DataFrame, table: str, role: str) -> DataFrame:
-    """The rows of ``table`` that ``role`` may read: all of them, or none (exact role names)."""
-    return df.where(F.lit(table in readable_tables(role)))
+def rows_for_role(df: DataFrame, table: str, role: str, op: str = "read", trolleys: DataFrame | None = None,
+                  users: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
+    """The rows of ``table`` that ``role`` may read (``op="read"``) or insert (``op="insert"``).
+
+    Reads are all-or-nothing per table.  Inserts are open to the service role only,
+    except scans: anonymous scans need a known trolley, a known active location and a
+    valid action, and signed-in scans a known user (pass the parent tables for those).
+    Role names compare exactly; an unknown role gets no rows.
+    """
+    if op == "read":
+        return df.where(F.lit(table in readable_tables(role)))
+    if op != "insert":
+        raise ValueError(f"unknown operation: {op}")
+    if role == "service_role":
+        return df
+    if table == "trolley_events" and role == "anon":
+        flagged = known(df, "trolley_id", trolleys, "trolley_id", "_trolley_known")
+        flagged = known(flagged, "location_id", locations, "location_id", "_location_active",
+                        condition=F.col("is_active"))
+        ok = (F.col("_trolley_known") & F.col("_location_active")
+              & F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)))
+        return flagged.where(ok).drop("_trolley_known", "_location_active")
+    if table == "trolley_events" and role == "authenticated":
+        flagged = known(df, "user_id", users, "user_id", "_user_known")
+        return flagged.where(F.col("_user_known")).drop("_user_known")
+    return df.where(F.lit(False))

@@ -63,3 +63,22 @@ def test_repeated_keys_within_batch_and_against_stored(spark):
     got = {r["k"]: (r["in_batch"], r["stored"]) for r in repeated_keys(batch, "k", stored).collect()}
     assert got == {"A": (2, False), "C": (1, True)}
     assert {r["k"] for r in repeated_keys(batch, "k").collect()} == {"A"}
+
+
+def test_insert_rules_by_role(spark):
+    fx = tables(spark)
+    # made-up scans to insert: valid, inactive location 7, unknown user, bad action
+    rows = [(1, "TR001", "U001", 1, "pickup"), (2, "TR001", "U001", 7, "pickup"),
+            (3, "TR001", "U999", 1, "pickup"), (4, "TR001", "U001", 1, "Pickup")]
+    scans = spark.createDataFrame(rows, "event_id long, trolley_id string, user_id string, location_id long, "
+                                        "action string")
+    kw = {"trolleys": fx["trolleys"], "users": fx["users"], "locations": fx["locations"]}
+
+    def ids(role, table="trolley_events"):
+        return sorted(r["event_id"] for r in rows_for_role(scans, table, role, "insert", **kw).collect())
+
+    assert ids("anon") == [1, 3]
+    assert ids("authenticated") == [1, 2, 4]
+    assert ids("service_role") == [1, 2, 3, 4]
+    assert ids("Anon") == [] and ids("anon", "locations") == []
+    assert ids("service_role", "reward_ledger") == [1, 2, 3, 4]
