@@ -472,3 +472,9 @@ def restock_demand_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon: int
     restocks = ingest.validate_restocks(t.restock_requests, t.locations)
     return forecast(event_log(t, ["location_id", "action", "event_ts"]), t.locations, restocks, as_of,
                     horizon, weeks)
+
+
+def location_turnover(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    log = event_log(t, ACTIVITY_COLS)
+    return dwell.location_turnover(log, _dwell(t))

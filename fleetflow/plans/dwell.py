@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.numeric import minutes_tenths
-from fleetflow.functions.timefn import micros_between
+from fleetflow.functions.timefn import local_date, micros_between
 from fleetflow.operators.asof import latest_prior_anchor
 from fleetflow.plans.sql import LOG_CTE
 
@@ -124,3 +124,38 @@ def approx_dwell_quantiles(dwell: DataFrame, locations: DataFrame, accuracy: int
     agg = z.groupBy("zone").agg(F.count(F.lit(1)).alias("dropoffs"), q.alias("q"))
     return agg.select("zone", "dropoffs", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"),
                       F.col("q")[2].alias("p99_minutes")).orderBy(F.asc_nulls_last("zone"))
+
+
+def location_turnover(log: DataFrame, dwell: DataFrame) -> DataFrame:
+    """Per location and local day: trips started (pickups), trips ended (dropoffs), how many of
+    those returns were matched to a pickup, and their mean minutes out (NULL when none).
+
+    Both inputs are aggregated to (location, day) before they are joined, so the join is
+    between two small tables whatever the size of the log.
+    """
+    flows = (log.groupBy("location_id", local_date("event_ts").alias("event_date"))
+             .agg(F.count_if(F.col("action") == "pickup").alias("pickups"),
+                  F.count_if(F.col("action") == "dropoff").alias("dropoffs")))
+    returns = (dwell.groupBy("location_id", local_date("dropoff_ts").alias("event_date"))
+               .agg(F.count(F.lit(1)).alias("matched_returns"), F.sum("dwell_minutes").alias("_s")))
+    out = flows.join(returns, ["location_id", "event_date"], "left")
+    return (out.select("location_id", "event_date", "pickups", "dropoffs",
+                       F.coalesce(F.col("matched_returns"), F.lit(0)).cast("long").alias("matched_returns"),
+                       (F.col("_s").cast("double") / F.col("matched_returns")).alias("mean_dwell_minutes"))
+            .orderBy("location_id", "event_date"))
+
+
+LOCATION_TURNOVER_SQL = f"""
+WITH {LOG_CTE},
+dw AS ({DWELL_TIMES_SQL}),
+f AS (SELECT location_id, CAST(timezone('Australia/Melbourne', event_ts) AS DATE) AS event_date,
+             count(*) FILTER (WHERE action = 'pickup') AS pickups,
+             count(*) FILTER (WHERE action = 'dropoff') AS dropoffs
+      FROM log GROUP BY 1, 2),
+r AS (SELECT location_id, CAST(timezone('Australia/Melbourne', dropoff_ts) AS DATE) AS event_date,
+             count(*) AS matched_returns, sum(CAST(dwell_minutes AS DOUBLE)) AS s
+      FROM dw GROUP BY 1, 2)
+SELECT f.location_id, f.event_date, f.pickups, f.dropoffs, coalesce(r.matched_returns, 0) AS matched_returns,
+       r.s / r.matched_returns AS mean_dwell_minutes
+FROM f LEFT JOIN r USING (location_id, event_date) ORDER BY 1, 2
+"""
