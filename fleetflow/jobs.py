@@ -478,3 +478,7 @@ def location_turnover(spark, tables_dir):
     t = _t(spark, tables_dir)
     log = event_log(t, ACTIVITY_COLS)
     return dwell.location_turnover(log, _dwell(t))
+
+
+def trolley_dwell_by_user(spark, tables_dir):
+    return dwell.trolley_dwell_by_user(_dwell(_t(spark, tables_dir)))

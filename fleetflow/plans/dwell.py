@@ -159,3 +159,30 @@ SELECT f.location_id, f.event_date, f.pickups, f.dropoffs, coalesce(r.matched_re
        r.s / r.matched_returns AS mean_dwell_minutes
 FROM f LEFT JOIN r USING (location_id, event_date) ORDER BY 1, 2
 """
+
+
+LONG_RETURN_MINUTES = 120
+
+
+def trolley_dwell_by_user(dwell: DataFrame, long_minutes: int = LONG_RETURN_MINUTES) -> DataFrame:
+    """Matched returns per returning user: how many, mean and longest minutes out, and how many
+    stayed out longer than ``long_minutes``; finds shoppers who keep trolleys far longer than others.
+
+    All measures are partial aggregates, so a staff account with a large share of returns
+    is summarised map-side (an exact median would gather its values into one task).
+    """
+    return (dwell.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("returns"), F.sum("dwell_minutes").alias("_s"),
+                 F.max("dwell_minutes").alias("max_minutes"),
+                 F.count_if(F.col("dwell_minutes") > F.lit(long_minutes)).alias("long_returns"))
+            .select("user_id", "returns", (F.col("_s").cast("double") / F.col("returns")).alias("mean_minutes"),
+                    "max_minutes", "long_returns")
+            .orderBy(F.desc("mean_minutes"), "user_id"))
+
+
+TROLLEY_DWELL_BY_USER_SQL = f"""
+WITH dw AS ({DWELL_TIMES_SQL})
+SELECT user_id, count(*) AS returns, sum(CAST(dwell_minutes AS DOUBLE)) / count(*) AS mean_minutes,
+       max(dwell_minutes) AS max_minutes, count(*) FILTER (WHERE dwell_minutes > 120) AS long_returns
+FROM dw GROUP BY user_id ORDER BY mean_minutes DESC, user_id
+"""

@@ -32,6 +32,7 @@ CHECK_SQL = {
     "dwell_summary_by_zone": dwell.DWELL_SUMMARY_BY_ZONE_SQL,
     "pickup_dropoff_flows": dwell.PICKUP_DROPOFF_FLOWS_SQL,
     "location_turnover": dwell.LOCATION_TURNOVER_SQL,
+    "trolley_dwell_by_user": dwell.TROLLEY_DWELL_BY_USER_SQL,
     "award_rewards": rewards.AWARD_REWARDS_SQL, "reward_eligibility": rewards.REWARD_ELIGIBILITY_SQL,
     "reward_backfill": rewards.REWARD_BACKFILL_SQL, "reward_balances": rewards.REWARD_BALANCES_SQL,
     "reward_reconciliation": rewards.REWARD_RECONCILIATION_SQL,
