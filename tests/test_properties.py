@@ -85,3 +85,45 @@ def test_v2_upgrade_is_idempotent(sp, rows, copies):
     once = upgrade_events(v1)
     assert once.count() == len(rows)
     assert sorted(map(tuple, upgrade_events(once, v1).collect())) == sorted(map(tuple, once.collect()))
+
+
+@SETTINGS
+@given(offsets=st.lists(st.integers(0, 4 * 365 * 86_400), min_size=1, max_size=60))
+def test_local_calendar_matches_zone_rules(sp, offsets):
+    from zoneinfo import ZoneInfo
+
+    from pyspark.sql import functions as F
+
+    from fleetflow.functions.timefn import iso_weekday, local_date, local_hour
+
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # instants every few seconds around the April and October clock changes, plus random ones
+    edges = [datetime(y, m, d, h, tzinfo=timezone.utc) + timedelta(seconds=s)
+             for y in (2025, 2026) for (m, d, h) in ((4, 5, 15), (4, 5, 16), (10, 4, 15), (10, 4, 16))
+             for s in (-1, 0, 1, 1799, 1800, 3599, 3600)]
+    instants = edges + [start + timedelta(seconds=o) for o in offsets]
+    df = sp.createDataFrame([(i, t) for i, t in enumerate(instants)], "i int, ts timestamp")
+    got = {r["i"]: (r["d"], r["h"], r["w"]) for r in
+           df.select("i", local_date("ts").alias("d"), local_hour("ts").alias("h"),
+                     iso_weekday(local_date("ts")).alias("w")).collect()}
+    zone = ZoneInfo("Australia/Melbourne")
+    for i, t in enumerate(instants):
+        local = t.astimezone(zone)
+        assert got[i] == (local.date(), local.hour, local.isoweekday())
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.integers(0, 10 ** 12), st.integers(1, 10 ** 12)), min_size=1, max_size=40))
+def test_half_up_rounding_is_exact(sp, pairs):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from fleetflow.functions.numeric import rounded_ratio
+
+    df = sp.createDataFrame(pairs, "p long, n long")
+    got = [(r["pct"], r["ratio"]) for r in df.select(rounded_ratio("p", "n", 1, factor=100).alias("pct"),
+                                                     rounded_ratio("p", "n", 2).alias("ratio")).collect()]
+    with localcontext() as ctx:
+        ctx.prec = 60  # exact enough that the expected value is not itself rounded twice
+        for (p, n), (pct, ratio) in zip(pairs, got):
+            assert pct == (Decimal(100 * p) / Decimal(n)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+            assert ratio == (Decimal(p) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
