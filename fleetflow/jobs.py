@@ -77,9 +77,15 @@ def trolley_reach(spark, tables_dir):
     return activity.trolley_reach(_log(spark, tables_dir, ["trolley_id", "location_id"]))
 
 
-def overview_kpis(spark, tables_dir, as_of="2026-06-30T05:00:00Z"):
-    t = _t(spark, tables_dir)
-    today = event_log(t, ["event_ts"], where=activity.local_day_filter(as_of))
+def overview_kpis(spark, tables_dir, as_of="2026-06-30T05:00:00Z", compacted_log: str | None = None):
+    """Overview cards.  ``compacted_log`` names a log written by ``event_log_compaction`` (with the
+    archive merged in by ``events_v2_upgrade`` first); its date partitions are pruned to the day."""
+    t = _t(spark, tables_dir)
+    if compacted_log:
+        today = (tables_mod.read_compacted_log(spark, compacted_log)
+                 .where(activity.local_day_filter(as_of, partitioned=True)).select("event_id", "event_ts"))
+    else:
+        today = event_log(t, ["event_ts"], where=activity.local_day_filter(as_of))
     return activity.overview_kpis(today, t.trolleys, t.locations)
 
 

@@ -9,6 +9,8 @@ map-side partial aggregation.
 
 from __future__ import annotations
 
+from datetime import timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -428,10 +430,19 @@ SELECT CASE WHEN d = 0 THEN 0.0 ELSE CAST(p AS DOUBLE) / d END AS pickup_ratio F
 """
 
 
-def local_day_filter(as_of):
-    """Predicate on ``event_ts`` for the local day of ``as_of``, as a UTC range the scan can prune on."""
+def local_day_filter(as_of, partitioned: bool = False):
+    """Predicate on ``event_ts`` for the local day of ``as_of``, as a UTC range the scan can prune on.
+
+    ``partitioned=True`` adds the UTC dates that range spans on the ``event_date`` partition
+    column of a compacted log, so only those folders are listed and read.
+    """
     start, end = local_day_bounds(local_date_of(to_utc_datetime(as_of)))
-    return (F.col("event_ts") >= ts_lit(start)) & (F.col("event_ts") < ts_lit(end))
+    cond = (F.col("event_ts") >= ts_lit(start)) & (F.col("event_ts") < ts_lit(end))
+    if partitioned:
+        first = start.astimezone(timezone.utc).date()
+        last = (end - timedelta(microseconds=1)).astimezone(timezone.utc).date()
+        cond = cond & F.col("event_date").between(F.lit(first), F.lit(last))
+    return cond
 
 
 def overview_kpis(today: DataFrame, trolleys: DataFrame, locations: DataFrame) -> DataFrame:

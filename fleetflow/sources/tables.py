@@ -234,6 +234,13 @@ def event_log(tables: Tables, columns: list[str] | None = None, compacted: bool
     return log if compacted else log.repartition("event_id").distinct()
 
 
+def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log written by ``event_log_compaction``: one row per event, with its ``event_date``
+    (UTC date of ``event_ts``) partition column, so date filters prune whole folders."""
+    schema = T.StructType([*SCHEMAS["trolley_events"].fields, T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def scan_table(spark: SparkSession, root: str, table: str, columns: list[str] | None = None,
                equals: dict | None = None) -> DataFrame:
     """Typed read with optional projection and equality filters (pushed to the scan)."""

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -114,3 +115,14 @@ def test_alert_document_keeps_null_fields(spark, small_dir):
     assert doc["alerts_count"] == len(doc["alerts"])
     assert all(set(a) == {"location_id", "location_name", "store_code", "zone", "current_count", "target_min",
                           "target_max", "status", "message"} for a in doc["alerts"])
+
+
+def test_overview_on_a_compacted_log_prunes_dates(spark, small_dir):
+    merged_dir = fresh_dir(spark, "merged")
+    jobs.events_v2_upgrade(spark, small_dir, merged_dir)
+    compacted = fresh_dir(spark, "compacted")
+    jobs.compact_log(spark, merged_dir, compacted)
+    fast = jobs.overview_kpis(spark, small_dir, compacted_log=compacted)
+    assert fast.collect() == jobs.overview_kpis(spark, small_dir).collect()
+    plan = re.sub(r"#\d+", "", fast._jdf.queryExecution().executedPlan().toString())
+    assert "PartitionFilters: [isnotnull(event_date), (event_date >= 2026-06-29), (event_date <= 2026-06-30)]" in plan
