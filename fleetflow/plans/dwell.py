@@ -112,18 +112,25 @@ FROM dw GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def approx_dwell_quantiles(dwell: DataFrame, locations: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def approx_dwell_quantiles(dwell: DataFrame, locations: DataFrame, k: int = 2_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of minutes out per return zone.
 
-    ``percentile_approx`` keeps a mergeable sketch per group (rank error 1/accuracy), so a
-    zone with most of the returns is summarised map-side without sorting its rows.
+    Each location's returns are summarised in a mergeable KLL quantile sketch (size set by
+    ``k``; k=2000 keeps the rank error near 0.15%), built map-side; only one sketch per
+    location meets the location table, and the sketches are merged per zone.  No return row
+    is joined or sorted, so a zone holding most returns costs no more than any other.
     """
-    z = dwell.select("location_id", F.col("dwell_minutes").cast("double").alias("m")) \
-        .join(locations.select("location_id", "zone"), "location_id")
-    q = F.percentile_approx("m", [0.5, 0.9, 0.99], accuracy)
-    agg = z.groupBy("zone").agg(F.count(F.lit(1)).alias("dropoffs"), q.alias("q"))
-    return agg.select("zone", "dropoffs", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"),
-                      F.col("q")[2].alias("p99_minutes")).orderBy(F.asc_nulls_last("zone"))
+    per_loc = dwell.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.kll_sketch_agg_double(F.col("dwell_minutes").cast("double"), k).alias("sketch"))
+    per_zone = (per_loc.join(locations.select("location_id", "zone"), "location_id")
+                .groupBy("zone").agg(F.sum("n").cast("long").alias("dropoffs"),
+                                     F.kll_merge_agg_double("sketch", k).alias("sketch")))
+    q = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return (per_zone.select("zone", "dropoffs", q.alias("q"))
+            .select("zone", "dropoffs", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"),
+                    F.col("q")[2].alias("p99_minutes"))
+            .orderBy(F.asc_nulls_last("zone")))
 
 
 def location_turnover(log: DataFrame, dwell: DataFrame) -> DataFrame:
