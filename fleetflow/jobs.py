@@ -488,3 +488,9 @@ def location_turnover(spark, tables_dir):
 
 def trolley_dwell_by_user(spark, tables_dir):
     return dwell.trolley_dwell_by_user(_dwell(_t(spark, tables_dir)))
+
+
+def trolley_loss_watch(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 14):
+    t = _t(spark, tables_dir)
+    raw = raw_event_log(t, ["event_id", "trolley_id", "user_id", "location_id", "action", "event_ts"])
+    return stock.trolley_loss_watch(raw, as_of, days)

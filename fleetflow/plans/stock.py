@@ -369,3 +369,38 @@ def redistribution_plan(locations: DataFrame, trolleys: DataFrame) -> DataFrame:
                      F.col("receiver").alias("to_location_id"))
             .agg(F.sum("len").cast("long").alias("trolleys"))
             .orderBy("store_code", "from_location_id", "to_location_id"))
+
+
+def trolley_loss_watch(raw_log: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """Trolleys whose newest scan is a pickup at least ``days`` before ``as_of``: taken and never
+    returned, candidates for lost or abandoned trolleys, with where and by whom they were taken.
+
+    The newest scan per trolley is a hash aggregate (no de-duplication needed); newest is
+    decided by (event_ts, event_id) as everywhere else.  ``days_out`` is whole days from the
+    pickup to ``as_of``.
+    """
+    newest = newest_per_key(raw_log, ["trolley_id"], ["event_ts", "event_id"], ["location_id", "user_id", "action"],
+                            codes={"action": ACTIONS})
+    cutoff = ts_lit(to_utc_datetime(as_of)) - F.make_dt_interval(F.lit(days))
+    n = F.col("newest")
+    out = newest.where((n["action"] == "pickup") & (n["event_ts"] <= cutoff))
+    days_out = F.floor((F.unix_micros(ts_lit(to_utc_datetime(as_of))) - F.unix_micros(n["event_ts"]))
+                       / F.lit(86_400_000_000)).cast("long")
+    return (out.select("trolley_id", n["event_ts"].alias("picked_up_at"), n["location_id"].alias("location_id"),
+                       n["user_id"].alias("user_id"), n["event_id"].alias("event_id"), days_out.alias("days_out"))
+            .orderBy(F.desc("days_out"), "trolley_id"))
+
+
+TROLLEY_LOSS_WATCH_SQL = """
+WITH ev AS (SELECT event_id, trolley_id, user_id, location_id, action, event_ts FROM trolley_events
+            UNION ALL SELECT event_id, trolley_id, user_id, location_id, action, event_ts FROM trolley_events_v1),
+n AS (SELECT trolley_id, arg_max(action, (event_ts, event_id)) AS action, max(event_ts) AS picked_up_at,
+             arg_max(location_id, (event_ts, event_id)) AS location_id, arg_max(user_id, (event_ts, event_id)) AS user_id,
+             arg_max(event_id, (event_ts, event_id)) AS event_id
+      FROM ev GROUP BY trolley_id)
+SELECT trolley_id, picked_up_at, location_id, user_id, event_id,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(picked_up_at)) / 86400000000) AS BIGINT)
+         AS days_out
+FROM n WHERE action = 'pickup' AND picked_up_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 14 DAY
+ORDER BY days_out DESC, trolley_id
+"""

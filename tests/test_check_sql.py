@@ -28,6 +28,7 @@ CHECK_SQL = {
     "trolley_state_refresh": stock.TROLLEY_STATE_REFRESH_SQL,
     "trolley_snapshot_drift": stock.TROLLEY_SNAPSHOT_DRIFT_SQL,
     "daily_stock_history": stock.DAILY_STOCK_HISTORY_SQL,
+    "trolley_loss_watch": stock.TROLLEY_LOSS_WATCH_SQL,
     "dwell_times": dwell.DWELL_TIMES_SQL, "unmatched_dropoffs": dwell.UNMATCHED_DROPOFFS_SQL,
     "dwell_summary_by_zone": dwell.DWELL_SUMMARY_BY_ZONE_SQL,
     "pickup_dropoff_flows": dwell.PICKUP_DROPOFF_FLOWS_SQL,
