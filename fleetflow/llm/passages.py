@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetflow.llm.repeats import Windows, may_repeat, repeated_cells
-from fleetflow.llm.text import hash_words, mix, save, signed, slices, split_words, window_hashes
+from fleetflow.llm.text import Scratch, hash_words, mix, save, signed, slices, split_words, window_hashes
 
 WIDTH = 35
 _RUNS = "key long, doc_id long, start int, anchor long, run long, windows array<long>"
@@ -75,15 +75,16 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(signed(windows[at])))],
                 ["key", "doc_id", "start", "anchor", "run", "windows"])
 
-    found = save(texts.mapInArrow(runs, _RUNS), "runs")
-    distinct = save(found.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows")),
-                    "distinct-runs")
-    each = distinct.select("anchor", "run", "n", F.posexplode("windows").alias("i", "window"))
-    repeated = each.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
-    bits = (each.join(repeated, ["anchor", "window"])
-            .groupBy("anchor", "run").agg(F.expr("bit_or(shiftleft(1L, i))").alias("bits")))
-    return (found.select("key", "doc_id", "start", "anchor", "run").join(bits, ["anchor", "run"])
-            .groupBy("key", "doc_id").agg(F.collect_set(F.struct("start", "bits")).alias("runs")))
+    with Scratch(docs.sparkSession) as scratch:
+        found = scratch.save(texts.mapInArrow(runs, _RUNS), "runs")
+        distinct = scratch.save(found.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows")), "distinct")
+        each = distinct.select("anchor", "run", "n", F.posexplode("windows").alias("i", "window"))
+        repeated = each.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+        bits = (each.where("n = 1").join(repeated, ["anchor", "window"])
+                .groupBy("anchor", "run").agg(F.expr("bit_or(shiftleft(1L, i))").alias("bits"))
+                .union(distinct.where("n > 1").select("anchor", "run", F.expr("shiftrightunsigned(-1L, 64 - size(windows))"))))
+        return save(found.select("key", "doc_id", "start", "anchor", "run").join(bits, ["anchor", "run"])
+                    .groupBy("key", "doc_id").agg(F.collect_set(F.struct("start", "bits")).alias("runs")), "repeats")
 
 
 def _covered(runs, width: int, n: int) -> np.ndarray:

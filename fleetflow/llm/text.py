@@ -6,6 +6,7 @@ its bytes alone, so it is the same in every task and every run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,28 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables of one computation, written below the shared folder and removed once their reader is written.
+
+    ``with Scratch(spark) as scratch: return save(... scratch.save(step, name) ..., name)``
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path = spark, fresh_dir(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error) -> None:
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
