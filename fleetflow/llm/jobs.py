@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import passages
+from fleetflow.llm import passages, simhash, suffixes, toxicity
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -19,3 +19,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = passages.cut_repeats(read(spark, tables_dir, "documents"), counts=True)
     kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "), "^ | $", "")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its fingerprint and the least id among the documents it is linked to."""
+    groups = simhash.near_groups(read(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes and stretches that repeat earlier text, and a digest of what is left."""
+    return (suffixes.cut_later_copies(read(spark, tables_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, learned from labels outside a held-out third."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = toxicity.score(docs, read(spark, tables_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
