@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import passages, simhash, suffixes, toxicity
+from fleetflow.llm import decontamination, packing, passages, simhash, suffixes, toxicity
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -40,3 +40,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score(docs, read(spark, tables_dir, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document: its token span, a checksum of its ids and its place in a training sequence."""
+    return packing.pack(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units in it."""
+    return decontamination.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
