@@ -6,9 +6,9 @@ documents and are judged on the input, not on what is left of it.
 
 1. A count-min sketch of window anchors (:mod:`fleetflow.llm.repeats`) drops stretches of
    text that surely occur once.
-2. The remaining stretches meet by anchor.  Equal stretches are merged before the shuffle,
-   keeping the earliest, so a text copied a million times is sorted once.
-3. Each task builds suffix arrays over its distinct stretches by two-stage sorting: only
+2. The remaining stretches meet by anchor.  A task sends a stretch that it has met before
+   without its bytes, so copies cost little and burden no single task.
+3. Each task builds suffix arrays over distinct stretches by two-stage sorting: only
    suffixes smaller than their successors are sorted directly, scans over the buckets induce
    the order of the rest.  Neighbours with a common prefix of ``width`` bytes are the same
    string; all but the earliest are marked.
@@ -19,21 +19,20 @@ Rows without an id come first.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.llm.repeats import Windows, may_repeat, repeated_cells
-from fleetflow.llm.text import Scratch, default_partitions, mix, save, signed, slices, window_hashes
+from fleetflow.llm.text import default_partitions, mix, save, signed, slices, window_hashes
 
 WIDTH = 100
 _GRAM = 20
 _CHUNK = 1 << 20
+_SEEN = 400_000
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_PLACE = pa.struct([("doc_id", pa.int64()), ("key", pa.int64()), ("start", pa.int64())])
 _RUNS = "key long, doc_id long, start long, size int, anchor long, run long, bytes binary"
 
 
@@ -119,45 +118,53 @@ def later_copies(text: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
 
 
 def _mark(batches, width: int):
-    """Bits of repeated windows for distinct runs that come sorted by anchor, then by place in the corpus."""
-    held, size, known = [], 0, (None, np.zeros(0, np.uint64))
-
-    def flush(rows):
-        nonlocal known
-        text = np.frombuffer(b"".join(r[2] for r in rows), np.uint8)
-        lengths = np.array([len(r[2]) for r in rows])
-        starts = np.cumsum(lengths) - lengths
-        counts = lengths - width + 1
-        ends = np.cumsum(counts)
-        offset = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
-        at = np.repeat(starts, counts) + offset
-        valid = np.zeros(len(text), bool)
-        valid[at] = True
-        later = later_copies(text, valid, width)[at]
-        # an anchor with more text than fits one chunk: remember its strings by hash from chunk to chunk
-        own = np.repeat(np.array([r[0] == rows[0][0] for r in rows]), counts)
-        last = np.repeat(np.array([r[0] == rows[-1][0] for r in rows]), counts)
-        hashes = window_hashes(_BYTE_VALUES[text], width)[at]
-        if known[0] == rows[0][0]:
-            later[own] |= np.isin(hashes[own], known[1])
-            seen = known[1] if rows[-1][0] == rows[0][0] else hashes[:0]
-        else:
-            seen = hashes[:0]
-        known = rows[-1][0], np.union1d(seen, hashes[last])
-        bits = np.bitwise_or.reduceat(later.astype(np.int64) << offset, ends - counts)
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)), pa.array([r[3] for r in rows], _PLACE), pa.array(bits)],
-            ["anchor", "run", "first", "bits"])
+    """Bits of repeated windows for runs that come sorted by anchor, then by place in the corpus.
 
+    An anchor may go on in the next batch; the strings it had so far are remembered by hash.
+    """
+    last, known = None, np.zeros(0, np.uint64)
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= _CHUNK:
-                yield flush(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[2])
-    if held:
-        yield flush(held)
+        if not batch.num_rows:
+            continue
+        key, doc, start, size, anchor, run = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+        raw = batch.column(6).cast(pa.large_binary()).to_pylist()
+        every = (1 << size.astype(np.int64)) - 1
+        _, first, which = np.unique(run, return_index=True, return_inverse=True)
+        rows = np.flatnonzero(np.isin(np.arange(len(run)), first) & np.array([r is not None for r in raw]))
+        bits = np.zeros(len(run), np.int64)
+        if len(rows):
+            counts = size[rows].astype(np.int64)
+            ends = np.cumsum(counts)
+            offset = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+
+            def text_of(chosen):
+                """The runs' bytes one after another, and where their windows start."""
+                text = np.frombuffer(b"".join([raw[i] for i in rows[chosen].tolist()]), np.uint8)
+                lengths = counts[chosen] + width - 1
+                return text, np.repeat(np.cumsum(lengths) - lengths, counts[chosen]) + offset[np.repeat(chosen, counts)]
+
+            text, at = text_of(np.ones(len(rows), bool))
+            hashes = window_hashes(_BYTE_VALUES[text], width)[at]
+            owner = np.repeat(anchor[rows], counts)
+            later = np.isin(hashes, known) & (owner == last)
+            # only runs that share a string with others, or with themselves, have anything to sort
+            ranked = np.argsort(hashes)
+            same = hashes[ranked[1:]] == hashes[ranked[:-1]]
+            shared = np.zeros(len(hashes), bool)
+            shared[ranked[1:][same]] = shared[ranked[:-1][same]] = True
+            chosen = np.logical_or.reduceat(shared, ends - counts)
+            if chosen.any():
+                text, at = text_of(chosen)
+                valid = np.zeros(len(text), bool)
+                valid[at] = True
+                later[np.repeat(chosen, counts)] |= later_copies(text, valid, width)[at]
+            bits[rows] = np.bitwise_or.reduceat(later.astype(np.int64) << offset, ends - counts)
+            known = np.union1d(known if last == anchor[-1] else hashes[:0], hashes[owner == anchor[-1]])
+            last = anchor[-1]
+        head = first[which]
+        copy = np.array([r is None for r in raw]) | (start != start[head]) | (key != key[head])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2),
+                                          pa.array(np.where(copy, every, bits[head]))], ["key", "doc_id", "start", "bits"])
 
 
 def repeated_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -177,6 +184,7 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         repeated_cells(texts.select("text"), lambda batches: (kind.anchor_grams(v, o) for _, _, o, v in values(batches))))
 
     def runs(batches):
+        seen: dict[int, tuple] = {}  # the earliest place of each run that this task has met
         for part, text, offsets, value in values(batches):
             anchors, inside = kind.anchors(value, offsets)
             inside &= may_repeat(anchors, sketch.value)
@@ -186,23 +194,28 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             run = size.astype(np.uint64)
             for at in (start, start + size - 1):  # these two windows cover the run
                 run = mix(windows[at] + run)
-            yield pa.RecordBatch.from_arrays([
-                part.column("key").take(pa.array(row)), part.column("doc_id").take(pa.array(row)),
-                pa.array(start - offsets[row]), pa.array(size.astype(np.int32)), pa.array(signed(anchors[start])), pa.array(signed(run)),
-                pa.array([text[a:b] for a, b in zip(start.tolist(), (start + size + width - 1).tolist())], pa.binary())],
-                ["key", "doc_id", "start", "size", "anchor", "run", "bytes"])
-
-    place = F.struct("doc_id", "key", "start")
-    with Scratch(docs.sparkSession) as scratch:
-        found = scratch.save(texts.mapInArrow(runs, _RUNS), "runs")
-        distinct = scratch.save(found.groupBy("anchor", "run").agg(F.min(place).alias("first"), F.first("bytes").alias("bytes")), "distinct")
-        sorted_runs = distinct.repartition(default_partitions(docs.sparkSession), "anchor").sortWithinPartitions("anchor", "first")
-        marked = scratch.save(sorted_runs.select("anchor", "run", "bytes", "first")
-                              .mapInArrow(lambda b: _mark(b, width), "anchor long, run long, first struct<doc_id:long,key:long,start:long>, bits long"), "marked")
-        every = F.expr("shiftrightunsigned(-1L, 64 - size)")
-        return save(found.drop("bytes").join(marked, ["anchor", "run"])
-                    .select("key", "doc_id", "start", F.when(place == F.col("first"), F.col("bits")).otherwise(every).alias("bits"))
-                    .where("bits != 0").groupBy("key", "doc_id").agg(F.collect_set(F.struct("start", "bits")).alias("runs")), "repeats")
+            keys, ids = part.column("key").take(pa.array(row)), part.column("doc_id").take(pa.array(row))
+            begin, own = (start - offsets[row]).tolist(), []
+            if len(seen) > _SEEN:
+                seen = {}
+            for place, h, a, b in zip(zip(pc.fill_null(ids, -(1 << 63)).to_pylist(), keys.to_pylist(), begin),
+                                      run.tolist(), start.tolist(), (start + size + width - 1).tolist()):
+                before = seen.get(h)
+                if before is not None and before < place:
+                    own.append(None)  # a later copy: all of its strings also start earlier
+                else:
+                    seen[h] = place
+                    own.append(text[a:b])
+            yield pa.RecordBatch.from_arrays([keys, ids, pa.array(begin, pa.int64()), pa.array(size.astype(np.int32)),
+                                              pa.array(signed(anchors[start])), pa.array(signed(run)), pa.array(own, pa.binary())],
+                                             ["key", "doc_id", "start", "size", "anchor", "run", "bytes"])
+
+    found = texts.mapInArrow(runs, _RUNS)
+    # copies that are settled already need not meet the others, so a very common passage burdens no single task
+    meet = F.when(F.col("bytes").isNull(), F.col("key")).otherwise(F.col("anchor"))
+    marked = (found.repartition(default_partitions(docs.sparkSession), meet).sortWithinPartitions("anchor", "doc_id", "key", "start")
+              .mapInArrow(lambda b: _mark(b, width), "key long, doc_id long, start long, bits long"))
+    return save(marked.where("bits != 0").groupBy("key", "doc_id").agg(F.collect_set(F.struct("start", "bits")).alias("runs")), "repeats")
 
 
 def _kept(text: bytes, runs, width: int) -> tuple[bytes, int, int]:
