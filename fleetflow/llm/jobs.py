@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import decontamination, packing, passages, simhash, suffixes, toxicity
+from fleetflow.llm import decontamination, packing, passages, reputation, simhash, sketches, suffixes, toxicity
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -50,3 +50,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units in it."""
     return decontamination.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its fingerprint, that of an edited copy, and how alike it is to the copy and to the next document."""
+    return sketches.compare_edits(read(spark, tables_dir, "documents"))
+
+
+# which addresses are settled before any reputation counts
+ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host, path, the rule that fits, and whether its address is allowed or blocked.
+
+    A label's quality counts as the outcome of the page with the same id.
+    """
+    outcomes = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
+    return reputation.judge(read(spark, tables_dir, "pages"), outcomes, ADDRESS_RULES)
