@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import decontamination, packing, passages, reputation, simhash, sketches, suffixes, toxicity
+from fleetflow.llm import decontamination, packing, pages, passages, reputation, simhash, sketches, suffixes, toxicity
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -68,3 +68,8 @@ def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     outcomes = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
     return reputation.judge(read(spark, tables_dir, "pages"), outcomes, ADDRESS_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its article without navigation, adverts, forms, comments or markup, and the length of that text."""
+    return pages.extract(read(spark, tables_dir, "pages"))
