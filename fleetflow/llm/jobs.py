@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm import decontamination, packing, pages, passages, reputation, simhash, sketches, suffixes, toxicity
+from fleetflow.llm import (
+    decontamination,
+    packing,
+    pages,
+    passages,
+    reputation,
+    simhash,
+    sketches,
+    suffix_tree,
+    suffixes,
+    toxicity,
+)
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -73,3 +84,9 @@ def address_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: its article without navigation, adverts, forms, comments or markup, and the length of that text."""
     return pages.extract(read(spark, tables_dir, "pages"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log probability under a model learned from the four fifths that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return suffix_tree.score(read(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
