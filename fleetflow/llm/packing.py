@@ -18,15 +18,17 @@ import os
 import random
 import zlib
 from bisect import bisect_left, insort
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetflow.llm.text import Scratch, save, slices
+from fleetflow.llm.text import Scratch, save, slices, split_words
 
 LENGTH = 4096
 END = 1  # the id that ends each document
@@ -37,7 +39,8 @@ EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 30
 WELL_FILLED = 0.98
-_CACHE = 300_000
+_CACHE = 600_000
+_AFTER = ".,!?;:$%&*#|)"
 _PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -45,22 +48,44 @@ class Encoder:
     """Token ids as little-endian bytes, for vocabularies whose tokens never cross white space."""
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        whole = [any(s in t for s in self.special) if t else False for t in texts]
-        words = [[] if w or not t else t.replace("\n", " ").split(" ") for t, w in zip(texts, whole)]
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; letters and the punctuation after them are separate tokens, so both are kept apart."""
         if len(self.known) > _CACHE:
-            self.known = {"": b""}
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
-        get = self.known.__getitem__
-        return [self._ids([t])[0] if w else b"".join(map(get, ws)) for t, w, ws in zip(texts, whole, words)]
+            self.known = {}
+        known, parts = self.known, {}
+        for word in words:
+            if word not in known:
+                letters = word.rstrip(_AFTER)
+                if letters.isalpha() and letters.isascii():
+                    parts[word] = letters.lower(), word[len(letters):]
+                else:
+                    parts[word] = word, ""
+        new = list({p for pair in parts.values() for p in pair if p and p not in known})
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        for word, (letters, after) in parts.items():
+            if after or letters != word:
+                known[word] = known[letters] + (known[after] if after else b"")
+        return [known[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        offsets, words = split_words(texts)
+        coded = words.dictionary_encode()
+        ids = pa.array(self._words(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False))])[offsets]
+        data = ids.buffers()[2].to_pybytes() if len(ids) else b""
+        return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+@cache
+def _encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(vocabulary)
 
 
 def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
@@ -68,12 +93,12 @@ def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file
 
     def run(batches):
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared.value)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
+                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids += end
                     for i, at in enumerate(range(0, len(ids), 4 * length)):
                         own = ids[at:at + 4 * length]
