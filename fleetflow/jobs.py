@@ -18,6 +18,7 @@ from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
 from fleetflow.plans import activity, audit, dwell, ingest, rewards, stock
+from fleetflow.plans.forecast import forecast_window
 from fleetflow.plans.forecast import restock_demand_forecast as forecast
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
@@ -30,8 +31,8 @@ DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
 ACTIVITY_COLS = ["event_id", "trolley_id", "user_id", "location_id", "action", "event_ts"]
 
 
-def _t(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+def _t(spark: SparkSession, tables_dir: str | Tables) -> Tables:
+    return tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir)
 
 
 def _log(spark, tables_dir, cols=None, where=None) -> DataFrame:
@@ -65,7 +66,8 @@ def hourly_pattern(spark, tables_dir):
 
 def store_summary(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return activity.store_summary(event_log(t, ["location_id", "trolley_id", "user_id", "action"]), t.locations)
+    return activity.store_summary(event_log(t, ["location_id", "action"]),
+                                  raw_event_log(t, ["location_id", "trolley_id", "user_id"]), t.locations)
 
 
 def zone_ratio(spark, tables_dir):
@@ -77,12 +79,11 @@ def trolley_reach(spark, tables_dir):
     return activity.trolley_reach(_log(spark, tables_dir, ["trolley_id", "location_id"]))
 
 
-def overview_kpis(spark, tables_dir, as_of="2026-06-30T05:00:00Z", compacted_log: str | None = None):
-    """Overview cards.  ``compacted_log`` names a log written by ``event_log_compaction`` (with the
-    archive merged in by ``events_v2_upgrade`` first); its date partitions are pruned to the day."""
+def overview_kpis(spark, tables_dir, as_of="2026-06-30T05:00:00Z"):
+    """Overview cards.  Of a compacted log only the day's folders are read."""
     t = _t(spark, tables_dir)
-    if compacted_log:
-        today = (tables_mod.read_compacted_log(spark, compacted_log)
+    if t.compacted_log:
+        today = (tables_mod.read_compacted_log(spark, t.compacted_log)
                  .where(activity.local_day_filter(as_of, partitioned=True)).select("event_id", "event_ts"))
     else:
         today = event_log(t, ["event_ts"], where=activity.local_day_filter(as_of))
@@ -94,16 +95,23 @@ def top_users(spark, tables_dir, k: int = 20):
     return activity.top_users(event_log(t, ["user_id", "action"]), t.users, k)
 
 
-def total_pickups(spark, tables_dir):
-    return activity.total_pickups(_log(spark, tables_dir, ["action"]))
+def total_pickups(spark, tables_dir, by: tuple[str, ...] = ()):
+    """Pickups overall, or for each value of ``by``: any of ``activity.FILTERS``."""
+    return activity.total_pickups(_filtered(spark, tables_dir, by), by)
 
 
-def total_dropoffs(spark, tables_dir):
-    return activity.total_dropoffs(_log(spark, tables_dir, ["action"]))
+def total_dropoffs(spark, tables_dir, by: tuple[str, ...] = ()):
+    return activity.total_dropoffs(_filtered(spark, tables_dir, by), by)
 
 
-def pickup_ratio(spark, tables_dir):
-    return activity.pickup_ratio(_log(spark, tables_dir, ["action"]))
+def pickup_ratio(spark, tables_dir, by: tuple[str, ...] = ()):
+    return activity.pickup_ratio(_filtered(spark, tables_dir, by), by)
+
+
+def _filtered(spark, tables_dir, by) -> DataFrame:
+    t = _t(spark, tables_dir)
+    columns = ["action"] if not by else ["action", "location_id", "event_ts"]
+    return activity.with_filter_columns(event_log(t, columns), t.locations, by)
 
 
 def hour_weekday_matrix(spark, tables_dir):
@@ -117,7 +125,8 @@ def net_flow_by_location_day(spark, tables_dir):
 
 def store_daily_trend(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return activity.store_daily_trend(event_log(t, ACTIVITY_COLS), t.locations)
+    return activity.store_daily_trend(event_log(t, ["location_id", "action", "event_ts"]),
+                                      raw_event_log(t, ["location_id", "trolley_id", "user_id", "event_ts"]), t.locations)
 
 
 def late_arrival_profile(spark, tables_dir):
@@ -290,27 +299,46 @@ def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10,
     ``reward_ledger`` (one reward per accepted dropoff).  Event ids continue above every
     id stored in the log or appended before; reward ids above the ledger's.  With
     ``strict=True`` a delivery with any rejected row is refused whole and nothing is written.
+
+    Safe to run again on the same ``out_dir``: rows with a stored verdict keep it, and a run
+    that stopped between two outputs is finished first.
     """
     t = _t(spark, tables_dir)
     out = (out_dir or fresh_dir(spark, "scan-ingest")).rstrip("/")
-    appended = sinks.read_appended(spark, f"{out}/trolley_events", EVENT_SCHEMA)
-    id_sources = [(t.trolley_events, "event_id"), (t.trolley_events_v1, "event_id")]
-    if appended is not None:
-        id_sources.append((appended, "event_id"))
-    result = ingest.ingest_scans(t.scan_intake, t.trolleys, t.users, t.locations, after=max_id(*id_sources))
-    if strict and result.where(~F.col("accepted")).limit(1).count() > 0:
-        raise ValueError("intake has rejected rows; nothing was written")
-    batch = uuid.uuid4().hex
-    res_path = sinks.append_batch(result, f"{out}/results", batch)
-    res = spark.read.parquet(res_path)
-    sinks.append_batch(ingest.accepted_events(res), f"{out}/trolley_events", batch)
-    sinks.append_batch(res.where(~res["accepted"]).select(*ingest.INTAKE_COLUMNS, "reasons"),
-                       f"{out}/quarantine", batch)
+    rewarded = set(sinks.subfolders(spark, f"{out}/reward_ledger", "batch"))  # the last output of a batch
+    batches = sinks.subfolders(spark, f"{out}/results", "batch")
+    for batch in batches:
+        if batch not in rewarded:
+            _publish_scans(spark, t, out, batch, points)
+    keys = ingest.INTAKE_COLUMNS
+    fresh = t.scan_intake.select(*keys)
+    if batches:
+        judged = spark.read.parquet(f"{out}/results").select(*keys)
+        fresh = fresh.join(judged, keys, "left_anti")
+    if not batches or not fresh.isEmpty():
+        stored = [(t.trolley_events, "event_id"), (t.trolley_events_v1, "event_id")]
+        if (appended := sinks.read_appended(spark, f"{out}/trolley_events", EVENT_SCHEMA)) is not None:
+            stored.append((appended, "event_id"))
+        result = ingest.ingest_scans(fresh, t.trolleys, t.users, t.locations, after=max_id(*stored))
+        if strict and not result.where(~F.col("accepted")).isEmpty():
+            raise ValueError("intake has rejected rows; nothing was written")
+        batch = f"{len(batches):06d}"  # a stopped write leaves the same number for the next run
+        sinks.append_batch(result, f"{out}/results", batch)
+        _publish_scans(spark, t, out, batch, points)
+    results = spark.read.parquet(f"{out}/results")
+    return results.join(t.scan_intake.select(*keys), keys, "left_semi").select(*ingest.SCAN_RESULT_COLUMNS)
+
+
+def _publish_scans(spark, t: Tables, out: str, batch: str, points: int) -> None:
+    """Derive a judged batch's events, quarantined rows and rewards, each replacing what an earlier attempt left."""
+    res = spark.read.parquet(f"{out}/results/batch={batch}")
+    events = ingest.accepted_events(res)
+    sinks.append_batch(events, f"{out}/trolley_events", batch)
+    sinks.append_batch(res.where(~F.col("accepted")).select(*ingest.INTAKE_COLUMNS, "reasons"), f"{out}/quarantine", batch)
     ledger = _ledger(spark, t, f"{out}/reward_ledger")
-    drops = ingest.accepted_events(res).where("action = 'dropoff'")
-    new_rewards = rewards.award_rewards(drops, "1970-01-01T00:00:00Z", points, max_id((ledger, "reward_id")))
+    new_rewards = rewards.award_rewards(events.where("action = 'dropoff'"), "1970-01-01T00:00:00Z", points,
+                                        max_id((ledger, "reward_id")))
     sinks.append_batch(new_rewards, f"{out}/reward_ledger", batch)
-    return res.select(*ingest.SCAN_RESULT_COLUMNS)
 
 
 def restock_ingest(spark, tables_dir, out_dir: str | None = None):
@@ -476,8 +504,8 @@ def trolley_condition_status(spark, tables_dir):
 def restock_demand_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon: int = 7, weeks: int = 8):
     t = _t(spark, tables_dir)
     restocks = ingest.validate_restocks(t.restock_requests, t.locations)
-    return forecast(event_log(t, ["location_id", "action", "event_ts"]), t.locations, restocks, as_of,
-                    horizon, weeks)
+    log = event_log(t, ["location_id", "action", "event_ts"], where=forecast_window(as_of, weeks))
+    return forecast(log, t.locations, restocks, as_of, horizon, weeks)
 
 
 def location_turnover(spark, tables_dir):

@@ -13,11 +13,9 @@ time buckets and runs a two-level prefix scan:
    earlier buckets;
 3. probe rows with no anchor inside their bucket take that carried anchor.
 
-Buckets are a day wide by default.  Keys holding more than ``hot_rows`` rows (a trolley
-with a large share of all scans) get proportionally narrower buckets, so each of their
-buckets holds about ``hot_rows`` rows on average; the widths come from a small table of
-hot keys that is broadcast, and its size is bounded by total rows / ``hot_rows`` whatever
-the data.  The summary has one row per (key, bucket) rather than per event.
+Buckets are an hour wide for every key, so even a trolley with a large share of all scans
+is spread over as many tasks as it has hours with scans.  The summary has one row per
+(key, bucket) rather than per event.
 """
 
 from __future__ import annotations
@@ -25,25 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MICROS = 86_400_000_000
-MIN_BUCKET_MICROS = 1_000_000
-HOT_ROWS = 2_000_000
-
-
-def bucket_widths(df: DataFrame, key: str, bucket_micros: int, hot_rows: int) -> DataFrame:
-    """Narrower bucket widths for keys with more than ``hot_rows`` rows: ``key, _width``.
-
-    At most (rows of ``df``) / ``hot_rows`` keys qualify, which bounds the table's size.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_rows))
-    width = F.greatest(F.lit(MIN_BUCKET_MICROS),
-                       F.floor(F.lit(bucket_micros * hot_rows).cast("long") / F.col("_n")).cast("long"))
-    return counts.select(key, width.alias("_width"))
+HOUR_MICROS = 3_600_000_000
 
 
 def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anchor, is_probe,
-                        carry: list[str], bucket_micros: int = DAY_MICROS, dedupe: bool = False,
-                        hot_rows: int | None = HOT_ROWS) -> DataFrame:
+                        carry: list[str], bucket_micros: int = HOUR_MICROS, dedupe: bool = False) -> DataFrame:
     """Probe rows with a struct ``match`` of the newest anchor strictly earlier in ``ts``.
 
     Anchors at the same instant as the probe never match (probes sort before anchors at
@@ -54,17 +38,12 @@ def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anch
 
     ``dedupe=True`` removes identical rows (replayed copies) on the same hash
     partitioning the window needs: copies share key and bucket, so de-duplication costs
-    no shuffle of its own.  ``hot_rows=None`` keeps every key at ``bucket_micros``.
+    no shuffle of its own.
     """
     cols = [ts, tiebreak] + [c for c in carry if c not in (ts, tiebreak)]
     anchor = F.when(is_anchor, F.struct(*[F.col(c) for c in cols]))
     keyed = df.where(F.col(key).isNotNull())
-    width = F.lit(bucket_micros)
-    if hot_rows:
-        # bounded by rows / hot_rows entries, so broadcasting it is safe at any scale
-        keyed = keyed.join(F.broadcast(bucket_widths(keyed, key, bucket_micros, hot_rows)), key, "left")
-        width = F.coalesce(F.col("_width"), width)
-    bucketed = keyed.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / width)).drop("_width")
+    bucketed = keyed.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
     if dedupe:
         bucketed = bucketed.repartition(key, "_bucket").distinct()
     tagged = bucketed.select("*", is_anchor.alias("_is_anchor"), is_probe.alias("_is_probe"),

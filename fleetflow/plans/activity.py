@@ -82,11 +82,13 @@ def _retailer(name):
     return F.split_part(name, F.lit(" - "), F.lit(1))
 
 
-def _grouped_activity(log: DataFrame, groups: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
+def _grouped_activity(log: DataFrame, raw_log: DataFrame, groups: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
     """Counts and distinct trolleys/users per group of locations (``groups``: location_id -> keys).
 
     The log is reduced before it meets the location dimension: counts per location (and
-    ``extra`` columns), and distinct (location, trolley) and (location, user) pairs.  Only
+    ``extra`` columns), and distinct (location, trolley) and (location, user) pairs.  Replayed
+    copies cannot change distinct pairs, so these come from ``raw_log`` and only the counts
+    need the de-duplicated ``log``.  Only
     these, not every event, are joined to the groups, so a large location table and a
     location holding much of the traffic cost a join of distinct pairs.  Distinct counts
     are then taken per group from the pairs (a trolley seen at two locations of one store
@@ -94,8 +96,8 @@ def _grouped_activity(log: DataFrame, groups: DataFrame, keys: list[str], extra:
     """
     lk = ["location_id", *extra]
     counts = log.groupBy(*lk).agg(*action_counts())
-    trolleys = log.select(*lk, "trolley_id").distinct()
-    users = log.select(*lk, "user_id").distinct()
+    trolleys = raw_log.select(*lk, "trolley_id").distinct()
+    users = raw_log.select(*lk, "user_id").distinct()
     gk = [*keys, *extra]
     c = counts.join(groups, "location_id").groupBy(*gk).agg(
         *[F.sum(x).alias(x) for x in ("total_events", "pickups", "dropoffs")])
@@ -115,10 +117,10 @@ def _grouped_activity(log: DataFrame, groups: DataFrame, keys: list[str], extra:
     return joined.select(*gk, "total_events", "pickups", "dropoffs", "trolleys", "users")
 
 
-def store_summary(log: DataFrame, locations: DataFrame) -> DataFrame:
+def store_summary(log: DataFrame, raw_log: DataFrame, locations: DataFrame) -> DataFrame:
     """Activity per (store, retailer), distinct trolleys and users; stores without scans give zeros."""
     stores = locations.select("location_id", "store_code", _retailer(F.col("location_name")).alias("retailer"))
-    activity = _grouped_activity(log, stores, ["store_code", "retailer"]) \
+    activity = _grouped_activity(log, raw_log, stores, ["store_code", "retailer"]) \
         .withColumnRenamed("trolleys", "active_trolleys").withColumnRenamed("users", "unique_users")
     keys = stores.select("store_code", "retailer").distinct()
     joined = keys.join(activity, keys["store_code"].eqNullSafe(activity["store_code"])
@@ -151,11 +153,13 @@ ORDER BY total_events DESC, store_code NULLS LAST, retailer
 """
 
 
-def store_daily_trend(log: DataFrame, locations: DataFrame) -> DataFrame:
+def store_daily_trend(log: DataFrame, raw_log: DataFrame, locations: DataFrame) -> DataFrame:
     """Daily activity per store (NULL store a store of its own) with distinct trolleys and users."""
-    dated = log.select("location_id", "trolley_id", "user_id", "action", local_date("event_ts").alias("event_date"))
+    day = local_date("event_ts").alias("event_date")
+    dated = log.select("location_id", "action", day)
+    raw = raw_log.select("location_id", "trolley_id", "user_id", day)
     stores = locations.select("location_id", "store_code")
-    out = _grouped_activity(dated, stores, ["store_code"], extra=["event_date"])
+    out = _grouped_activity(dated, raw, stores, ["store_code"], extra=["event_date"])
     return (out.select("store_code", "event_date", "total_events", "pickups", "dropoffs",
                        F.col("trolleys").alias("unique_trolleys"), F.col("users").alias("unique_users"))
             .orderBy(F.asc_nulls_last("store_code"), "event_date"))
@@ -399,6 +403,20 @@ FROM t ORDER BY rank, user_id
 
 # ---------------------------------------------------------------- dashboard measures
 
+# what a visual or slicer can filter the measures by
+FILTERS = ("store_code", "zone", "location_id", "event_date")
+
+
+def with_filter_columns(log: DataFrame, locations: DataFrame, by) -> DataFrame:
+    """The log with the columns of ``by`` that it lacks: its local date and its location's store and zone."""
+    if unknown := set(by) - set(FILTERS):
+        raise ValueError(f"measures can be taken by {', '.join(FILTERS)}, not by {', '.join(sorted(unknown))}")
+    if "event_date" in by:
+        log = log.withColumn("event_date", local_date("event_ts"))
+    own = [c for c in by if c in ("store_code", "zone")]
+    return log.join(locations.select("location_id", *own), "location_id") if own else log
+
+
 def total_pickups(log: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Pickup scans, overall or per ``by`` columns (a dashboard visual's filter context)."""
     return log.groupBy(*by).agg(F.count_if(_is(PICKUP)).alias("total_pickups"))

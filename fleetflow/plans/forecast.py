@@ -1,22 +1,28 @@
 """Restock demand forecast per location and coming local day.
 
-For each location, the expected net outflow on a coming day is the mean net outflow
-(pickups minus dropoffs) on the same local weekday over the last ``weeks`` full weeks
-before ``as_of``, days without scans counting as zero.  Staff must bring back the
-positive part of it, rounded up to whole trolleys.  The recent accepted restock volume
-for that weekday is shown beside it, so planners can compare demand with what staff
-have been delivering.
+Two means over the same local weekday in the last ``weeks`` full weeks before ``as_of`` say what
+a location will lack, days without any counting as zero: its net outflow (pickups minus
+dropoffs) and the trolleys that staff brought and reported.  Where staff bring more than
+flows out, trolleys leave unscanned, so the need is the larger of the two, never negative,
+rounded up to whole trolleys.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.timefn import iso_weekday, local_date, local_date_of
-from fleetflow.runtime import date_lit, to_utc_datetime
+from fleetflow.functions.timefn import iso_weekday, local_date, local_date_of, local_day_bounds
+from fleetflow.runtime import date_lit, to_utc_datetime, ts_lit
+
+
+def forecast_window(as_of, weeks: int = 8) -> Column:
+    """Predicate on ``event_ts`` for the weeks that a forecast learns from, as a UTC range the scan can prune on."""
+    today = local_date_of(to_utc_datetime(as_of))
+    start, end = local_day_bounds(today - timedelta(days=7 * weeks))[0], local_day_bounds(today)[0]
+    return (F.col("event_ts") >= ts_lit(start)) & (F.col("event_ts") < ts_lit(end))
 
 
 def restock_demand_forecast(log: DataFrame, locations: DataFrame, restocks: DataFrame, as_of,
@@ -44,9 +50,10 @@ def restock_demand_forecast(log: DataFrame, locations: DataFrame, restocks: Data
         .withColumn("weekday", iso_weekday("forecast_date"))
     out = grid.join(flow, ["location_id", "weekday"], "left").join(brought, ["location_id", "weekday"], "left")
     expected = F.coalesce(F.col("net"), F.lit(0)).cast("double") / F.lit(weeks)
+    restocked = F.coalesce(F.col("brought"), F.lit(0)).cast("double") / F.lit(weeks)
     return out.select(
         "location_id", "forecast_date", "weekday",
         expected.alias("expected_net_outflow"),
-        (F.coalesce(F.col("brought"), F.lit(0)).cast("double") / F.lit(weeks)).alias("recent_restock_trolleys"),
-        F.greatest(F.ceil(expected), F.lit(0)).cast("long").alias("trolleys_to_bring_back"),
+        restocked.alias("recent_restock_trolleys"),
+        F.greatest(F.ceil(expected), F.ceil(restocked), F.lit(0)).cast("long").alias("trolleys_to_bring_back"),
     ).orderBy("location_id", "forecast_date")

@@ -13,6 +13,7 @@ from fleetflow.functions.timefn import local_date, utc_date
 from fleetflow.operators.ids import assign_dense_ids
 from fleetflow.operators.policy import ACTIONS, admits, known
 from fleetflow.plans.sql import local_date as sql_local_date
+from fleetflow.runtime import shared_root
 from fleetflow.sources.intake import parse_scan_payloads, parsed_intake_sql
 from fleetflow.sources.tables import COORD, DWELL, EVENT_COLUMNS
 
@@ -51,8 +52,12 @@ def _with_parent_flags(parsed: DataFrame, trolleys: DataFrame, users: DataFrame,
 
 
 def validate_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per distinct intake row with ``accepted``, sorted ``reasons`` and parsed fields."""
-    parsed = with_defaults(parse_scan_payloads(intake.select(*INTAKE_COLUMNS).distinct()))
+    """One row per distinct intake row with ``accepted``, sorted ``reasons`` and parsed fields.
+
+    The parsed rows are written once, since each lookup below starts from them.
+    """
+    shared_root(intake.sparkSession)
+    parsed = with_defaults(parse_scan_payloads(intake.select(*INTAKE_COLUMNS).distinct())).checkpoint()
     flagged = _with_parent_flags(parsed, trolleys, users, locations)
     action_ok = F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False))
     rules = [
@@ -77,7 +82,7 @@ def ingest_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locat
 
     Extra columns ``latitude``, ``longitude`` are kept for writing the event rows.
     """
-    checked = validate_scans(intake, trolleys, users, locations)
+    checked = validate_scans(intake, trolleys, users, locations).checkpoint()
     keep = [*SCAN_RESULT_COLUMNS[:6], "trolley_id", "user_id", "location_id", "action", "event_ts", "condition",
             "source", "latitude", "longitude"]
     accepted = checked.where(F.col("accepted")).select(*keep)

@@ -291,11 +291,11 @@ def daily_stock_history(locations: DataFrame, trolleys: DataFrame, raw_log: Data
     w = Window.partitionBy("trolley_id").orderBy("d")
     moves = ends.select("trolley_id", "d", F.col("last.location_id").alias("loc"),
                         F.lead("d").over(w).alias("next_d"))
-    deltas = (moves.select(F.col("loc").alias("location_id"), F.greatest("d", d0).alias("d"), F.lit(1).alias("delta"))
-              .unionByName(moves.where(F.col("next_d").isNotNull())
-                           .select(F.col("loc").alias("location_id"), F.greatest("next_d", d0).alias("d"),
-                                   F.lit(-1).alias("delta")))
-              .where(F.col("d") <= d1)
+    # a trolley arrives on its first day here and leaves on its next day with scans; both changes come from one row
+    changes = F.array(F.struct(F.greatest("d", d0).alias("d"), F.lit(1).alias("delta")),
+                      F.struct(F.greatest("next_d", d0).alias("d"), F.lit(-1).alias("delta")))
+    deltas = (moves.select(F.col("loc").alias("location_id"), "next_d", F.inline(changes))
+              .where((F.col("d") <= d1) & ((F.col("delta") == 1) | F.col("next_d").isNotNull()))
               .groupBy("location_id", "d").agg(F.sum("delta").alias("delta")))
     grid = locations.select("location_id", "target_min", "target_max",
                             F.explode(F.sequence(d0, d1)).alias("d"))

@@ -2,9 +2,11 @@
 
 ``from_json`` reads each payload against ``SCAN_PAYLOAD_SCHEMA`` in PERMISSIVE mode with
 partial results: a field whose JSON value does not fit its declared type (a quoted
-``location_id``, a text latitude) becomes NULL while the other fields are still read, and
-malformed text gives NULL instead of failing the job.  ``json_object_keys`` tells a key
-that is present with a JSON null apart from an absent key.  Everything runs in the JVM.
+``location_id``, a text latitude, a number where text belongs) becomes NULL while the other
+fields are still read.  Only a whole JSON object counts: single quotes, raw control
+characters or text after the object make a payload malformed; of a repeated key the last
+value counts.  ``json_object_keys`` tells a key that is present with a JSON null apart from
+an absent key.  Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -16,20 +18,32 @@ from pyspark.sql import types as T
 SCAN_KEYS = ["trolley_id", "user_id", "location_id", "action", "event_ts", "latitude", "longitude",
              "condition", "source"]
 
-# Declared payload schema; event_ts is read as text and parsed by parse_iso_instant.
+TEXT_KEYS = ("trolley_id", "user_id", "action", "event_ts", "condition", "source")
+
+# Declared payload schema.  Text fields are read with their JSON type, so that only text is
+# taken for text; event_ts is then parsed by parse_iso_instant.
 SCAN_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("trolley_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
+    T.StructField("trolley_id", T.VariantType()),
+    T.StructField("user_id", T.VariantType()),
     T.StructField("location_id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("event_ts", T.StringType()),
+    T.StructField("action", T.VariantType()),
+    T.StructField("event_ts", T.VariantType()),
     T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
-    T.StructField("condition", T.StringType()),
-    T.StructField("source", T.StringType()),
+    T.StructField("condition", T.VariantType()),
+    T.StructField("source", T.VariantType()),
 ])
 # Numbers must be JSON numbers: no quoted NaN/Infinity, no leading zeros.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false",
+                "allowSingleQuotes": "false"}
+_END = "end of payload"
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one whole JSON object: it must also stand as the first of two array elements."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')), "array<string>", JSON_OPTIONS)
+    whole = (F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == _END)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
 
 # ISO 8601 date-time: 'T' separator, optional seconds and fraction, optional Z or +hh:mm offset.
 ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
@@ -54,10 +68,12 @@ def parse_scan_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         "_j": F.from_json(raw, SCAN_PAYLOAD_SCHEMA, JSON_OPTIONS),
         "_keys": F.json_object_keys(raw),
     })
-    out = out.withColumn("parse_ok", F.col("_keys").isNotNull())
+    out = out.withColumn("parse_ok", F.col("_keys").isNotNull() & is_json_object(raw))
     out = out.withColumns({f"has_{k}": F.col("parse_ok") & F.array_contains("_keys", F.lit(k)) for k in SCAN_KEYS})
-    fields = {k: F.when(F.col("parse_ok"), F.col("_j")[k]) for k in SCAN_KEYS if k != "event_ts"}
-    fields["event_ts"] = parse_iso_instant(F.when(F.col("parse_ok"), F.col("_j")["event_ts"]))
+    fields = {k: F.when(F.col("parse_ok"), F.col("_j")[k]) for k in SCAN_KEYS}
+    for k in TEXT_KEYS:
+        fields[k] = F.when(F.schema_of_variant(fields[k]) == "STRING", fields[k].cast("string"))
+    fields["event_ts"] = parse_iso_instant(fields["event_ts"])
     out = out.withColumns(fields)
     # a present, non-null location_id that did not read as a 64-bit integer is malformed
     out = out.withColumn("location_id_ok", ~F.col("has_location_id") | F.col("location_id").isNotNull()
@@ -83,7 +99,7 @@ def parsed_intake_sql(source: str = "scan_intake") -> str:
     and ``missing_keys``; mirrors ``parse_scan_payloads``.
     """
     def text(k):
-        return (f"CASE WHEN parse_ok AND json_type(pj, '$.{k}') <> 'NULL' "
+        return (f"CASE WHEN parse_ok AND json_type(pj, '$.{k}') = 'VARCHAR' "
                 f"THEN pj->>'$.{k}' END AS {k}")
 
     def number(k):
@@ -99,7 +115,7 @@ def parsed_intake_sql(source: str = "scan_intake") -> str:
                    {text('source')}, {number('latitude')}, {number('longitude')},
                    CASE WHEN parse_ok AND json_type(pj, '$.location_id') IN ('UBIGINT', 'BIGINT')
                         THEN TRY_CAST(pj->>'$.location_id' AS BIGINT) END AS location_id,
-                   CASE WHEN parse_ok AND json_type(pj, '$.event_ts') <> 'NULL'
+                   CASE WHEN parse_ok AND json_type(pj, '$.event_ts') = 'VARCHAR'
                         THEN pj->>'$.event_ts' END AS ts_text, {has}
             FROM p0)
      SELECT *,

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,13 +51,19 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str | None = None) ->
     return path
 
 
+def subfolders(spark: SparkSession, table_dir: str, key: str) -> list[str]:
+    """The values of ``<key>=<value>`` folders below ``table_dir``, in order; none if it does not exist."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{key}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getName().split("=", 1)[1] for f in found or [])
+
+
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
     """All batches of an append-only table, or None when nothing was appended yet."""
-    try:
-        df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
-        return df.select(*[f.name for f in schema.fields])
-    except AnalysisException:
+    if not subfolders(spark, table_dir, "batch"):
         return None
+    df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
+    return df.select(*[f.name for f in schema.fields])
 
 
 def export_json(df: DataFrame, path: str) -> None:

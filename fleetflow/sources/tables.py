@@ -152,11 +152,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy, typed access to the stored tables of one folder: ``Tables(spark, root).trolleys``."""
+    """Lazy, typed access to the stored tables of one folder: ``Tables(spark, root).trolleys``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``compacted_log`` names a log written by ``event_log_compaction`` (with the archive merged in
+    by ``events_v2_upgrade`` first).  Reports then read it instead of the two event tables and
+    need no shuffle to drop replayed copies.  Jobs accept such an object in place of a folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compacted_log: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compacted_log = compacted_log
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -200,6 +206,8 @@ def raw_event_log(tables: Tables, columns: list[str] | None = None) -> DataFrame
     ids); it avoids the shuffle that de-duplication costs.
     """
     cols = columns or EVENT_COLUMNS
+    if tables.compacted_log:
+        return read_compacted_log(tables.spark, tables.compacted_log).select(*cols)
     v2 = tables.trolley_events
     v1 = tables.trolley_events_v1
     typed = {f.name: f.dataType for f in SCHEMAS["trolley_events"].fields}
@@ -213,16 +221,15 @@ def raw_event_log(tables: Tables, columns: list[str] | None = None) -> DataFrame
     return pick(v2).unionByName(pick(v1))
 
 
-def event_log(tables: Tables, columns: list[str] | None = None, compacted: bool = False,
-              where=None) -> DataFrame:
+def event_log(tables: Tables, columns: list[str] | None = None, where=None) -> DataFrame:
     """The scan log: both event tables, one row per ``event_id``.
 
-    Replayed copies share an ``event_id`` and are identical in every column, so a
-    ``distinct`` over ``event_id`` and the requested columns drops them: one narrow
-    shuffle, partially de-duplicated map-side, with hash (not sort) aggregation.  Scans stored twice under two ids stay two
-    events.  ``compacted=True`` skips the shuffle for a log already written by
-    ``event_log_compaction``.  ``where`` filters rows before de-duplication (copies are
-    identical, so this is equivalent and lets the filter reach the Parquet scan).
+    Replayed copies share an ``event_id`` and are identical in every column.  The rows are
+    shuffled by ``event_id``, with only the requested columns, and copies dropped by a hash
+    ``distinct`` on that partitioning, so later joins on the event id need no other shuffle.
+    Scans stored twice under two ids stay two events.  A compacted log needs none of this.
+    ``where`` filters rows before de-duplication (copies are identical, so this is equivalent
+    and lets the filter reach the Parquet scan).
     """
     cols = list(columns or EVENT_COLUMNS)
     if "event_id" not in cols:
@@ -230,8 +237,7 @@ def event_log(tables: Tables, columns: list[str] | None = None, compacted: bool
     log = raw_event_log(tables, cols)
     if where is not None:
         log = log.where(where)
-    # hash-partitioned by event_id, so later joins on event_id reuse this shuffle
-    return log if compacted else log.repartition("event_id").distinct()
+    return log if tables.compacted_log else log.repartition("event_id").distinct()
 
 
 def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:

@@ -4,10 +4,16 @@
 ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
 ``{"processingTime": "1 minute"}`` in production or ``{"availableNow": True}`` to drain
 what has landed and stop).
+
+Reference tables (trolleys, users, locations, the stored log and ledger) are passed as
+functions that read them, for example ``lambda: Tables(spark, path).trolleys``.  Each batch
+calls them again, so it sees rows that were added since the stream started.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +31,8 @@ INTAKE_SCHEMA = SCHEMAS["scan_intake"]
 LEDGER_SCHEMA = SCHEMAS["reward_ledger"]
 
 
+Reader = Callable[[], DataFrame]
+
 _TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(),
           "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType(),
           "decimal(18,1)": T.DecimalType(18, 1), "array<string>": T.ArrayType(T.StringType())}
@@ -60,16 +68,29 @@ HOUR_STORE_SCHEMA = _schema("event_id bigint", "location_id bigint", "action str
                             "hour_key bigint", "event_date date")
 
 
-def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The scan log as a stream of Parquet files landing in ``source_dir``."""
-    return (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The scan log as a stream of Parquet files landing in ``source_dir``; a batch takes all that has landed."""
+    return _file_stream(spark, EVENT_SCHEMA, source_dir, files_per_batch)
 
 
-def intake_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def intake_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw scan deliveries as a stream of Parquet files landing in ``source_dir``."""
-    return (spark.readStream.schema(INTAKE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    return _file_stream(spark, INTAKE_SCHEMA, source_dir, files_per_batch)
+
+
+def _file_stream(spark, schema, source_dir, files_per_batch) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
+
+
+def _in_batch(batch: DataFrame, column: str):
+    """A filter for the values of ``column`` in the batch, as literals, so that only their partition folders are read.
+
+    Meant for dates: their number is bounded by the days that scans can lie apart.
+    """
+    return F.col(column).isin([r[0] for r in batch.select(column).distinct().collect()])
 
 
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
@@ -109,12 +130,11 @@ def start_location_hourly(events: DataFrame, store_dir: str, out_dir: str, check
                  .withColumn("hour_key", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR)))
                  .withColumn("event_date", utc_date("event_ts")))
         store.write(batch, epoch, partition_by=["event_date"])
-        hours = batch.select("event_date", "hour_key").distinct()
-        touched = (store.read().join(hours.select("event_date").distinct(), "event_date", "left_semi")
-                   .join(hours.select("hour_key"), "hour_key", "left_semi").distinct())
+        hours = batch.select("hour_key").distinct()
+        touched = store.read().where(_in_batch(batch, "event_date")).join(hours, "hour_key", "left_semi").distinct()
         counts = (touched.groupBy("location_id", utc_hour_start("event_ts").alias("hour_start"))
                   .agg(*activity.action_counts()))
-        table.write(counts, epoch)
+        table.upsert(counts, epoch, ["location_id", "hour_start"])
 
     return _start(events, _persisted(handle), checkpoint, trigger)
 
@@ -150,9 +170,8 @@ def start_daily_trend(events: DataFrame, store_dir: str, out_dir: str, checkpoin
     def handle(df: DataFrame, epoch: int) -> None:
         batch = df.withColumn("event_date", local_date("event_ts"))
         store.write(batch, epoch, partition_by=["event_date"])
-        days = batch.select("event_date").distinct()
-        touched = store.read().join(days, "event_date", "left_semi").distinct()
-        table.write(activity.daily_trend(touched), epoch)
+        touched = store.read().where(_in_batch(batch, "event_date")).distinct()
+        table.upsert(activity.daily_trend(touched), epoch, ["event_date"])
 
     return _start(events, _persisted(handle), checkpoint, trigger)
 
@@ -186,7 +205,7 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
         older = history.where((F.col("event_ts") < F.col("_from")) & (F.col("action") == "pickup"))
         carried = (newest_per_key(older, ["trolley_id"], ["event_ts", "event_id"], ["user_id", "location_id"], "p")
                    .select("trolley_id", "p.*", F.lit("pickup").alias("action")).select(*cols))
-        table.write(dwell.dwell_times(recent.unionByName(carried), deduplicated=False), epoch)
+        table.upsert(dwell.dwell_times(recent.unionByName(carried), deduplicated=False), epoch, ["dropoff_event_id"])
 
     return _start(events, _persisted(handle), checkpoint, trigger)
 
@@ -197,7 +216,7 @@ def dwell_times_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stock alerts
 
-def start_stock_alerts(events: DataFrame, trolleys: DataFrame, locations: DataFrame, state_dir: str,
+def start_stock_alerts(events: DataFrame, trolleys: Reader, locations: Reader, state_dir: str,
                        out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Keep trolley positions current and republish stock alerts after every batch.
 
@@ -215,11 +234,10 @@ def start_stock_alerts(events: DataFrame, trolleys: DataFrame, locations: DataFr
 
     def handle(df: DataFrame, epoch: int) -> None:
         changed = df.select("trolley_id", "newest.*")
-        base = trolleys.join(changed.select("trolley_id"), "trolley_id", "left_semi")
-        snapshot_tbl.write(stock.refresh_trolley_state(base, changed), epoch)
-        merged = snapshot_tbl.current(["trolley_id"])
-        live = trolleys.join(merged.select("trolley_id"), "trolley_id", "left_anti").unionByName(merged)
-        alerts_tbl.write(stock.threshold_alerts(locations, live), epoch)
+        stored = trolleys()
+        base = stored.join(changed.select("trolley_id"), "trolley_id", "left_semi")
+        snapshot_tbl.upsert(stock.refresh_trolley_state(base, changed), epoch, ["trolley_id"])
+        alerts_tbl.write(stock.threshold_alerts(locations(), live_snapshot(spark, stored, state_dir)), epoch)
 
     return _start(newest, _persisted(handle), checkpoint, trigger, mode="update")
 
@@ -236,25 +254,21 @@ def stock_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rewards
 
-def start_rewards(events: DataFrame, ledger: DataFrame, out_dir: str, checkpoint: str, trigger: dict,
+def start_rewards(events: DataFrame, ledger: Reader, out_dir: str, checkpoint: str, trigger: dict,
                   points: int = 10) -> StreamingQuery:
     """Award each arriving dropoff once, even across replays and restarts.
 
     Each batch finds which of its dropoffs (de-duplicated) some ledger row already
     points at, looking only for the batch's ids (a semi join whose small side is the
-    batch, so the ledger is scanned, not shuffled), and pays the rest.  The stored
-    ledger's largest id is read once; ids continue above it and above every reward
-    appended by earlier batches.  A replayed batch ignores its own earlier attempt and
+    batch, so the ledger is scanned, not shuffled), and pays the rest.  Ids continue
+    above the stored ledger's largest and above every reward appended by earlier batches.  A replayed batch ignores its own earlier attempt and
     rewrites the same folder.
     """
     spark = events.sparkSession
     table = EpochTable(spark, out_dir, LEDGER_SCHEMA)
-    stored = ledger.select(*LEDGER_SCHEMA.names)
-    stored_max: list[int] = []
 
     def handle(df: DataFrame, epoch: int) -> None:
-        if not stored_max:
-            stored_max.append(max_id((stored, "reward_id")))
+        stored = ledger().select(*LEDGER_SCHEMA.names)
         appended = table.read(before_epoch=epoch)
         drops = df.where(F.col("action") == "dropoff").distinct()
         ids = drops.select("event_id").distinct()
@@ -264,7 +278,7 @@ def start_rewards(events: DataFrame, ledger: DataFrame, out_dir: str, checkpoint
         rows = owed.select("user_id", "trolley_id", F.lit(points).cast("int").alias("points"),
                            F.lit(rewards.REASON).alias("reason"), F.col("event_id").alias("source_event_id"),
                            F.current_timestamp().alias("created_at"))
-        after = max(stored_max[0], max_id((appended, "reward_id")))
+        after = max_id((stored, "reward_id"), (appended, "reward_id"))
         table.write(assign_dense_ids(rows, ["source_event_id"], "reward_id", after), epoch)
 
     return _start(events, _persisted(handle), checkpoint, trigger)
@@ -276,8 +290,8 @@ def rewards_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scan intake
 
-def start_scan_ingest(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locations: DataFrame,
-                      stored_events: DataFrame, ledger: DataFrame, out_dir: str, checkpoint: str,
+def start_scan_ingest(intake: DataFrame, trolleys: Reader, users: Reader, locations: Reader,
+                      stored_events: Reader, ledger: Reader, out_dir: str, checkpoint: str,
                       trigger: dict, points: int = 10) -> StreamingQuery:
     """Continuous scan intake: validate, append accepted scans, quarantine rejects, reward dropoffs.
 
@@ -293,27 +307,22 @@ def start_scan_ingest(intake: DataFrame, trolleys: DataFrame, users: DataFrame,
     quarantine = EpochTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
     ledger_out = EpochTable(spark, f"{out}/reward_ledger", LEDGER_SCHEMA)
     keys = ingest.INTAKE_COLUMNS
-    stored_max: dict[str, int] = {}
 
     def handle(df: DataFrame, epoch: int) -> None:
-        if not stored_max:  # stored tables do not change while the stream runs
-            stored_max["event"] = max_id((stored_events, "event_id"))
-            stored_max["reward"] = max_id((ledger, "reward_id"))
         # a redelivered row repeats received_at, so only results of the same received
         # dates (partitions) need checking
         rows = df.select(*keys).distinct().withColumn("received_date", utc_date("received_at"))
-        dates = rows.select("received_date").distinct()
-        seen = results.read(before_epoch=epoch).join(dates, "received_date", "left_semi").select(*keys)
+        seen = results.read(before_epoch=epoch).where(_in_batch(rows, "received_date")).select(*keys)
         fresh = rows.drop("received_date").join(seen, keys, "left_anti")
-        after = max(stored_max["event"], max_id((events_out.read(before_epoch=epoch), "event_id")))
-        checked = ingest.ingest_scans(fresh, trolleys, users, locations, after)
+        after = max_id((stored_events(), "event_id"), (events_out.read(before_epoch=epoch), "event_id"))
+        checked = ingest.ingest_scans(fresh, trolleys(), users(), locations(), after)
         results.write(checked.withColumn("received_date", utc_date("received_at")), epoch,
                       partition_by=["received_date"])
-        res = results.read(with_epoch=True).where(F.col("epoch") == F.lit(epoch)).drop("epoch", "received_date")
+        res = results.read(only_epoch=epoch).drop("received_date")
         accepted = ingest.accepted_events(res)
         events_out.write(accepted, epoch)
         quarantine.write(res.where(~F.col("accepted")), epoch)
-        reward_after = max(stored_max["reward"], max_id((ledger_out.read(before_epoch=epoch), "reward_id")))
+        reward_after = max_id((ledger(), "reward_id"), (ledger_out.read(before_epoch=epoch), "reward_id"))
         new_rewards = rewards.award_rewards(accepted.where(F.col("action") == "dropoff"), "1970-01-01T00:00:00Z",
                                             points, reward_after)
         ledger_out.write(new_rewards, epoch)

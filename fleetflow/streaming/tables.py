@@ -4,15 +4,22 @@ An ``EpochTable`` is a folder of ``epoch=<n>`` sub-folders, one per micro-batch.
 an epoch overwrites only that epoch's folder (idempotent retries); reading can skip a
 given epoch (so a replayed batch does not see its own earlier attempt) and can resolve
 upserts as "the row from the newest epoch wins" per key.
+
+Upserted tables are compacted as they grow: every ``COMPACT_EVERY`` epochs the rows that are
+current go into one ``base=<n>`` folder, and readers take the newest base and the epochs
+after it.  So a read costs the same after a thousand batches as after ten.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetflow.sources.sinks import subfolders
+
+COMPACT_EVERY = 10
+
 
 class EpochTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -32,17 +39,34 @@ class EpochTable:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.path}/epoch={epoch:012d}")
 
-    def read(self, before_epoch: int | None = None, with_epoch: bool = False) -> DataFrame:
-        """All rows written so far (optionally only by epochs before ``before_epoch``)."""
-        schema = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType())])
-        try:
-            df = self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/epoch=*")
-        except AnalysisException:
-            df = self.spark.createDataFrame([], schema)
-        if before_epoch is not None:
-            df = df.where(F.col("epoch") < F.lit(before_epoch))
-        cols = [f.name for f in self.schema.fields] + (["epoch"] if with_epoch else [])
-        return df.select(*cols)
+    def upsert(self, df: DataFrame, epoch: int, keys: list[str]) -> None:
+        """Write one epoch of rows that replace earlier ones with the same ``keys``; compact when it is time."""
+        self.write(df, epoch)
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self._current(keys, epoch).write.mode("overwrite").parquet(f"{self.path}/base={epoch:012d}")
+
+    def _read(self, kind: str, numbers: list[str]) -> DataFrame:
+        """Rows of the given ``epoch`` or ``base`` folders, with the folder's number as ``epoch``."""
+        schema = T.StructType([*self.schema.fields, T.StructField(kind, T.LongType())])
+        if not numbers:
+            return self.spark.createDataFrame([], schema).withColumnRenamed(kind, "epoch")
+        folders = [f"{self.path}/{kind}={n}" for n in numbers]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).withColumnRenamed(kind, "epoch")
+
+    def read(self, before_epoch: int | None = None, only_epoch: int | None = None) -> DataFrame:
+        """All rows written so far, only those of earlier epochs, or only those of one."""
+        numbers = [n for n in subfolders(self.spark, self.path, "epoch")
+                   if (before_epoch is None or int(n) < before_epoch) and (only_epoch is None or int(n) == only_epoch)]
+        return self._read("epoch", numbers).drop("epoch")
+
+    def _current(self, keys: list[str], epoch: int | None = None) -> DataFrame:
+        bases = [n for n in subfolders(self.spark, self.path, "base") if epoch is None or int(n) < epoch][-1:]
+        since = [n for n in subfolders(self.spark, self.path, "epoch") if not bases or int(n) > int(bases[0])]
+        df = self._read("epoch", since).unionByName(self._read("base", bases))
+        others = [f.name for f in self.schema.fields if f.name not in keys]
+        latest = df.groupBy(*keys).agg(F.max(F.struct(F.col("epoch"), *[F.col(c) for c in others])).alias("r"))
+        return latest.select(*keys, *[F.col("r")[c].alias(c) for c in others]) \
+            .select(*[f.name for f in self.schema.fields])
 
     def current(self, keys: list[str]) -> DataFrame:
         """Upsert view: per key, the row written by the newest epoch.
@@ -50,14 +74,8 @@ class EpochTable:
         The newest row per key is taken with a max-struct aggregate, so a key updated in
         every batch costs one partial row per task, not a sorted partition.
         """
-        df = self.read(with_epoch=True)
-        others = [f.name for f in self.schema.fields if f.name not in keys]
-        latest = df.groupBy(*keys).agg(F.max(F.struct(F.col("epoch"), *[F.col(c) for c in others])).alias("r"))
-        return latest.select(*keys, *[F.col("r")[c].alias(c) for c in others]) \
-            .select(*[f.name for f in self.schema.fields])
+        return self._current(keys)
 
     def latest_epoch(self) -> DataFrame:
-        """Rows of the newest epoch only (a table republished whole each batch)."""
-        df = self.read(with_epoch=True)
-        newest = df.agg(F.max("epoch").alias("epoch"))
-        return df.join(newest, "epoch", "left_semi").select(*[f.name for f in self.schema.fields])
+        """Rows of the newest epoch only (a table republished whole each batch); none if that batch had none."""
+        return self._read("epoch", subfolders(self.spark, self.path, "epoch")[-1:]).drop("epoch")

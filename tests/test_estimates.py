@@ -102,5 +102,5 @@ def test_forecast_matches_weekday_means(spark, medium_dir):
     for r in got:
         exp = net.get((r["location_id"], r["weekday"]), 0) / 8
         assert abs(r["expected_net_outflow"] - exp) < 1e-9
-        assert r["trolleys_to_bring_back"] == max(math.ceil(exp), 0)
+        assert r["trolleys_to_bring_back"] == max(math.ceil(exp), math.ceil(r["recent_restock_trolleys"]), 0)
         assert today <= r["forecast_date"] < today + timedelta(days=7)

@@ -14,7 +14,7 @@ RECEIVED = datetime(2026, 4, 10, 1, 0, tzinfo=timezone.utc)
 
 
 def scan(**over):
-    body = {"trolley_id": "TR001", "user_id": "U001", "location_id": 1, "action": "pickup",
+    body = {"trolley_id": "K08", "user_id": "S1", "location_id": 11, "action": "pickup",
             "event_ts": "2026-04-10T00:59:00Z", "latitude": -35.1, "longitude": 148.9}
     body.update(over)
     return json.dumps({k: v for k, v in body.items() if v != "<omit>"})
@@ -35,13 +35,13 @@ CASES = [
     # (description, role, payload, expected reasons)
     ("valid anon", "anon", scan(), []),
     ("valid signed-in", "authenticated", scan(), []),
-    ("anon at inactive location", "anon", scan(location_id=7), ["denied"]),
-    ("signed-in at inactive location", "authenticated", scan(location_id=7), []),
-    ("service at inactive location", "service_role", scan(location_id=7), []),
-    ("inactive trolley", "anon", scan(trolley_id="TR096"), []),
-    ("unknown trolley", "service_role", scan(trolley_id="TR999"), ["unknown_trolley"]),
-    ("unknown user, anon", "anon", scan(user_id="U999"), ["unknown_user"]),
-    ("unknown user, signed-in", "authenticated", scan(user_id="U999"), ["denied", "unknown_user"]),
+    ("anon at inactive location", "anon", scan(location_id=23), ["denied"]),
+    ("signed-in at inactive location", "authenticated", scan(location_id=23), []),
+    ("service at inactive location", "service_role", scan(location_id=23), []),
+    ("inactive trolley", "anon", scan(trolley_id="K21"), []),
+    ("unknown trolley", "service_role", scan(trolley_id="K99"), ["unknown_trolley"]),
+    ("unknown user, anon", "anon", scan(user_id="S99"), ["unknown_user"]),
+    ("unknown user, signed-in", "authenticated", scan(user_id="S99"), ["denied", "unknown_user"]),
     ("unknown location", "service_role", scan(location_id=99), ["unknown_location"]),
     ("capitalised action", "service_role", scan(action="Pickup"), ["bad_action"]),
     ("padded action", "service_role", scan(action=" dropoff"), ["bad_action"]),
@@ -54,7 +54,7 @@ CASES = [
     ("bad condition", "service_role", scan(condition="broken"), ["bad_condition"]),
     ("bad source", "service_role", scan(source="kiosk"), ["bad_source"]),
     ("null condition", "service_role", scan(condition=None), []),
-    ("quoted location", "service_role", scan(location_id="1"), ["malformed", "unknown_location"]),
+    ("quoted location", "service_role", scan(location_id="11"), ["malformed", "unknown_location"]),
     ("unknown role", "admin", scan(), ["denied"]),
     ("role with capital", "Anon", scan(), ["denied"]),
 ]
@@ -69,7 +69,7 @@ def test_each_rule(spark, fx):
 
 
 def test_truncated_payload_lists_every_failing_rule(spark, fx):
-    bad = '{"trolley_id":"TR001","user_id":"U0'
+    bad = '{"trolley_id":"K08","user_id":"S'
     r = verdicts(spark, fx, [("anon", bad)])[("anon", bad)]
     assert r["reasons"] == ["bad_action", "denied", "malformed", "missing_event_ts", "unknown_location",
                             "unknown_trolley", "unknown_user"]
@@ -96,7 +96,7 @@ def test_offsets_and_zone_less_times(spark):
 
 def test_missing_keys_and_unparseable(spark):
     rows = [(1, RECEIVED, "anon", p) for p in
-            (json.dumps({"trolley_id": "TR001", "condition": None, "device": {"os": "x"}}), "[1, 2]", "{oops")]
+            (json.dumps({"trolley_id": "K08", "condition": None, "device": {"os": "x"}}), "[1, 2]", "{oops")]
     out = scan_payload_parse(spark.createDataFrame(rows, SCHEMAS["scan_intake"])).collect()
     assert out[0]["parse_ok"] and out[0]["missing_keys"] == [
         "user_id", "location_id", "action", "event_ts", "latitude", "longitude", "source"]
@@ -105,6 +105,27 @@ def test_missing_keys_and_unparseable(spark):
     assert all(r["missing_keys"] is None and r["trolley_id"] is None for r in out[1:])
 
 
+@pytest.mark.parametrize("payload, ok", [
+    ("{'trolley_id': 'K08'}", False),  # single quotes
+    ('{"trolley_id": "K08"} and more', False),
+    ('{"trolley_id": "K08"}}', False),
+    ('{"trolley_id": "K08"}, {"trolley_id": "K09"}', False),
+    ('{"trolley_id": "K\t08"}', False),  # a raw tab inside a string
+    ('"{}"', False), ("null", False), ("", False),
+    (' {"trolley_id": "K08"}\n', True),
+    ('{"trolley_id": "K09", "trolley_id": "K08"}', True),  # the last of a repeated key counts
+])
+def test_only_a_whole_json_object_is_a_payload(spark, payload, ok):
+    r, = scan_payload_parse(spark.createDataFrame([(1, RECEIVED, "anon", payload)], SCHEMAS["scan_intake"])).collect()
+    assert (r["parse_ok"], r["trolley_id"]) == ((True, "K08") if ok else (False, None))
+
+
+def test_numbers_are_not_text(spark, fx):
+    users = spark.createDataFrame([("5", "app", RECEIVED)], SCHEMAS["users"])
+    df = spark.createDataFrame([(1, RECEIVED, "authenticated", scan(user_id=u)) for u in (5, "5")], SCHEMAS["scan_intake"])
+    assert [r["payload"] for r in ingest.admit_authenticated(df, users).collect()] == [scan(user_id="5")]
+
+
 def test_repeated_delivery_counts_once_but_resent_scan_counts_twice(spark, fx):
     drop = scan(action="dropoff")
     later = datetime(2026, 4, 10, 1, 5, tzinfo=timezone.utc)
@@ -117,10 +138,10 @@ def test_repeated_delivery_counts_once_but_resent_scan_counts_twice(spark, fx):
 
 def test_admission_by_role_rules(spark, fx):
     rows = [(1, RECEIVED, "authenticated", p) for p in
-            (scan(), scan(location_id=7), scan(user_id="U999"), scan(action="Pickup"), "{oops")]
+            (scan(), scan(location_id=23), scan(user_id="S99"), scan(action="Pickup"), "{oops")]
     df = spark.createDataFrame(rows + rows[:1], SCHEMAS["scan_intake"])
     anon = ingest.admit_anonymous(df, fx["trolleys"], fx["locations"]).collect()
-    assert sorted(r["payload"] for r in anon) == sorted([scan(), scan(), scan(user_id="U999")])
+    assert sorted(r["payload"] for r in anon) == sorted([scan(), scan(), scan(user_id="S99")])
     auth = ingest.admit_authenticated(df, fx["users"]).collect()
     assert len(auth) == 4  # every row with a known user, the repeat included
 
@@ -128,12 +149,12 @@ def test_admission_by_role_rules(spark, fx):
 def test_restock_rules(spark, fx):
     sub = datetime(2026, 4, 10, 2, 0, tzinfo=timezone.utc)
     rows = [
-        (1, "service_role", 1, 5, "S1", None, None, sub),
-        (1, "service_role", 1, 0, "S1", None, None, sub),
-        (1, "service_role", 1, 5, None, None, None, sub),
+        (1, "service_role", 11, 5, "S1", None, None, sub),
+        (1, "service_role", 11, 0, "S1", None, None, sub),
+        (1, "service_role", 11, 5, None, None, None, sub),
         (1, "service_role", 99, 5, "S1", "note", None, sub),
-        (1, "anon", 7, -1, " s2 ", "", None, sub),
-        (1, "service_role", 1, 5, "S1", None, None, sub),
+        (1, "anon", 23, -1, " s2 ", "", None, sub),
+        (1, "service_role", 11, 5, "S1", None, None, sub),
     ]
     df = spark.createDataFrame(rows, SCHEMAS["restock_requests"])
     out = ingest.ingest_restocks(df, fx["locations"]).collect()

@@ -46,11 +46,9 @@ def test_asof_matches_brute_force_with_ties_and_bucket_edges(spark):
         ts = T0 + timedelta(seconds=rng.randint(0, 4000))  # many exact ties
         rows.append((eid, key, ts, rng.random() < 0.55))
     df = spark.createDataFrame(rows, "event_id long, trolley_id string, event_ts timestamp, is_pickup boolean")
-    # 1 min buckets force carries between buckets; a low hot_rows narrows the hot key's buckets further
-    for bucket, hot in ((60_000_000, None), (600_000_000, None), (86_400_000_000, None), (86_400_000_000, 40),
-                        (600_000_000, 5)):
+    for bucket in (60_000_000, 600_000_000, 86_400_000_000):  # short buckets force carries between them
         out = latest_prior_anchor(df, "trolley_id", "event_ts", "event_id", F.col("is_pickup"), ~F.col("is_pickup"),
-                                  carry=[], bucket_micros=bucket, hot_rows=hot)
+                                  carry=[], bucket_micros=bucket)
         got = {r["event_id"]: (None if r["match"] is None else (r["match"]["event_ts"], r["match"]["event_id"]))
                for r in out.collect()}
         expect = {k: (None if v is None else (v[0].replace(tzinfo=None), v[1])) for k, v in _brute_asof(rows).items()}
@@ -100,11 +98,3 @@ def test_redistribution_equals_greedy_walk(spark):
     tdf = spark.createDataFrame(trolleys, SCHEMAS["trolleys"])
     got = {(r["from_location_id"], r["to_location_id"]): r["trolleys"] for r in redistribution_plan(ldf, tdf).collect()}
     assert got == _greedy(stores)
-
-
-def test_hot_keys_get_narrower_buckets(spark):
-    from fleetflow.operators.asof import DAY_MICROS, bucket_widths
-    rows = [("hot", i) for i in range(300)] + [(f"k{i}", i) for i in range(100)]
-    df = spark.createDataFrame(rows, "trolley_id string, n int")
-    got = {r["trolley_id"]: r["_width"] for r in bucket_widths(df, "trolley_id", DAY_MICROS, 100).collect()}
-    assert got == {"hot": DAY_MICROS // 3}

@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, pruned scans, the log shuffled once."""
 
+import re
+
 import pytest
 
 from fleetflow import jobs
@@ -64,3 +66,20 @@ def test_windows_over_the_log_are_partitioned(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(SMALL_WINDOWS))
 def test_the_check_sees_small_global_windows(spark, small_dir, name):
     assert not all(window_partitioning(getattr(jobs, name)(spark, small_dir)))
+
+
+@pytest.mark.parametrize("name", ["store_summary", "store_daily_trend", "dwell_times", "daily_stock_history"])
+def test_the_log_is_shuffled_by_event_at_most_once_and_never_broadcast(spark, small_dir, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # leaves only joins that ask for a broadcast
+    try:
+        text = plan_text(getattr(jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"hashpartitioning\(event_id#\d+L?, \d+\), REPARTITION", text)) <= 1
+    assert "BroadcastHashJoin" not in text
+
+
+def test_the_forecast_reads_only_its_weeks(spark, small_dir):
+    text = plan_text(jobs.restock_demand_forecast(spark, small_dir))
+    assert "GreaterThanOrEqual(event_ts,2026-05-05" in text

@@ -25,9 +25,9 @@ def test_defaults_fill_only_omitted_columns(spark):
 def test_role_filters(spark):
     fx = tables(spark)
     assert rows_for_role(fx["reward_ledger"], "reward_ledger", "anon").count() == 0
-    assert rows_for_role(fx["locations"], "locations", "anon").count() == 7
+    assert rows_for_role(fx["locations"], "locations", "anon").count() == 9
     assert rows_for_role(fx["locations"], "locations", "Anon").count() == 0
-    assert rows_for_role(fx["locations"], "locations", "service_role").count() == 7
+    assert rows_for_role(fx["locations"], "locations", "service_role").count() == 9
 
 
 def test_rows_for_role_counts_every_table(spark, small_dir):
@@ -51,9 +51,8 @@ def test_measures_by_zone(spark):
     ev = fx["trolley_events"].join(fx["locations"].select("location_id", "zone"), "location_id")
     picks = {r["zone"]: r["total_pickups"] for r in activity.total_pickups(ev, by=["zone"]).collect()}
     drops = {r["zone"]: r["total_dropoffs"] for r in activity.total_dropoffs(ev, by=["zone"]).collect()}
-    assert picks == {"parking": 8, "basement": 2, "entrance": 5}
-    assert drops == {"parking": 3, "basement": 1, "entrance": 0}
-    assert ev.where(F.col("zone") == "entrance").where("action = 'dropoff'").count() == 0
+    assert picks == {"gate": 3, "lifts": 2, "roof": 0, "kerb": 3}
+    assert drops == {"gate": 1, "lifts": 3, "roof": 1, "kerb": 0}
 
 
 def test_repeated_keys_within_batch_and_against_stored(spark):
@@ -68,8 +67,8 @@ def test_repeated_keys_within_batch_and_against_stored(spark):
 def test_insert_rules_by_role(spark):
     fx = tables(spark)
     # made-up scans to insert: valid, inactive location 7, unknown user, bad action
-    rows = [(1, "TR001", "U001", 1, "pickup"), (2, "TR001", "U001", 7, "pickup"),
-            (3, "TR001", "U999", 1, "pickup"), (4, "TR001", "U001", 1, "Pickup")]
+    rows = [(1, "K08", "S1", 11, "pickup"), (2, "K08", "S1", 23, "pickup"),
+            (3, "K08", "S99", 11, "pickup"), (4, "K08", "S1", 11, "Pickup")]
     scans = spark.createDataFrame(rows, "event_id long, trolley_id string, user_id string, location_id long, "
                                         "action string")
     kw = {"trolleys": fx["trolleys"], "users": fx["users"], "locations": fx["locations"]}

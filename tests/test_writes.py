@@ -69,10 +69,22 @@ def test_scan_ingest_appends_and_never_reuses_ids(spark, small_dir):
     assert quarantine.count() == res.where("NOT accepted").count()
     ledger = spark.read.parquet(f"{out}/reward_ledger")
     assert ledger.count() == accepted.where("action = 'dropoff'").count()
-    again = jobs.scan_ingest(spark, small_dir, out)
-    first_ids = {r["event_id"] for r in accepted.collect()}
-    second_ids = {r["event_id"] for r in again.where("accepted").collect()}
-    assert first_ids.isdisjoint(second_ids) and min(second_ids) > max(first_ids)
+    stored = Tables(spark, small_dir).trolley_events.agg(F.max("event_id")).first()[0]
+    assert events.agg(F.min("event_id")).first()[0] > stored
+
+
+def test_scan_ingest_again_adds_nothing_and_finishes_a_stopped_run(spark, small_dir):
+    out = fresh_dir(spark, "ingest-again")
+    outputs = ("results", "trolley_events", "quarantine", "reward_ledger")
+    first = _multiset(jobs.scan_ingest(spark, small_dir, out))
+    before = {name: _multiset(spark.read.parquet(f"{out}/{name}")) for name in outputs}
+    assert _multiset(jobs.scan_ingest(spark, small_dir, out)) == first
+    assert {name: _multiset(spark.read.parquet(f"{out}/{name}")) for name in outputs} == before
+    # a run that stopped after its verdicts: only the results were written
+    stopped = fresh_dir(spark, "ingest-stopped")
+    spark.read.parquet(f"{out}/results/batch=000000").write.parquet(f"{stopped}/results/batch=000000")
+    assert _multiset(jobs.scan_ingest(spark, small_dir, stopped)) == first
+    assert spark.read.parquet(f"{stopped}/reward_ledger").count() == len(before["reward_ledger"])
 
 
 def test_snapshots_are_new_folders(spark, small_dir):
@@ -84,25 +96,15 @@ def test_snapshots_are_new_folders(spark, small_dir):
     assert alerts.where("status NOT IN ('UNDERSTOCKED', 'OVERSTOCKED')").count() == 0
 
 
-def test_compacted_log_reads_without_deduplication(spark, small_dir):
-    from fleetflow.sources.tables import Tables as T, event_log
-    out = fresh_dir(spark, "compact-read")
-    merged = jobs.events_v2_upgrade(spark, small_dir, out)  # both tables, one row per event
-
-    class Compacted(T):
-        """The merged, de-duplicated log as the current table and an empty archive."""
-
-        def __getattr__(self, name):
-            if name == "trolley_events":
-                return merged
-            if name == "trolley_events_v1":
-                return super().__getattr__(name).limit(0)
-            return super().__getattr__(name)
-
-    cols = ["event_id", "trolley_id", "action", "event_ts"]
-    fast = event_log(Compacted(spark, small_dir), cols, compacted=True)
-    full = event_log(Tables(spark, small_dir), cols)
-    assert _multiset(fast) == _multiset(full)
+def test_reports_read_a_compacted_log_without_deduplication(spark, small_dir):
+    merged, out = fresh_dir(spark, "merged"), fresh_dir(spark, "compacted")
+    jobs.events_v2_upgrade(spark, small_dir, merged)
+    jobs.compact_log(spark, merged, out)
+    compacted = Tables(spark, small_dir, compacted_log=out)
+    for job in (jobs.store_summary, jobs.daily_trend, jobs.total_pickups, jobs.overview_kpis, jobs.dwell_times):
+        assert _multiset(job(spark, compacted)) == _multiset(job(spark, small_dir)), job.__name__
+    plan = jobs.total_pickups(spark, compacted)._jdf.queryExecution().executedPlan().toString()
+    assert "event_id" not in plan
 
 
 def test_alert_document_keeps_null_fields(spark, small_dir):
