@@ -9,6 +9,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
-from fleetflow.plans import activity, audit, dwell, ingest, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, ingest, movement, rewards, stock
 from fleetflow.plans.forecast import forecast_window
 from fleetflow.plans.forecast import restock_demand_forecast as forecast
 from fleetflow.runtime import fresh_dir
@@ -522,3 +523,31 @@ def trolley_loss_watch(spark, tables_dir, as_of=DEFAULT_AS_OF, days: int = 14):
     t = _t(spark, tables_dir)
     raw = raw_event_log(t, ["event_id", "trolley_id", "user_id", "location_id", "action", "event_ts"])
     return stock.trolley_loss_watch(raw, as_of, days)
+
+
+def dashboard_measures(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return dashboard.dashboard_measures(event_log(t, ["location_id", "action", "event_ts"]), t.locations, t.trolleys)
+
+
+def trolley_position_history(spark, tables_dir):
+    return movement.trolley_position_history(_log(spark, tables_dir, ["trolley_id", "location_id", "event_ts"]))
+
+
+def fleet_utilisation(spark, tables_dir, date_from="2025-07-01", date_to="2026-06-30"):
+    t = _t(spark, tables_dir)
+    return movement.fleet_utilisation(_dwell(t), t.trolleys, date.fromisoformat(date_from), date.fromisoformat(date_to))
+
+
+def reward_return_effect(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rewards.reward_return_effect(event_log(t, ACTIVITY_COLS), t.reward_ledger)
+
+
+def reward_ledger_repair(spark, tables_dir, ledger_dir: str | None = None, as_of=DEFAULT_AS_OF, points: int = 10):
+    """Append missing rewards and reversals to ``ledger_dir`` and return them; a second run finds none."""
+    t = _t(spark, tables_dir)
+    ledger_dir = ledger_dir or fresh_dir(spark, "reward-repair")
+    ledger = _ledger(spark, t, ledger_dir)
+    rows = rewards.repair_ledger(event_log(t, ACTIVITY_COLS), ledger, as_of, max_id((ledger, "reward_id")), points)
+    return sinks.read_parquet(spark, sinks.append_batch(rows, ledger_dir), LEDGER_SCHEMA).drop("created_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetflow.operators.asof import latest_prior_anchor
 from fleetflow.operators.ids import assign_dense_ids
 from fleetflow.plans.sql import LOG_CTE
 from fleetflow.runtime import to_utc_datetime, ts_lit
@@ -142,3 +143,48 @@ FROM log e
 WHERE e.action = 'dropoff'
   AND NOT EXISTS (SELECT 1 FROM reward_ledger r WHERE r.source_event_id = e.event_id)
 """
+
+
+def repair_ledger(log: DataFrame, ledger: DataFrame, as_of, after: int, points: int = 10) -> DataFrame:
+    """Ledger rows that pay every dropoff exactly once to the user who made it.
+
+    Rewards are taken together per event, user and trolley.  Each is due what its first ledger
+    row paid if that user made that dropoff with that trolley, and nothing otherwise; a dropoff
+    without any is due ``points``.  What is due and unpaid is added, what was overpaid is taken back.
+    """
+    key = ["source_event_id", "user_id", "trolley_id"]
+    paid = (ledger.where("source_event_id IS NOT NULL").groupBy(*key)
+            .agg(F.sum("points").alias("paid"), F.min(F.struct("reward_id", "points"))["points"].alias("first")))
+    drops = log.where(F.col("action") == "dropoff").select(F.col("event_id").alias("source_event_id"), "user_id", "trolley_id", F.lit(True).alias("made"))
+    due = F.when(F.col("made"), F.coalesce("first", F.lit(points))).otherwise(0)
+    owed = (paid.join(drops, key, "full").withColumn("points", (due - F.coalesce("paid", F.lit(0))).cast("int")).where("points != 0")
+            .withColumn("reason", F.when(F.col("points") > 0, REASON).otherwise("reward_reversal")).withColumn("created_at", ts_lit(to_utc_datetime(as_of))))
+    return assign_dense_ids(owed.select(*[c for c in LEDGER_COLUMNS if c != "reward_id"]), key, "reward_id", after).select(*LEDGER_COLUMNS)
+
+
+def reward_return_effect(log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How often shoppers return the trolleys they took, before and after their first reward, or without one."""
+    events = log.select("event_id", "trolley_id", "user_id", "action", "event_ts")
+    matched = latest_prior_anchor(events, "trolley_id", "event_ts", "event_id", is_anchor=F.col("action") == "pickup",
+                                  is_probe=F.col("action") == "dropoff", carry=["user_id"])
+    back = matched.where(F.col("match.user_id") == F.col("user_id")).select(F.col("match.event_id").alias("event_id"), F.lit(True).alias("back")).distinct()
+    first = ledger.where(F.col("reason") == REASON).groupBy("user_id").agg(F.min("created_at").alias("first"))
+    pickups = events.where(F.col("action") == "pickup").join(back, "event_id", "left").join(first, "user_id", "left")
+    phase = F.when(F.col("first").isNull(), "never").when(F.col("event_ts") < F.col("first"), "before").otherwise("after")
+    return (pickups.groupBy(phase.alias("phase")).agg(
+        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("pickups"), F.count("back").alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("pickups")))
+
+
+REWARD_RETURN_EFFECT_SQL = f"""
+WITH {LOG_CTE},
+m AS (SELECT d.event_id, d.user_id, arg_max(p.event_id, (p.event_ts, p.event_id)) AS pickup_id
+      FROM log d JOIN log p ON p.trolley_id = d.trolley_id AND p.event_ts < d.event_ts AND p.action = 'pickup'
+      WHERE d.action = 'dropoff' GROUP BY 1, 2),
+f AS (SELECT user_id, min(created_at) AS first FROM reward_ledger WHERE reason = 'trolley_dropoff' GROUP BY 1)
+SELECT CASE WHEN first IS NULL THEN 'never' WHEN event_ts < first THEN 'before' ELSE 'after' END AS phase,
+       count(DISTINCT l.user_id) AS users, count(*) AS pickups,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM m WHERE m.pickup_id = l.event_id AND m.user_id = l.user_id)) AS returned,
+       returned / pickups AS return_rate
+FROM log l LEFT JOIN f ON f.user_id = l.user_id WHERE action = 'pickup' GROUP BY 1
+"""

@@ -1,12 +1,12 @@
 """Audits, upkeep and smaller reports on a few made-up rows, with results worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from fleetflow.operators import quality
-from fleetflow.plans import activity, audit, forecast, ingest, rewards, stock
+from fleetflow.plans import activity, audit, dwell, forecast, ingest, movement, rewards, stock
 from fleetflow.sources.tables import SCHEMAS
 from tests.fixture import CREATED, tables, utc
 
@@ -116,3 +116,27 @@ def test_forecast_follows_outflow_and_restocks(spark, fx):
     # Friday 3 April saw two pickups at 11 and one dropoff at 22: one trolley a week is missing at 11
     assert need(0) == {11: 1} | {i: 0 for i in (12, 13, 21, 22, 23, 31, 32, 33)}
     assert need(9)[11] == 5
+
+
+def test_hours_out_across_the_clock_change(spark, fx):
+    """One trolley is out from 02:30 to 02:30 local time, through the hour that the night has twice."""
+    trips = dwell.dwell_times(fx["trolley_events"])
+    out = movement.fleet_utilisation(trips, fx["trolleys"], date(2026, 4, 3), date(2026, 4, 6)).collect()
+    assert len(out) == 97
+    busy = {(str(r["local_date"]), r["local_hour"], r["hour_start"].hour): r["trolleys_out"] for r in out if r["trolleys_out"]}
+    assert busy == {("2026-04-03", 10, 23): 1, ("2026-04-04", 0, 13): 1, ("2026-04-05", 2, 15): 1, ("2026-04-05", 2, 16): 1, ("2026-04-06", 8, 22): 1}
+    assert {r["share"] for r in out} == {0, 1 / 21}
+
+
+def test_ledger_repair_pays_each_dropoff_once(spark, fx):
+    ev = fx["trolley_events"]
+    row = lambda i, user, trolley, points, event: (i, user, trolley, points, "trolley_dropoff", event, CREATED)
+    ledger = spark.createDataFrame([
+        row(1, "S1", "K01", 15, 2), row(2, "S1", "K01", 10, 2),  # paid twice, the first time with 15
+        row(3, "S9", "K02", 10, 5),  # another user
+        row(4, "S4", "K03", 10, 6), row(5, "S4", "K03", 10, 7),  # a pickup, and a right one
+        row(6, "S1", "K01", 7, None)], SCHEMAS["reward_ledger"])
+    fixed = rewards.repair_ledger(ev, ledger, "2026-05-01T00:00:00Z", after=6)
+    assert {(r["source_event_id"], r["user_id"]): r["points"] for r in fixed.collect()} == {
+        (2, "S1"): -10, (5, "S9"): -10, (5, "S2"): 10, (6, "S4"): -10, (9, "S5"): 10, (12, "S6"): 10}
+    assert rewards.repair_ledger(ev, ledger.unionByName(fixed), "2026-05-02T00:00:00Z", after=20).count() == 0
