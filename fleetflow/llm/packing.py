@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from functools import cache
 
@@ -39,11 +40,17 @@ EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 30
 WELL_FILLED = 0.98
-_CACHE = 600_000
+_CACHE = 900_000
 _AFTER = ".,!?;:$%&*#|)"
 _PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def vocabulary(path: str | None = None) -> str:
+    """The text of a ``tokenizers`` file; by default ``VOCABULARY`` in the folder ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        return file.read()
+
+
 class Encoder:
     """Token ids as little-endian bytes, for vocabularies whose tokens never cross white space."""
 
@@ -52,26 +59,27 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word; letters and the punctuation after them are separate tokens, so both are kept apart."""
-        if len(self.known) > _CACHE:
-            self.known = {}
-        known, parts = self.known, {}
+    def _learn(self, words: list[str]) -> None:
+        """Letters and the punctuation after them are separate tokens, so each is encoded once for all its pairs."""
+        known, parts = self.known, []
         for word in words:
-            if word not in known:
-                letters = word.rstrip(_AFTER)
-                if letters.isalpha() and letters.isascii():
-                    parts[word] = letters.lower(), word[len(letters):]
-                else:
-                    parts[word] = word, ""
-        new = list({p for pair in parts.values() for p in pair if p and p not in known})
+            letters = word.rstrip(_AFTER)
+            parts.append((letters.lower(), word[len(letters):]) if letters.isalpha() and letters.isascii() else (word, ""))
+        new = list({p for pair in parts for p in pair}.difference(known))
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
-            known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        for word, (letters, after) in parts.items():
-            if after or letters != word:
-                known[word] = known[letters] + (known[after] if after else b"")
-        return [known[word] for word in words]
+            known.update(zip(some, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        known.update((word, known[letters] + known[after]) for word, (letters, after) in zip(words, parts))
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > _CACHE:
+            self.known.clear()
+        ids = list(map(self.known.get, words))
+        new = [word for word, own in zip(words, ids) if own is None]
+        if new:
+            self._learn(new)
+            ids = list(map(self.known.__getitem__, words))
+        return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         offsets, words = split_words(texts)
@@ -96,7 +104,7 @@ def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
         encoder = _encoder(shared.value)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 6 << 20):
                 rows = []
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids += end
@@ -218,13 +226,10 @@ def _pack(small: DataFrame, groups: int, length: int, level: int, scratch: Scrat
 def pack(docs: DataFrame, vocabulary_path: str | None = None, length: int = LENGTH) -> DataFrame:
     """One row per piece: where its ids start in the document, and its place in a sequence of ``length`` ids at most.
 
-    ``vocabulary_path`` names a ``tokenizers`` file whose tokens never cross white space; by
-    default the one called ``VOCABULARY`` in the folder ``TOKENIZER_DIR``.
+    The tokens of the vocabulary at ``vocabulary_path`` must not cross white space.
     """
-    with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
-        vocabulary = file.read()
     with Scratch(docs.sparkSession) as scratch:
-        cut = scratch.save(pieces(docs, vocabulary, length).select(F.monotonically_increasing_id().alias("row"), "*"), "pieces")
+        cut = scratch.save(pieces(docs, vocabulary(vocabulary_path), length).select(F.monotonically_increasing_id().alias("row"), "*"), "pieces")
         placed = cut.where(F.col("length") == length).select(
             "row", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
         rest, level = cut.where(F.col("length") < length).select("row", "length"), 0
