@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import fleetflow
 from fleetflow.llm import (
     decontamination,
     packing,
@@ -22,6 +25,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder.  Python workers are told where this package was imported from, so a local session needs no set-up."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(fleetflow.__file__).parents[1]))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
