@@ -43,9 +43,9 @@ class Scratch:
     def __enter__(self) -> Scratch:
         return self
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, **options: str) -> DataFrame:
         path = f"{self.path}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        df.write.parquet(path, **options)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *error) -> None:
