@@ -122,9 +122,9 @@ Solution = list[list[int]]  # the items of each sequence
 
 
 def _best_fit(bins: Solution, items: list[int], sizes: list[int], length: int) -> Solution:
-    """Add ``items``, longest first, each to the sequence that it fills best."""
+    """Add ``items`` in their order, each to the sequence that it fills best."""
     free = sorted((length - sum(sizes[i] for i in b), k) for k, b in enumerate(bins))
-    for item in sorted(items, key=lambda i: -sizes[i]):
+    for item in items:
         at = bisect_left(free, (sizes[item], -1))
         if at < len(free):
             room, k = free.pop(at)
@@ -156,17 +156,17 @@ def _child(a: Solution, b: Solution, sizes: list[int], length: int, rng: random.
     kept.sort(key=lambda x: sum(sizes[i] for i in x))
     loose = min(3, len(kept) - 1)  # the emptiest sequences are dissolved as well
     displaced += [i for x in kept[:loose] for i in x]
-    return _best_fit(kept[loose:], displaced, sizes, length)
+    return _best_fit(kept[loose:], sorted(displaced, key=lambda i: -sizes[i]), sizes, length)
 
 
 def evolve(sizes: list[int], elites: list[Solution], length: int, seed: int) -> Solution:
-    """The best packing found from ``elites`` and best-fit packings of shuffled sizes."""
+    """The best packing found from ``elites``, best fit longest first, and best fit in random orders."""
     rng = random.Random(seed)
-    least = -(-sum(sizes) // length)
-    found = [*elites, _best_fit([], list(range(len(sizes))), sizes, length)]
+    least = max(-(-sum(sizes) // length), sum(2 * size > length for size in sizes))
+    items = range(len(sizes))
+    found = [*elites, _best_fit([], sorted(items, key=lambda i: -sizes[i]), sizes, length)]
     while len(found) < POPULATION and min(map(len, found)) > least:
-        some = set(rng.sample(range(len(sizes)), len(sizes) // 2))
-        found.append(_best_fit(_best_fit([], list(some), sizes, length), [i for i in range(len(sizes)) if i not in some], sizes, length))
+        found.append(_best_fit([], rng.sample(items, len(items)), sizes, length))
     ranked = sorted(((_fitness(b, sizes, length), k, b) for k, b in enumerate(found)), reverse=True)
     for turn in range(GENERATIONS):
         if len(ranked[0][2]) <= least or len(ranked) < 2:
