@@ -124,7 +124,7 @@ def test_overview_on_a_compacted_log_prunes_dates(spark, small_dir):
     jobs.events_v2_upgrade(spark, small_dir, merged_dir)
     compacted = fresh_dir(spark, "compacted")
     jobs.compact_log(spark, merged_dir, compacted)
-    fast = jobs.overview_kpis(spark, small_dir, compacted_log=compacted)
+    fast = jobs.overview_kpis(spark, Tables(spark, small_dir, compacted_log=compacted))
     assert fast.collect() == jobs.overview_kpis(spark, small_dir).collect()
     plan = re.sub(r"#\d+", "", fast._jdf.queryExecution().executedPlan().toString())
     assert "PartitionFilters: [isnotnull(event_date), (event_date >= 2026-06-29), (event_date <= 2026-06-30)]" in plan
