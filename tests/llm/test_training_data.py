@@ -84,7 +84,7 @@ def test_evolution_beats_best_fit_where_sizes_mislead_it():
     sizes = [34, 33, 33] * 30
     best = packing.evolve(sizes, [], 100, seed=1)
     assert sorted(i for b in best for i in b) == list(range(90)) and all(sum(sizes[i] for i in b) <= 100 for b in best)
-    assert len(best) < len(packing._best_fit([], list(range(90)), sizes, 100))
+    assert len(best) < len(packing._best_fit([], sorted(range(90), key=lambda i: -sizes[i]), sizes, 100))
 
 
 def test_crossover_keeps_whole_sequences():
