@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.text import default_partitions, hash_words, mix, split_words, starts_within, window_hashes
+from fleetflow.llm.text import default_partitions, hash_words, mix, split_words, window_hashes
 
 SHINGLE = 5
 SIZE = 128
