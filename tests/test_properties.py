@@ -92,7 +92,6 @@ def test_v2_upgrade_is_idempotent(sp, rows, copies):
 def test_local_calendar_matches_zone_rules(sp, offsets):
     from zoneinfo import ZoneInfo
 
-    from pyspark.sql import functions as F
 
     from fleetflow.functions.timefn import iso_weekday, local_date, local_hour
 

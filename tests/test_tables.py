@@ -1,7 +1,6 @@
 """Table defaults, role filters, strict intake and grouped dashboard measures."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetflow import jobs
 from fleetflow.operators.policy import rows_for_role
