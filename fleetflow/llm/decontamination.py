@@ -2,10 +2,11 @@
 
 Texts become templates: words lose case and surrounding punctuation; numbers, units and
 names (capitalised words inside a sentence) become typed placeholders.  Windows of ``WINDOW``
-template words are joined by hash with those of the benchmark.  Matches on one diagonal form
-an aligned stretch; a document is contaminated if a stretch covers ``ENOUGH`` words of an item
-(all of it if it is shorter) and the slots agree: each value of the item stands for a
-single value in the document, and the other way round.
+template words are joined by hash with those of the benchmark; a shorter item is one window.
+Matches on one diagonal form an aligned stretch; a document is contaminated if a stretch covers
+``ENOUGH`` words of an item (all of it if it is shorter) and the slots agree: each value of the
+item stands for a single value in the document, and the other way round.  Where more than half
+of a stretch is slots, too little is left to know an item by, so all values have to be the item's.
 
 Null and empty texts match nothing, and neither do items without words.  Items that are the
 same template count as one item, named by the least id.  Equal documents are all reported.
@@ -28,7 +29,7 @@ WINDOW = 8
 ENOUGH = 13
 _FILTER_BITS = 1 << 23
 _BUCKET = 1 << 15  # bits in one of Spark's bitmaps
-UNITS = frozenset("""mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce
+UNITS = frozenset("""mm cm m km inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce
 ounces lb lbs pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days
 week weeks month months year years dollar dollars cent cents euro euros usd eur mph kmh degree degrees celsius fahrenheit
 percent""".split())
@@ -37,12 +38,20 @@ _EDGES = string.punctuation.replace("$", "").replace("%", "") + "“”‘’«
 _SIGNS = string.punctuation + "€£“”‘’«»¿¡…–—"
 
 
-def _classify(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: the hash of its template word (0: only punctuation), whether it is a slot, capitalised, a sentence's end."""
-    forms, slot, title, ends = [], np.zeros(len(words), bool), np.zeros(len(words), bool), np.zeros(len(words), bool)
+def _hash(forms: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(forms, object), categorize=False) if forms else np.zeros(0, np.uint64)
+
+
+_NAME, _NUMBER_FORM, _UNIT, _IN = _hash(["<name>", "<number>", "<unit>", "in"])
+
+
+def _classify(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the hash of its template word (0: only punctuation), whether it is a slot, capitalised, a sentence's end, and its own hash."""
+    forms, values, slot, title, ends = [], [], np.zeros(len(words), bool), np.zeros(len(words), bool), np.zeros(len(words), bool)
     for i, word in enumerate(words):
         inner = word.strip(_SIGNS)
         small = inner.lower()
+        value = small
         if small in UNITS:
             small, slot[i] = "<unit>", True
         elif inner and (inner[0].isdigit() or inner[-1].isdigit()) and _NUMBER.fullmatch(word.strip(_EDGES)):
@@ -50,58 +59,88 @@ def _classify(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         title[i] = inner[:1].isupper() and not inner[1:2].isupper()
         ends[i] = word[len(word.rstrip(_SIGNS)):].strip("\"')”’»*#$%&")[-1:] in (".", "!", "?", ":") or not inner
         forms.append(small)
-    hashes = pd.util.hash_array(np.array(forms, object), categorize=False) if forms else np.zeros(0, np.uint64)
+        if slot[i]:
+            values.append(value)
+    hashes = _hash(forms)
     hashes[[not f for f in forms]] = 0
-    return hashes, slot, title, ends
-
-
-_NAME = pd.util.hash_array(np.array(["<name>"], object), categorize=False)[0]
+    own = hashes.copy()
+    own[slot] = _hash(values)
+    return hashes, slot, title, ends, own
 
 
-def _templates(batches, window: int):
-    """Per slice: rows, offsets of template words, their hashes, slot flags, the words, and usable windows."""
+def _templates(batches):
+    """Per slice: rows, offsets of template words, their hashes, those without regard to the words before, the words' own, slot flags, and the words."""
     for batch in batches:
         for part in slices(batch, "text"):
             offsets, words = split_words(part.column("text"))
             coded = words.dictionary_encode()
             at = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-            hashes, slot, title, ends = (x[at] for x in _classify(coded.dictionary.to_pylist()))
+            alone, slot, title, ends, own = (x[at] for x in _classify(coded.dictionary.to_pylist()))
+            starts = offsets[:-1][offsets[:-1] < len(at)]
             opens = np.concatenate([[True], ends[:-1]])[:len(at)]
-            opens[offsets[:-1][offsets[:-1] < len(at)]] = True
-            name = title & ~opens & ~slot & (hashes != 0)
-            hashes = np.where(name, _NAME, hashes)
+            opens[starts] = True
+            name = title & ~opens & ~slot & (alone != 0)
+            inch = (alone == _IN) & ~title & ~opens & np.concatenate([[False], alone[:-1] == _NUMBER_FORM])[:len(at)]
+            hashes = np.where(inch, _UNIT, np.where(name, _NAME, alone))
             kept = np.flatnonzero(hashes)
-            offsets = np.searchsorted(kept, offsets)
-            hashes, slot = hashes[kept], (slot | name)[kept]
-            slots = np.concatenate([[0], np.cumsum(slot)])
-            found = window_hashes(hashes, window)
-            usable = starts_within(offsets, window) & (2 * (slots[window:] - slots[:-window]) <= window if len(found) else True)
-            yield part, offsets, hashes, slot, (coded, kept), found, usable
+            yield part, np.searchsorted(kept, offsets), hashes[kept], alone[kept], own[kept], (slot | name | inch)[kept], (coded, kept)
 
 
-def _windows(texts: DataFrame, window: int, bits: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``texts`` (``id``, ``text``), with the values in their slots; those in the filter only, if one is given."""
+def _hashes_at(values: np.ndarray, at: np.ndarray, width: int, first: np.ndarray | None = None) -> np.ndarray:
+    """The hashes of single windows, with other first values if given."""
+    rows = values[at[:, None] + np.arange(width)]
+    if first is not None:
+        rows[:, 0] = first[at]
+    return window_hashes(rows.ravel(), width)[::width]
+
+
+def _windows(texts: DataFrame, window: int, short: list[int], bits: np.ndarray | None = None) -> DataFrame:
+    """Template windows of ``texts`` (``id``, ``text``), with the values in their slots.
+
+    Without a filter, texts are items: those shorter than a window give one window each.  With
+    one, windows of ``window`` and of ``short`` words are returned if they are in the filter.
+    """
     shared = None if bits is None else texts.sparkSession.sparkContext.broadcast(bits)  # a fixed number of bytes
 
+    def known(found):
+        cell = (found & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
+        return (shared.value[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0
+
+    def places(offsets, hashes, alone, own, slot, width):
+        """Where windows start, their hashes, and whether the first word is taken as an item's first word."""
+        found, inside = window_hashes(hashes, width), starts_within(offsets, width)
+        if not len(found):
+            return
+        if shared is None and width < window:
+            inside &= np.repeat(np.diff(offsets), np.diff(offsets))[:len(inside)] == width
+        slots = np.concatenate([[0], np.cumsum(slot)])
+        bare = np.flatnonzero(inside & (slots[width:] - slots[:-width] == width))
+        found[bare] = ~_hashes_at(own, bare, width)  # without any other word, the values have to be the same
+        at = np.flatnonzero(inside if shared is None else inside & known(found))
+        yield at, found[at], False
+        if shared is not None:  # what stands before an item in a document may make its first word look like a name or a unit
+            at = np.flatnonzero(inside & (hashes != alone)[:len(inside)])
+            opened = _hashes_at(hashes, at, width, alone)
+            hit = known(opened)
+            yield at[hit], opened[hit], True
+
     def run(batches):
-        for part, offsets, hashes, slot, (coded, kept), found, usable in _templates(batches, window):
-            if shared is not None:
-                cell = (found & np.uint64(_FILTER_BITS - 1)).astype(np.int64)
-                usable = usable & ((shared.value[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0)
-            at = np.flatnonzero(usable)
-            row = np.searchsorted(offsets, at, side="right") - 1
-            whole = [int(mix(np.bitwise_xor.reduce(mix(hashes[a:b] + np.arange(b - a, dtype=np.uint64)), keepdims=True))[0] >> np.uint64(1))
-                     for a, b in zip(offsets[row], offsets[row + 1])] if shared is None else [0] * len(at)
-            values = [[coded[int(kept[j])].as_py().strip(_SIGNS).lower() for j in i + np.flatnonzero(slot[i:i + window])] for i in at.tolist()]
-            places = [(np.flatnonzero(slot[i:i + window])).tolist() for i in at.tolist()]
-            yield pa.RecordBatch.from_arrays([
-                part.column("key").take(pa.array(row)), part.column("id").take(pa.array(row)), pa.array(at - offsets[row]),
-                pa.array((offsets[row + 1] - offsets[row])), pa.array(whole, pa.int64()), pa.array(signed(found[at])),
-                pa.array(values, pa.list_(pa.string())), pa.array(places, pa.list_(pa.int32()))],
-                ["key", "id", "at", "words", "template", "window", "slots", "places"])
+        for part, offsets, hashes, alone, own, slot, (coded, kept) in _templates(batches):
+            for width in (window, *short):
+                for at, found, opened in places(offsets, hashes, alone, own, slot, width):
+                    row = np.searchsorted(offsets, at, side="right") - 1
+                    whole = [int(mix(np.bitwise_xor.reduce(mix(hashes[a:b] + np.arange(b - a, dtype=np.uint64)), keepdims=True))[0] >> np.uint64(1))
+                             for a, b in zip(offsets[row], offsets[row + 1])] if shared is None else [0] * len(at)
+                    where = [opened + np.flatnonzero(slot[i + opened:i + width]) for i in at.tolist()]
+                    values = [[coded[int(kept[j])].as_py().strip(_SIGNS).lower() for j in i + w] for i, w in zip(at.tolist(), where)]
+                    yield pa.RecordBatch.from_arrays([
+                        part.column("key").take(pa.array(row)), part.column("id").take(pa.array(row)), pa.array(at - offsets[row]),
+                        pa.array((offsets[row + 1] - offsets[row])), pa.array(whole, pa.int64()), pa.array(signed(found)),
+                        pa.array(values, pa.list_(pa.string())), pa.array([w.tolist() for w in where], pa.list_(pa.int32()))],
+                        ["key", "id", "at", "words", "same", "window", "slots", "places"])
 
     return (texts.select(F.xxhash64("id", "text").alias("key"), F.col("id").cast("long"), "text")
-            .mapInArrow(run, "key long, id long, at long, words long, template long, window long, slots array<string>, places array<int>"))
+            .mapInArrow(run, "key long, id long, at long, words long, same long, window long, slots array<string>, places array<int>"))
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -120,22 +159,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, en
     One row per document and item: ``doc_id``, ``item_id``, ``n_words`` of the longest aligned
     stretch, and ``changed``: whether any slot has another value than in the item.
     """
-    items = save(_windows(benchmark.select(F.col("item_id").alias("id"), "text"), window), "items")
-    first = items.groupBy("template").agg(F.min("id").alias("item_id"))
-    known = save(items.join(first, "template").where(F.col("id") == F.col("item_id")).dropDuplicates(["template", "at"])
+    items = save(_windows(benchmark.select(F.col("item_id").alias("id"), "text"), window, [*range(1, window)]), "items")
+    first = items.groupBy("same").agg(F.min("id").alias("item_id"))
+    known = save(items.join(first, "same").where(F.col("id") == F.col("item_id")).dropDuplicates(["same", "at"])
                  .select("item_id", "window", F.col("at").alias("item_at"), F.col("words").alias("item_words"), F.col("slots").alias("item_slots")), "windows")
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), window, _filter(known))
+    short = [r[0] for r in known.where(F.col("item_words") < window).select("item_words").distinct().collect()]
+    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), window, short, _filter(known))
     matched = found.join(known, "window").withColumn("diagonal", F.col("at") - F.col("item_at"))
-    pair = F.explode_outer(F.arrays_zip(F.col("places"), F.col("item_slots"), F.col("slots")))
+    pair = F.explode(F.arrays_zip(F.col("places"), F.col("item_slots"), F.col("slots")))
     group = ["key", "id", "item_id", "diagonal"]
     stretches = matched.groupBy(*group).agg(
-        (F.count_distinct("item_at") + window - 1).alias("n_words"), F.first("item_words").alias("item_words"))
-    values = (matched.select(*group, pair.alias("p")).where("p is not null")
+        (F.count_distinct("item_at") + F.least(F.lit(window), F.first("item_words")) - 1).alias("n_words"), F.first("item_words").alias("item_words"))
+    values = (matched.select(*group, "item_at", pair.alias("p"))
               .groupBy(*group).agg(F.count_distinct("p.item_slots").alias("theirs"), F.count_distinct("p.slots").alias("ours"),
                                    F.count_distinct("p.item_slots", "p.slots").alias("pairs"),
+                                   F.count_distinct(F.col("item_at") + F.col("p.places")).alias("n_slots"),
                                    F.max(F.col("p.item_slots") != F.col("p.slots")).alias("changed")))
     agreed = (stretches.where(F.col("n_words") >= F.least(F.lit(enough), F.col("item_words"))).join(values, group, "left")
-              .where("pairs is null or not changed or (pairs = theirs and pairs = ours)"))
+              .where("pairs is null or not changed or (pairs = theirs and pairs = ours and 2 * n_slots <= n_words)"))
     return (agreed.groupBy(F.col("id").alias("doc_id"), "item_id")
             .agg(F.max("n_words").alias("n_words"), F.min(F.coalesce("changed", F.lit(False))).alias("changed")))
 

@@ -48,6 +48,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_number_heavy_items_are_found(spark):
+    """Items below a window's length match whole, wherever they stand; those full of numbers match with other numbers too."""
+    items = ["What is the capital of France?", "How many minutes are in 3 hours and 20 minutes?", "Add 4 km 5 m", "17 18 19"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = [f"{prose(i, 20)} {item} {prose(-i, 20)}" for i, item in enumerate(items)]
+    texts += [prose(5, 9) + ". How many minutes are in 4 hours and 35 minutes?", "Add 6 km 7 m", "17 18 20", "What is the capital of", "12 in the capital of France"]
+    found = {(r["doc_id"], r["item_id"]): (r["n_words"], r["changed"]) for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 0): (6, False), (1, 1): (10, False), (2, 2): (5, False), (3, 3): (3, False), (4, 1): (10, True)}
+
+
 def test_packing_keeps_every_id_and_fills_sequences(spark):
     texts = [prose(i, 3 + i * 13 % 400) for i in range(120)] + ODD + ["A.B, don't <|endoftext|> 3.14 ÉCOLE"]
     vocabulary = packing.vocabulary(None)
