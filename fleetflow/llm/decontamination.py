@@ -9,7 +9,7 @@ item stands for a single value in the document, and the other way round.  Where
 of a stretch is slots, too little is left to know an item by, so all values have to be the item's.
 
 Null and empty texts match nothing, and neither do items without words.  Items that are the
-same template count as one item, named by the least id.  Equal documents are all reported.
+same in words and values count as one item, named by the least id.  Equal documents are all reported.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def _windows(texts: DataFrame, window: int, short: list[int], bits: np.ndarray |
             for width in (window, *short):
                 for at, found, opened in places(offsets, hashes, alone, own, slot, width):
                     row = np.searchsorted(offsets, at, side="right") - 1
-                    whole = [int(mix(np.bitwise_xor.reduce(mix(hashes[a:b] + np.arange(b - a, dtype=np.uint64)), keepdims=True))[0] >> np.uint64(1))
+                    whole = [int(mix(np.bitwise_xor.reduce(mix(own[a:b] + mix(hashes[a:b]) + np.arange(b - a, dtype=np.uint64)), keepdims=True))[0] >> np.uint64(1))
                              for a, b in zip(offsets[row], offsets[row + 1])] if shared is None else [0] * len(at)
                     where = [opened + np.flatnonzero(slot[i + opened:i + width]) for i in at.tolist()]
                     values = [[coded[int(kept[j])].as_py().strip(_SIGNS).lower() for j in i + w] for i, w in zip(at.tolist(), where)]

@@ -58,6 +58,14 @@ def test_short_and_number_heavy_items_are_found(spark):
     assert found == {(0, 0): (6, False), (1, 1): (10, False), (2, 2): (5, False), (3, 3): (3, False), (4, 1): (10, True)}
 
 
+def test_items_that_differ_in_values_only_are_all_compared(spark):
+    items = ["A box holds 4 red balls and 4 blue balls", "A box holds 4 red balls and 6 blue balls", "A box holds 4 red balls and 6 blue balls"]
+    benchmark = spark.createDataFrame([*enumerate(items, 1)], "item_id long, text string")
+    texts = [f"{prose(1, 20)}. {items[1]}.", f"{prose(2, 20)}. {items[0]}.", f"{prose(3, 20)}. {items[0].replace('4', '9')}."]
+    found = {(r["doc_id"], r["item_id"]): r["changed"] for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 2): False, (1, 1): False, (2, 1): True}
+
+
 def test_packing_keeps_every_id_and_fills_sequences(spark):
     texts = [prose(i, 3 + i * 13 % 400) for i in range(120)] + ODD + ["A.B, don't <|endoftext|> 3.14 ÉCOLE"]
     vocabulary = packing.vocabulary(None)
