@@ -8,10 +8,10 @@
    several tokens, is on most of the host's pages and nests: the element around each member
    belongs to a valid class too.  Valid classes make up the template.  Text among them is
    boilerplate; the rest fills the template's slots.
-3. The main text is what fills the slots of the page's article, or, where pages name none, of
-   the innermost template element that holds most of the host's slot text.  Menus, headers,
-   footers, sidebars, notices, adverts, forms and comments are left out by element or class
-   name.
+3. The main text is the page's article, with what it shares with other pages, or, where pages
+   name none, what fills the slots of the innermost template element that holds most of the
+   host's slot text.  Menus, headers, footers, sidebars, notices, adverts, forms and comments
+   are left out by element or class name.
 
 A null or empty page has an empty text.  A null address, or one without ``://``, belongs to
 the host with the empty name.  Hosts with fewer than ``LEAST_PAGES`` pages have no template
@@ -183,12 +183,12 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, main: int | None = None, texts=()) -> str:
-    """A page's article: its blocks in order, one per line, without template text."""
+    """A page's article: its blocks in order, one per line; without template text if the page doesn't name its article."""
     blocks, elements = parse(page or "")
     kept = [b for b in blocks if not b.aside]
     if any(e.main and not e.aside for e in elements):
-        kept = [b for b in kept if b.element.main]
-    elif any(e.token == main for e in elements):
+        return "\n".join(b.text for b in kept if b.element.main)
+    if any(e.token == main for e in elements):
         kept = [b for b in kept if main in (*b.element.around, b.element.token)]
     known = set(texts or ())
     slots = [b for b in kept if b.token not in known]

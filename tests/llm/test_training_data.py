@@ -33,6 +33,15 @@ def test_template_found_from_pages_of_one_host(spark):
     assert (out[20]["text"], out[20]["n_chars"], out[21]["text"], out[22]["text"]) == ("", 0, "Only page", out[0]["text"])
 
 
+def test_named_articles_keep_what_they_share(spark):
+    """Near copies on one host: the paragraphs and headings that all of them have are part of each article."""
+    shared = [prose(500, 30), prose(501, 30)]
+    body = "<article><h2>Summary</h2><p>{0}</p><p>{2}</p><p>{1}</p></article>"
+    rows = [(i, f"http://copies.example/{i}", SITE.format(t=i, body=body.format(*shared, prose(i, 25)))) for i in range(12)]
+    out = {r["page_id"]: r["text"] for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {i: f"Summary\n{shared[0]}\n{prose(i, 25)}\n{shared[1]}" for i in range(12)}
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "Yesterday morning Alice bought 12 apples and 7 pears for 30 dollars and then Alice gave 12 apples to the children next door."
     other = item.replace("Alice", "Bob").replace("12", "45").replace("dollars", "euros")
