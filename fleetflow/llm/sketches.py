@@ -105,9 +105,14 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
-    """Sketch every text and an edited form of it, whose last quarter is the start of the next document."""
+    """Sketch every text and an edited form of it, whose last quarter is the start of the next document.
+
+    ``near_edited`` and ``near_next`` are resemblances, ``n_shingles`` is the text's number of distinct
+    shingles, and ``kept_in_edited`` the share of them that the edited form has too.
+    """
     dealt, n = with_next(docs)
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+             "n_shingles", "kept_in_edited"]
 
     def rows(held: list[tuple]) -> pa.RecordBatch:
         texts = [t for _, t in held]
@@ -119,7 +124,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
             pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
             pa.array([encode(s) for s in own[:-1]], pa.string()), pa.array([encode(s) for s in changed], pa.string()),
             pa.array([resemblance(a, b) for a, b in zip(own, changed)], pa.float64()),
-            pa.array([resemblance(a, b) for a, b in zip(own, own[1:])], pa.float64())], names)
+            pa.array([resemblance(a, b) for a, b in zip(own, own[1:])], pa.float64()),
+            pa.array([distinct(a) for a in own[:-1]], pa.float64()),
+            pa.array([containment(a, b) for a, b in zip(own, changed)], pa.float64())], names)
 
     def run(batches):
         held, size, closed = [], 0, None
@@ -138,4 +145,5 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 
     return (dealt.repartition(n, "range").sortWithinPartitions("range", "guest", "place", F.xxhash64("text"))
             .select("range", "guest", "doc_id", "text")
-            .mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"))
+            .mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                             "near_edited double, near_next double, n_shingles double, kept_in_edited double"))

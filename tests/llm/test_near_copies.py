@@ -106,3 +106,13 @@ def test_every_text_meets_its_next(spark):
     assert sketches.compare_edits(documents(spark, [])).count() == 0
     one, = sketches.compare_edits(documents(spark, ["alone in here"])).collect()
     assert one["near_next"] == 1.0
+
+
+def test_edits_come_with_containment_and_shingle_counts(spark):
+    """Short texts, for which both are exact."""
+    texts = [prose(i, 40) for i in range(3)]
+    for i, r in enumerate(sketches.compare_edits(documents(spark, texts)).orderBy("doc_id").collect()):
+        text, after = texts[i], texts[(i + 1) % 3]
+        edited = text[:len(text) - len(text) // 4] + after[:len(text) // 4]
+        a, b = shingles(text), shingles(edited)
+        assert r["n_shingles"] == len(a) and abs(r["kept_in_edited"] - len(a & b) / len(a)) < 1e-9
