@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from fleetflow.llm import (
     packing,
     pages,
     passages,
+    ranked_search,
     reputation,
     simhash,
     sketches,
     suffix_tree,
     suffixes,
     toxicity,
+    vector_codes,
 )
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -95,3 +98,18 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its log probability under a model learned from the four fifths that are not held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return suffix_tree.score(read(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item: the 20 documents that share its rarest words most densely, best first."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its code, how far the code is off, the same summed over its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.hex("code"))
+    return (coded.join(errors, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
