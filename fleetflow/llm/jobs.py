@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import fleetflow
 from fleetflow.llm import (
     decontamination,
+    lattice,
     packing,
     pages,
     passages,
@@ -113,3 +114,9 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     code = F.lower(F.hex("code"))
     return (coded.join(errors, F.col("label").eqNullSafe(F.col("of")))
             .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: how many near duplicates it has within its label, and the one of its group that is kept."""
+    links = lattice.link(read(spark, tables_dir, "embeddings"))
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
