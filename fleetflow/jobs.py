@@ -292,6 +292,36 @@ def quarantine_summary(spark, tables_dir):
     return ingest.quarantine_summary(ingest.validate_scans(t.scan_intake, t.trolleys, t.users, t.locations))
 
 
+def _finish(spark, out: str, batch: str, steps: dict) -> None:
+    """Write ``batch`` of every output in ``steps`` (name: function that makes it) that is not there whole, in order."""
+    for name, make in steps.items():
+        if batch not in sinks.finished(spark, f"{out}/{name}"):
+            sinks.append_batch(make(), f"{out}/{name}", batch)
+
+
+def _take_in(spark, out: str, rows: DataFrame, keys: list[str], judge, steps) -> DataFrame:
+    """Judge the ``rows`` without a stored verdict, finish every batch's outputs and return the verdicts on all ``rows``.
+
+    Verdicts are written first and everything else follows from them, so a run that was stopped anywhere is
+    completed by the next one, which repeats nothing.  ``keys`` tell one row from another; ``judge`` gets the new rows; ``steps`` gets a batch's
+    verdicts and names the outputs to write.
+    """
+    same = lambda other: reduce(lambda a, b: a & b, [rows[c].eqNullSafe(other[c]) for c in keys])
+    batches = sinks.finished(spark, f"{out}/results")
+    for batch in batches:
+        _finish(spark, out, batch, steps(spark.read.parquet(f"{out}/results/batch={batch}")))
+    fresh = rows.distinct()
+    if batches:
+        judged = sinks.read_appended(spark, f"{out}/results").select(*keys)
+        fresh = rows.join(judged, same(judged), "left_anti").distinct()
+    if not batches or not fresh.isEmpty():
+        batch = f"{len(batches):06d}"
+        results = sinks.append_batch(judge(fresh), f"{out}/results", batch)
+        _finish(spark, out, batch, steps(spark.read.parquet(results)))
+    results = sinks.read_appended(spark, f"{out}/results")
+    return results.join(rows, same(results), "left_semi")
+
+
 def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10, strict: bool = False):
     """Validate the intake, append accepted scans, quarantine the rest and reward dropoffs.
 
@@ -301,59 +331,50 @@ def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10,
     id stored in the log or appended before; reward ids above the ledger's.  With
     ``strict=True`` a delivery with any rejected row is refused whole and nothing is written.
 
-    Safe to run again on the same ``out_dir``: rows with a stored verdict keep it, and a run
-    that stopped between two outputs is finished first.
+    Safe to run again on the same ``out_dir``, also after a stop inside any write: rows with a stored verdict
+    keep it, missing outputs are completed, and nothing is appended twice.
     """
     t = _t(spark, tables_dir)
     out = (out_dir or fresh_dir(spark, "scan-ingest")).rstrip("/")
-    rewarded = set(sinks.subfolders(spark, f"{out}/reward_ledger", "batch"))  # the last output of a batch
-    batches = sinks.subfolders(spark, f"{out}/results", "batch")
-    for batch in batches:
-        if batch not in rewarded:
-            _publish_scans(spark, t, out, batch, points)
-    keys = ingest.INTAKE_COLUMNS
-    fresh = t.scan_intake.select(*keys)
-    if batches:
-        judged = spark.read.parquet(f"{out}/results").select(*keys)
-        fresh = fresh.join(judged, keys, "left_anti")
-    if not batches or not fresh.isEmpty():
+
+    def judge(fresh):
         stored = [(t.trolley_events, "event_id"), (t.trolley_events_v1, "event_id")]
-        if (appended := sinks.read_appended(spark, f"{out}/trolley_events", EVENT_SCHEMA)) is not None:
-            stored.append((appended, "event_id"))
+        if (results := sinks.read_appended(spark, f"{out}/results")) is not None:
+            stored.append((results, "event_id"))
         result = ingest.ingest_scans(fresh, t.trolleys, t.users, t.locations, after=max_id(*stored))
         if strict and not result.where(~F.col("accepted")).isEmpty():
             raise ValueError("intake has rejected rows; nothing was written")
-        batch = f"{len(batches):06d}"  # a stopped write leaves the same number for the next run
-        sinks.append_batch(result, f"{out}/results", batch)
-        _publish_scans(spark, t, out, batch, points)
-    results = spark.read.parquet(f"{out}/results")
-    return results.join(t.scan_intake.select(*keys), keys, "left_semi").select(*ingest.SCAN_RESULT_COLUMNS)
+        return result
 
+    def reward(events):
+        after = max_id((_ledger(spark, t, f"{out}/reward_ledger"), "reward_id"))
+        return rewards.award_rewards(events.where("action = 'dropoff'"), "1970-01-01T00:00:00Z", points, after)
 
-def _publish_scans(spark, t: Tables, out: str, batch: str, points: int) -> None:
-    """Derive a judged batch's events, quarantined rows and rewards, each replacing what an earlier attempt left."""
-    res = spark.read.parquet(f"{out}/results/batch={batch}")
-    events = ingest.accepted_events(res)
-    sinks.append_batch(events, f"{out}/trolley_events", batch)
-    sinks.append_batch(res.where(~F.col("accepted")).select(*ingest.INTAKE_COLUMNS, "reasons"), f"{out}/quarantine", batch)
-    ledger = _ledger(spark, t, f"{out}/reward_ledger")
-    new_rewards = rewards.award_rewards(events.where("action = 'dropoff'"), "1970-01-01T00:00:00Z", points,
-                                        max_id((ledger, "reward_id")))
-    sinks.append_batch(new_rewards, f"{out}/reward_ledger", batch)
+    steps = lambda res: {
+        "trolley_events": lambda: ingest.accepted_events(res),
+        "quarantine": lambda: res.where(~F.col("accepted")).select(*ingest.INTAKE_COLUMNS, "reasons"),
+        "reward_ledger": lambda: reward(ingest.accepted_events(res)),
+    }
+    results = _take_in(spark, out, t.scan_intake.select(*ingest.INTAKE_COLUMNS), ingest.INTAKE_COLUMNS, judge, steps)
+    return results.select(*ingest.SCAN_RESULT_COLUMNS)
 
 
 def restock_ingest(spark, tables_dir, out_dir: str | None = None):
-    """Validate restock submissions; append accepted ones to the restock log, quarantine the rest."""
+    """Validate restock submissions; append accepted ones to the restock log, quarantine the rest.
+
+    Like ``scan_ingest``, it may run again on the same ``out_dir`` after any stop and appends nothing twice.
+    """
     t = _t(spark, tables_dir)
     out = (out_dir or fresh_dir(spark, "restock-ingest")).rstrip("/")
-    stored = sinks.read_appended(spark, f"{out}/restock_events", SCHEMAS["restock_events"])
-    after = max_id((stored, "restock_id")) if stored is not None else 0
-    result = ingest.ingest_restocks(t.restock_requests, t.locations, after)
-    batch = uuid.uuid4().hex
-    res = spark.read.parquet(sinks.append_batch(result, f"{out}/results", batch))
-    sinks.append_batch(ingest.restock_log_rows(res), f"{out}/restock_events", batch)
-    sinks.append_batch(res.where(~res["accepted"]), f"{out}/quarantine", batch)
-    return res
+
+    def judge(fresh):
+        results = sinks.read_appended(spark, f"{out}/results")
+        return ingest.ingest_restocks(fresh, t.locations, max_id((results, "restock_id")) if results is not None else 0)
+
+    steps = lambda res: {"restock_events": lambda: ingest.restock_log_rows(res), "quarantine": lambda: res.where(~F.col("accepted"))}
+    requests = t.restock_requests.select(*ingest.RESTOCK_COLUMNS, F.col("event_ts").alias("given_ts"))
+    keys = [c for c in requests.columns if c != "event_ts"]
+    return _take_in(spark, out, requests, keys, judge, steps).drop("given_ts")
 
 
 def restock_summary(spark, tables_dir):

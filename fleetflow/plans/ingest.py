@@ -87,7 +87,7 @@ def ingest_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locat
             "source", "latitude", "longitude"]
     accepted = checked.where(F.col("accepted")).select(*keep)
     rejected = checked.where(~F.col("accepted")).select(*keep).withColumn("event_id", F.lit(None).cast("long"))
-    numbered = assign_dense_ids(accepted, ["received_at", "batch_id", "role", "payload"], "event_id", after)
+    numbered = assign_dense_ids(accepted, ["received_at", "batch_id", "payload", "role"], "event_id", after)
     return numbered.unionByName(rejected)
 
 
@@ -159,17 +159,20 @@ def validate_restocks(requests: DataFrame, locations: DataFrame) -> DataFrame:
     ]
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules])))
     return (flagged.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
-            .withColumn("event_ts", F.coalesce("event_ts", "submitted_at")))
+            .withColumn("given_ts", F.col("event_ts")).withColumn("event_ts", F.coalesce("event_ts", "submitted_at")))
 
 
 def ingest_restocks(requests: DataFrame, locations: DataFrame, after: int = 0) -> DataFrame:
-    """Validated restocks; accepted rows get dense restock ids above ``after``."""
-    checked = validate_restocks(requests, locations).select(*RESTOCK_COLUMNS, "accepted", "reasons")
+    """Validated restocks; accepted rows get dense restock ids above ``after``.
+
+    ``given_ts`` keeps the time as submitted, which tells a left-out time from one equal to ``submitted_at``.
+    """
+    checked = validate_restocks(requests, locations).select(*RESTOCK_COLUMNS, "given_ts", "accepted", "reasons")
     acc = checked.where(F.col("accepted"))
     rej = checked.where(~F.col("accepted")).withColumn("restock_id", F.lit(None).cast("long"))
     order = [F.col(c).asc_nulls_first() for c in RESTOCK_ORDER]
     numbered = assign_dense_ids(acc, order, "restock_id", after)
-    return numbered.unionByName(rej).select(*RESTOCK_COLUMNS, "accepted", "reasons", "restock_id")
+    return numbered.unionByName(rej).select(*RESTOCK_COLUMNS, "accepted", "reasons", "restock_id", "given_ts")
 
 
 def restock_log_rows(result: DataFrame) -> DataFrame:
@@ -315,7 +318,7 @@ m AS (SELECT max(event_id) AS top FROM (SELECT event_id FROM trolley_events UNIO
                                         SELECT event_id FROM trolley_events_v1))
 SELECT batch_id, received_at, role, payload, accepted, reasons,
        CASE WHEN accepted THEN CAST((SELECT top FROM m) + row_number() OVER (
-            PARTITION BY accepted ORDER BY received_at, batch_id, role, payload) AS BIGINT) END AS event_id,
+            PARTITION BY accepted ORDER BY received_at, batch_id, payload, role) AS BIGINT) END AS event_id,
        trolley_id, user_id, location_id, action, event_ts, condition, source
 FROM v
 """

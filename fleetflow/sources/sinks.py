@@ -1,9 +1,9 @@
 """Writers for snapshots, append-only tables and BI exports.
 
 Snapshots are always written to a new folder and never over the one being read.
-Append-only tables are folders of batch sub-folders (``batch=<id>``): a batch is
-written whole with overwrite semantics for its own folder only, so a retried batch
-replaces itself instead of adding a second copy.
+Append-only tables are folders of batch sub-folders (``batch=<id>``).  A batch counts once its
+write has ended, which Spark marks by a last file in the folder; readers pass over all others.  So a
+write that was stopped leaves nothing to be seen, and the next attempt at the same batch replaces it.
 """
 
 from __future__ import annotations
@@ -32,38 +32,39 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     w.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
-    return r.parquet(path)
+    return r.parquet(*([path] if isinstance(path, str) else path))
 
 
-def append_batch(df: DataFrame, table_dir: str, batch_id: str | None = None) -> str:
-    """Write ``df`` as batch ``batch_id`` of an append-only table and return the batch folder.
-
-    Re-running with the same ``batch_id`` replaces that batch, which makes retries of a
-    stream's micro-batch idempotent.
-    """
-    batch = batch_id or uuid.uuid4().hex
-    path = f"{table_dir.rstrip('/')}/batch={batch}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_marked(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a folder that bears a mark once it is whole, replacing what an unfinished attempt left there."""
+    w = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
 
 
-def subfolders(spark: SparkSession, table_dir: str, key: str) -> list[str]:
-    """The values of ``<key>=<value>`` folders below ``table_dir``, in order; none if it does not exist."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{key}=*")
+def finished(spark: SparkSession, table_dir: str, key: str = "batch") -> list[str]:
+    """The values of ``<key>=<value>`` folders below ``table_dir`` whose write has ended, in order; none if it does not exist."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{key}=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(f.getPath().getName().split("=", 1)[1] for f in found or [])
+    return sorted(f.getPath().getParent().getName().split("=", 1)[1] for f in found or [])
+
+
+def append_batch(df: DataFrame, table_dir: str, batch_id: str | None = None) -> str:
+    """Write ``df`` as batch ``batch_id`` of an append-only table and return the batch folder."""
+    path = f"{table_dir.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
+    write_marked(df, path)
+    return path
 
 
-def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    """All batches of an append-only table, or None when nothing was appended yet."""
-    if not subfolders(spark, table_dir, "batch"):
-        return None
-    df = spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
-    return df.select(*[f.name for f in schema.fields])
+def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """All finished batches of an append-only table, or None when there are none."""
+    folders = [f"{table_dir.rstrip('/')}/batch={b}" for b in finished(spark, table_dir)]
+    return read_parquet(spark, folders, schema) if folders else None
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -13,8 +13,9 @@ calls them again, so it sees rows that were added since the stream started.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,7 @@ from fleetflow.functions.timefn import MICROS_PER_HOUR, local_date, utc_date, ut
 from fleetflow.operators.ids import assign_dense_ids, max_id
 from fleetflow.operators.latest import newest_per_key
 from fleetflow.plans import activity, dwell, ingest, rewards, stock
+from fleetflow.sources.sinks import finished, write_marked
 from fleetflow.sources.tables import SCHEMAS
 from fleetflow.streaming.tables import EpochTable
 
@@ -64,6 +66,13 @@ RESULT_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string
 QUARANTINE_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
                             "reasons array<string>")
 STORE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+BUCKETS = 256  # folders that trolleys are dealt into
+SCAN_STORE_SCHEMA = _schema("event_id bigint", "trolley_id string", "user_id string", "location_id bigint", "action string",
+                            "event_ts timestamp", "bucket bigint")
+NEWEST_SCHEMA = _schema("trolley_id string", "last_ts timestamp", "event_ts timestamp", "event_id bigint", "user_id string",
+                        "location_id bigint", "bucket bigint")
+ID_RANGE = 1 << 20  # event ids per folder of rewards
+PAID_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("id_range", T.LongType())])
 HOUR_STORE_SCHEMA = _schema("event_id bigint", "location_id bigint", "action string", "event_ts timestamp",
                             "hour_key bigint", "event_date date")
 
@@ -109,6 +118,29 @@ def _persisted(handler):
     return run
 
 
+class HighWater:
+    """The greatest id given out so far, handed on from batch to batch.
+
+    ``stored`` finds the greatest id of the stored tables.  It is asked once per start of the stream, so ids that
+    others added in the meantime are respected; from then on a batch reads only the mark left by the one before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stored: Callable[[], int]):
+        self.marks = EpochTable(spark, path, _schema("highest bigint"))
+        self.stored, self.at_start = stored, None
+
+    def before(self, epoch: int) -> int:
+        if self.at_start is None:
+            self.at_start = self.stored()
+        return max(self.at_start, max_id((self.marks.latest_epoch(before=epoch), "highest")))
+
+    def advance(self, given: DataFrame, column: str, epoch: int) -> None:
+        """Leave the mark of ``epoch``, whose ids are in ``given``."""
+        if not self.marks.has(epoch):
+            highest = max(self.before(epoch), max_id((given, column)))
+            self.marks.write(given.sparkSession.createDataFrame([(highest,)], self.marks.schema), epoch)
+
+
 # ---------------------------------------------------------------- live hourly counts
 
 def start_location_hourly(events: DataFrame, store_dir: str, out_dir: str, checkpoint: str,
@@ -186,26 +218,42 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
                       trigger: dict) -> StreamingQuery:
     """Maintain pickup-to-return matches; a late pickup creates or replaces matches.
 
-    Each batch appends its scans to a store.  New scans of a trolley can only change
-    matches of its dropoffs at or after the earliest new scan, so only those are
-    re-matched: the trolley's scans from that instant on, plus its newest pickup before
-    it (an aggregate over the older history, not a window).  Matches are upserted by
-    dropoff id and never withdrawn, because scans are only added.
+    Trolleys are dealt into ``BUCKETS`` folders.  Of each trolley a small table holds its newest scan and its newest
+    pickup.  A batch reads that table's rows in the buckets of its trolleys.  If a trolley's new scans are newer
+    than all stored ones, the newest pickup is all that its past adds, and its stored scans are not read.  Only for
+    late scans are the trolley's stored scans read, again from its bucket alone: those from the first late
+    scan on, plus the newest pickup before it.  Matches are upserted by dropoff id and never withdrawn,
+    because scans are only added.
     """
     spark = events.sparkSession
-    store = EpochTable(spark, store_dir, EVENT_SCHEMA)
+    store = EpochTable(spark, f"{store_dir}/scans", SCAN_STORE_SCHEMA)
+    newest = EpochTable(spark, f"{store_dir}/newest", NEWEST_SCHEMA)
     table = EpochTable(spark, out_dir, DWELL_SCHEMA)
-    cols = ["event_id", "trolley_id", "user_id", "location_id", "action", "event_ts"]
+    cols, key = [f for f in SCAN_STORE_SCHEMA.names if f != "bucket"], ["trolley_id", "bucket"]
+    order, payload = ["event_ts", "event_id"], ["user_id", "location_id"]
+
+    def pickups(scans: DataFrame, keys: list[str]) -> DataFrame:
+        return (newest_per_key(scans.where("action = 'pickup'"), keys, order, payload, "p")
+                .select(*keys, "p.*", F.lit("pickup").alias("action")))
 
     def handle(df: DataFrame, epoch: int) -> None:
-        store.write(df, epoch)
-        start = df.groupBy("trolley_id").agg(F.min("event_ts").alias("_from"))
-        history = store.read().select(*cols).join(start, "trolley_id")
-        recent = history.where(F.col("event_ts") >= F.col("_from")).select(*cols)
-        older = history.where((F.col("event_ts") < F.col("_from")) & (F.col("action") == "pickup"))
-        carried = (newest_per_key(older, ["trolley_id"], ["event_ts", "event_id"], ["user_id", "location_id"], "p")
-                   .select("trolley_id", "p.*", F.lit("pickup").alias("action")).select(*cols))
-        table.upsert(dwell.dwell_times(recent.unionByName(carried), deduplicated=False), epoch, ["dropoff_event_id"])
+        batch = df.select(*cols).withColumn("bucket", F.pmod(F.xxhash64("trolley_id"), F.lit(BUCKETS)))
+        store.write(batch, epoch, partition_by=["bucket"])
+        known = newest.current(key, upto=epoch - 1, where=_in_batch(batch, "bucket"))
+        touched = (batch.groupBy(*key).agg(F.min("event_ts").alias("since"), F.max("event_ts").alias("until"))
+                   .join(known, key, "left").persist())
+        late = touched.where("last_ts >= since").select(*key, "since")
+        past = store.read(before_epoch=epoch + 1).where(_in_batch(late, "bucket")).join(late, key)
+        calm = touched.where("last_ts IS NULL OR last_ts < since")
+        carried = touched.where("event_id IS NOT NULL").withColumn("action", F.lit("pickup"))
+        scans = [batch.join(calm, key, "left_semi"), carried.join(calm, key, "left_semi"),
+                 past.where("event_ts >= since"), pickups(past.where("event_ts < since"), ["trolley_id"])]
+        scans = reduce(DataFrame.unionByName, [s.select(*cols) for s in scans])
+        table.upsert(dwell.dwell_times(scans, deduplicated=False), epoch, ["dropoff_event_id"])
+        latest = pickups(carried.select(*cols, "bucket").unionByName(batch), key).drop("action")
+        newest.upsert(touched.select(*key, F.greatest("last_ts", "until").alias("last_ts")).join(latest, key, "left"),
+                      epoch, key, partition_by=["bucket"])
+        touched.unpersist()
 
     return _start(events, _persisted(handle), checkpoint, trigger)
 
@@ -254,38 +302,60 @@ def stock_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rewards
 
+def _id_range(column: str) -> Column:
+    return F.floor(F.col(column) / ID_RANGE)
+
+
+def _index_ledger(ledger: DataFrame, index_dir: str) -> DataFrame:
+    """The events that ``ledger`` has paid, in folders by ranges of event ids: ``event_id``, ``id_range``.
+
+    The index of a ledger is kept, by its size and greatest id, and built again only once the ledger has grown.
+    """
+    size, highest = ledger.agg(F.count(F.lit(1)), F.max("reward_id")).first()
+    name = f"{size}-{highest or 0}"
+    if name not in finished(ledger.sparkSession, index_dir, "ledger"):
+        paid = (ledger.where("source_event_id IS NOT NULL").select(F.col("source_event_id").alias("event_id")).distinct()
+                .withColumn("id_range", _id_range("event_id")))
+        write_marked(paid.repartitionByRange("id_range"), f"{index_dir}/ledger={name}", ["id_range"])
+    return ledger.sparkSession.read.schema("event_id bigint, id_range bigint").parquet(f"{index_dir}/ledger={name}")
+
+
+def paid_among(drops: DataFrame, *paid: DataFrame) -> DataFrame:
+    """Which events of ``paid`` (``event_id``, ``id_range``) lie in the id ranges of ``drops``; only those folders are read."""
+    return reduce(DataFrame.unionByName, paid).where(_in_batch(drops, "id_range")).select("event_id")
+
+
 def start_rewards(events: DataFrame, ledger: Reader, out_dir: str, checkpoint: str, trigger: dict,
                   points: int = 10) -> StreamingQuery:
     """Award each arriving dropoff once, even across replays and restarts.
 
-    Each batch finds which of its dropoffs (de-duplicated) some ledger row already
-    points at, looking only for the batch's ids (a semi join whose small side is the
-    batch, so the ledger is scanned, not shuffled), and pays the rest.  Ids continue
-    above the stored ledger's largest and above every reward appended by earlier batches.  A replayed batch ignores its own earlier attempt and
-    rewrites the same folder.
+    When the stream starts, the events that the stored ledger has paid are indexed by ranges of event ids; the
+    stream's own rewards lie in folders by the same ranges.  A batch reads only the ranges of its dropoffs
+    and pays those that neither names.  Reward ids continue above the ledger's and all given out before.
     """
-    spark = events.sparkSession
-    table = EpochTable(spark, out_dir, LEDGER_SCHEMA)
+    spark, out = events.sparkSession, out_dir.rstrip("/")
+    table = EpochTable(spark, out, PAID_SCHEMA)
+    ids = HighWater(spark, f"{out}/highest", lambda: max_id((ledger(), "reward_id")))
+    indexed = []  # filled by the first batch after a start
 
     def handle(df: DataFrame, epoch: int) -> None:
-        stored = ledger().select(*LEDGER_SCHEMA.names)
-        appended = table.read(before_epoch=epoch)
-        drops = df.where(F.col("action") == "dropoff").distinct()
-        ids = drops.select("event_id").distinct()
-        paid = (stored.unionByName(appended).where(F.col("source_event_id").isNotNull())
-                .select(F.col("source_event_id").alias("event_id")).join(ids, "event_id", "left_semi").distinct())
-        owed = drops.join(paid, "event_id", "left_anti")
-        rows = owed.select("user_id", "trolley_id", F.lit(points).cast("int").alias("points"),
-                           F.lit(rewards.REASON).alias("reason"), F.col("event_id").alias("source_event_id"),
-                           F.current_timestamp().alias("created_at"))
-        after = max_id((stored, "reward_id"), (appended, "reward_id"))
-        table.write(assign_dense_ids(rows, ["source_event_id"], "reward_id", after), epoch)
+        if not indexed:
+            indexed.append(_index_ledger(ledger(), f"{out}/index"))
+        if not table.has(epoch):
+            drops = df.where(F.col("action") == "dropoff").distinct().withColumn("id_range", _id_range("event_id"))
+            before = table.read(before_epoch=epoch).select(F.col("source_event_id").alias("event_id"), "id_range")
+            owed = drops.join(paid_among(drops, *indexed, before), "event_id", "left_anti")
+            rows = owed.select("user_id", "trolley_id", F.lit(points).cast("int").alias("points"),
+                               F.lit(rewards.REASON).alias("reason"), F.col("event_id").alias("source_event_id"),
+                               F.current_timestamp().alias("created_at"), "id_range")
+            table.write(assign_dense_ids(rows, ["source_event_id"], "reward_id", ids.before(epoch)), epoch, ["id_range"])
+        ids.advance(table.read(only_epoch=epoch), "reward_id", epoch)
 
     return _start(events, _persisted(handle), checkpoint, trigger)
 
 
 def rewards_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return EpochTable(spark, out_dir, LEDGER_SCHEMA).read()
+    return EpochTable(spark, out_dir, PAID_SCHEMA).read().select(*LEDGER_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- scan intake
@@ -296,9 +366,9 @@ def start_scan_ingest(intake: DataFrame, trolleys: Reader, users: Reader, locati
     """Continuous scan intake: validate, append accepted scans, quarantine rejects, reward dropoffs.
 
     Rows already processed by an earlier batch (redelivered deliveries) are skipped with
-    an anti join against the results so far; event and reward ids continue above every
-    stored and previously appended id.  All outputs of a batch are written into that
-    batch's folders, so a replay after a crash neither loses nor repeats anything.
+    an anti join against the results of the same dates; event and reward ids continue above every
+    stored and previously appended id.  A batch's verdicts are written first and its other outputs follow from
+    them, each once, so a replay after a crash neither loses nor repeats anything.
     """
     spark = intake.sparkSession
     out = out_dir.rstrip("/")
@@ -307,25 +377,31 @@ def start_scan_ingest(intake: DataFrame, trolleys: Reader, users: Reader, locati
     quarantine = EpochTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
     ledger_out = EpochTable(spark, f"{out}/reward_ledger", LEDGER_SCHEMA)
     keys = ingest.INTAKE_COLUMNS
+    event_ids = HighWater(spark, f"{out}/highest_event", lambda: max_id((stored_events(), "event_id")))
+    reward_ids = HighWater(spark, f"{out}/highest_reward", lambda: max_id((ledger(), "reward_id")))
 
-    def handle(df: DataFrame, epoch: int) -> None:
+    def judge(df: DataFrame, epoch: int) -> None:
         # a redelivered row repeats received_at, so only results of the same received
         # dates (partitions) need checking
         rows = df.select(*keys).distinct().withColumn("received_date", utc_date("received_at"))
         seen = results.read(before_epoch=epoch).where(_in_batch(rows, "received_date")).select(*keys)
         fresh = rows.drop("received_date").join(seen, keys, "left_anti")
-        after = max_id((stored_events(), "event_id"), (events_out.read(before_epoch=epoch), "event_id"))
-        checked = ingest.ingest_scans(fresh, trolleys(), users(), locations(), after)
+        checked = ingest.ingest_scans(fresh, trolleys(), users(), locations(), event_ids.before(epoch))
         results.write(checked.withColumn("received_date", utc_date("received_at")), epoch,
                       partition_by=["received_date"])
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        if not results.has(epoch):
+            judge(df, epoch)
         res = results.read(only_epoch=epoch).drop("received_date")
+        event_ids.advance(res, "event_id", epoch)
         accepted = ingest.accepted_events(res)
         events_out.write(accepted, epoch)
         quarantine.write(res.where(~F.col("accepted")), epoch)
-        reward_after = max_id((ledger(), "reward_id"), (ledger_out.read(before_epoch=epoch), "reward_id"))
-        new_rewards = rewards.award_rewards(accepted.where(F.col("action") == "dropoff"), "1970-01-01T00:00:00Z",
-                                            points, reward_after)
-        ledger_out.write(new_rewards, epoch)
+        if not ledger_out.has(epoch):
+            ledger_out.write(rewards.award_rewards(accepted.where(F.col("action") == "dropoff"), "1970-01-01T00:00:00Z",
+                                                   points, reward_ids.before(epoch)), epoch)
+        reward_ids.advance(ledger_out.read(only_epoch=epoch), "reward_id", epoch)
 
     return _start(intake, _persisted(handle), checkpoint, trigger)
 

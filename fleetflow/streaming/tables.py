@@ -1,12 +1,12 @@
 """Batch-keyed output tables for streams.
 
-An ``EpochTable`` is a folder of ``epoch=<n>`` sub-folders, one per micro-batch.  Writing
-an epoch overwrites only that epoch's folder (idempotent retries); reading can skip a
-given epoch (so a replayed batch does not see its own earlier attempt) and can resolve
-upserts as "the row from the newest epoch wins" per key.
+An ``EpochTable`` is a folder of ``epoch=<n>`` sub-folders, one per micro-batch.  An epoch counts once
+its write has ended (:mod:`fleetflow.sources.sinks`), so readers see the state before a batch or the
+state after it, never half of it.  A finished epoch is never written again: a batch that is replayed after
+a stop completes what is missing and leaves the rest.  A new checkpoint numbers its batches anew and so needs new tables.
 
 Upserted tables are compacted as they grow: every ``COMPACT_EVERY`` epochs the rows that are
-current go into one ``base=<n>`` folder, and readers take the newest base and the epochs
+current go into one ``base=<n>`` folder, and readers take the newest finished base and the epochs
 after it.  So a read costs the same after a thousand batches as after ten.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetflow.sources.sinks import subfolders
+from fleetflow.sources.sinks import finished, write_marked
 
 COMPACT_EVERY = 10
 
@@ -27,55 +27,63 @@ class EpochTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def _numbers(self, kind: str) -> list[int]:
+        return [int(n) for n in finished(self.spark, self.path, kind)]
+
+    def has(self, epoch: int) -> bool:
+        return epoch in self._numbers("epoch")
+
     def write(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> None:
-        """Write one epoch.  With ``partition_by`` the rows are first range-partitioned on
+        """Write one epoch unless it is there.  With ``partition_by`` the rows are first range-partitioned on
         those columns, so each partition folder gets few files (a busy value is still split
         across tasks) instead of one file per task per folder."""
+        self._write(df, "epoch", epoch, partition_by)
+
+    def _write(self, df: DataFrame, kind: str, number: int, partition_by: list[str] | None) -> None:
+        if number in self._numbers(kind):
+            return
         out = df.select(*[f.name for f in self.schema.fields])
         if partition_by:
             out = out.repartitionByRange(*partition_by)
-        w = out.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{self.path}/epoch={epoch:012d}")
+        write_marked(out, f"{self.path}/{kind}={number:012d}", partition_by)
 
-    def upsert(self, df: DataFrame, epoch: int, keys: list[str]) -> None:
+    def upsert(self, df: DataFrame, epoch: int, keys: list[str], partition_by: list[str] | None = None) -> None:
         """Write one epoch of rows that replace earlier ones with the same ``keys``; compact when it is time."""
-        self.write(df, epoch)
+        self.write(df, epoch, partition_by)
         if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
-            self._current(keys, epoch).write.mode("overwrite").parquet(f"{self.path}/base={epoch:012d}")
+            self._write(self.current(keys, upto=epoch), "base", epoch, partition_by)
 
-    def _read(self, kind: str, numbers: list[str]) -> DataFrame:
+    def _read(self, kind: str, numbers: list[int]) -> DataFrame:
         """Rows of the given ``epoch`` or ``base`` folders, with the folder's number as ``epoch``."""
         schema = T.StructType([*self.schema.fields, T.StructField(kind, T.LongType())])
         if not numbers:
             return self.spark.createDataFrame([], schema).withColumnRenamed(kind, "epoch")
-        folders = [f"{self.path}/{kind}={n}" for n in numbers]
+        folders = [f"{self.path}/{kind}={n:012d}" for n in numbers]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).withColumnRenamed(kind, "epoch")
 
     def read(self, before_epoch: int | None = None, only_epoch: int | None = None) -> DataFrame:
         """All rows written so far, only those of earlier epochs, or only those of one."""
-        numbers = [n for n in subfolders(self.spark, self.path, "epoch")
-                   if (before_epoch is None or int(n) < before_epoch) and (only_epoch is None or int(n) == only_epoch)]
+        numbers = [n for n in self._numbers("epoch")
+                   if (before_epoch is None or n < before_epoch) and (only_epoch is None or n == only_epoch)]
         return self._read("epoch", numbers).drop("epoch")
 
-    def _current(self, keys: list[str], epoch: int | None = None) -> DataFrame:
-        bases = [n for n in subfolders(self.spark, self.path, "base") if epoch is None or int(n) < epoch][-1:]
-        since = [n for n in subfolders(self.spark, self.path, "epoch") if not bases or int(n) > int(bases[0])]
+    def current(self, keys: list[str], upto: int | None = None, where=None) -> DataFrame:
+        """Upsert view: per key, the row written by the newest epoch (the newest one up to ``upto``).
+
+        The newest row per key is taken with a max-struct aggregate, so a key updated in
+        every batch costs one partial row per task, not a sorted partition.  ``where`` must only
+        look at ``keys`` and columns that depend on them; on partition columns it prunes folders.
+        """
+        bases = [n for n in self._numbers("base") if upto is None or n <= upto][-1:]
+        since = [n for n in self._numbers("epoch") if (not bases or n > bases[0]) and (upto is None or n <= upto)]
         df = self._read("epoch", since).unionByName(self._read("base", bases))
+        if where is not None:
+            df = df.where(where)
         others = [f.name for f in self.schema.fields if f.name not in keys]
         latest = df.groupBy(*keys).agg(F.max(F.struct(F.col("epoch"), *[F.col(c) for c in others])).alias("r"))
         return latest.select(*keys, *[F.col("r")[c].alias(c) for c in others]) \
             .select(*[f.name for f in self.schema.fields])
 
-    def current(self, keys: list[str]) -> DataFrame:
-        """Upsert view: per key, the row written by the newest epoch.
-
-        The newest row per key is taken with a max-struct aggregate, so a key updated in
-        every batch costs one partial row per task, not a sorted partition.
-        """
-        return self._current(keys)
-
-    def latest_epoch(self) -> DataFrame:
+    def latest_epoch(self, before: int | None = None) -> DataFrame:
         """Rows of the newest epoch only (a table republished whole each batch); none if that batch had none."""
-        return self._read("epoch", subfolders(self.spark, self.path, "epoch")[-1:]).drop("epoch")
+        return self._read("epoch", [n for n in self._numbers("epoch") if before is None or n < before][-1:]).drop("epoch")
