@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
-from fleetflow.plans import activity, audit, dashboard, dwell, ingest, movement, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, rewards, stock
 from fleetflow.plans.forecast import forecast_window
 from fleetflow.plans.forecast import restock_demand_forecast as forecast
 from fleetflow.runtime import fresh_dir
@@ -359,6 +359,38 @@ def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10,
     return results.select(*ingest.SCAN_RESULT_COLUMNS)
 
 
+def _run_name(spark, t: Tables) -> str:
+    """A name for the state that a run reports on: its deliveries and the length of the stored log."""
+    rows, mark = (t.scan_intake.select(*ingest.INTAKE_COLUMNS).distinct()
+                  .agg(F.count(F.lit(1)), F.hex(F.bit_xor(F.xxhash64(*ingest.INTAKE_COLUMNS)))).first())
+    return f"{rows}-{mark or 0}-{t.trolley_events.count()}"
+
+
+def daily_fleet_run(spark, tables_dir, out_dir: str | None = None, points: int = 10):
+    """The scheduled run: take in scans, reward dropoffs, move trolleys to their newest positions, report stock and alerts.
+
+    On top of what ``scan_ingest`` writes under ``out_dir``, each run leaves a new ``trolleys`` snapshot and a ``report``
+    (also if it has no alert), named by what they were made from.  Every output counts only once it is whole, and
+    the outputs that are there are the journal: a run that was stopped between or inside two writes goes on with the
+    missing ones, and a run over the same deliveries returns the same report and appends nothing.
+    """
+    t = _t(spark, tables_dir)
+    out = (out_dir or fresh_dir(spark, "fleet-run")).rstrip("/")
+    accepted = scan_ingest(spark, t, out, points).where("accepted")
+    run, columns = _run_name(spark, t), ["event_id", "trolley_id", "location_id", "action", "event_ts"]
+
+    def positions():
+        appended = sinks.read_appended(spark, f"{out}/trolley_events", EVENT_SCHEMA).select(*columns)
+        return stock.refresh_trolley_state(t.trolleys, raw_event_log(t, columns).unionByName(appended))
+
+    def report():
+        snapshot = sinks.read_parquet(spark, f"{out}/trolleys/batch={run}", SCHEMAS["trolleys"])
+        return fleet.run_report(t.locations, snapshot, accepted, points)
+
+    _finish(spark, out, run, {"trolleys": positions, "report": report})
+    return sinks.read_parquet(spark, f"{out}/report/batch={run}")
+
+
 def restock_ingest(spark, tables_dir, out_dir: str | None = None):
     """Validate restock submissions; append accepted ones to the restock log, quarantine the rest.
 

@@ -28,7 +28,8 @@ FROM trolleys WHERE status = 'active' AND current_location_id IS NOT NULL GROUP
 """
 
 
-def _with_counts(locations: DataFrame, trolleys: DataFrame, name: str = "current_count") -> DataFrame:
+def with_counts(locations: DataFrame, trolleys: DataFrame, name: str = "current_count") -> DataFrame:
+    """Every location with the number of active trolleys that stand there."""
     counts = active_stock_counts(trolleys)
     return (locations.join(counts, "location_id", "left")
             .withColumn(name, F.coalesce(F.col("current_count"), F.lit(0)).cast("long")))
@@ -36,7 +37,7 @@ def _with_counts(locations: DataFrame, trolleys: DataFrame, name: str = "current
 
 def stock_levels(locations: DataFrame, trolleys: DataFrame) -> DataFrame:
     """Every location, inactive and empty ones included, against its band, with a label."""
-    df = _with_counts(locations, trolleys, "current_trolleys")
+    df = with_counts(locations, trolleys, "current_trolleys")
     status = band_status(F.col("current_trolleys"), F.col("target_min"), F.col("target_max"),
                          UNDERSTOCKED_LABEL, OVERSTOCKED_LABEL, OK_LABEL)
     return (df.select("location_name", "store_code", "zone", "target_min", "target_max", "current_trolleys",
@@ -61,7 +62,7 @@ ALERT_COLUMNS = ["location_id", "location_name", "store_code", "zone", "current_
 
 
 def _classified(locations: DataFrame, trolleys: DataFrame) -> DataFrame:
-    df = _with_counts(locations, trolleys)
+    df = with_counts(locations, trolleys)
     status = band_status(F.col("current_count"), F.col("target_min"), F.col("target_max"), ok=None)
     df = df.withColumn("status", status)
     msg = alert_message(F.col("location_name"), F.col("current_count"), F.col("target_min"),
@@ -118,7 +119,7 @@ def threshold_report(locations: DataFrame, trolleys: DataFrame, as_of) -> DataFr
 
 def understocked_count(locations: DataFrame, trolleys: DataFrame) -> DataFrame:
     """Locations, inactive ones included, holding fewer active trolleys than their minimum."""
-    df = _with_counts(locations, trolleys)
+    df = with_counts(locations, trolleys)
     return df.agg(F.count_if(F.col("current_count") < F.col("target_min")).alias("understocked"))
 
 
@@ -336,7 +337,7 @@ def redistribution_plan(locations: DataFrame, trolleys: DataFrame) -> DataFrame:
     starts belongs to exactly one donor and one receiver, so no donor-receiver pairs are
     enumerated.
     """
-    df = _with_counts(locations.where(F.col("is_active") & F.col("store_code").isNotNull()), trolleys)
+    df = with_counts(locations.where(F.col("is_active") & F.col("store_code").isNotNull()), trolleys)
     deficit = F.col("target_min") - F.col("current_count")
     surplus = F.col("current_count") - F.col("target_max")
     df = df.select("store_code", "location_id",

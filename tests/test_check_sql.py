@@ -6,7 +6,7 @@ import pytest
 
 from fleetflow import jobs
 from fleetflow.operators import quality
-from fleetflow.plans import activity, audit, dashboard, dwell, ingest, movement, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, rewards, stock
 from fleetflow.sources import intake
 from tests.conftest import DATA_DIR
 from tests.support import duck, same_rows
@@ -53,7 +53,7 @@ CHECK_SQL = {
     "scan_table": audit.SCAN_TABLE_SQL, "table_export": audit.TABLE_EXPORT_SQL,
     "approx_busiest_trolleys": audit.APPROX_BUSIEST_TROLLEYS_SQL,
     "dashboard_measures": dashboard.DASHBOARD_MEASURES_SQL, "trolley_position_history": movement.TROLLEY_POSITION_HISTORY_SQL,
-    "reward_return_effect": rewards.REWARD_RETURN_EFFECT_SQL,
+    "reward_return_effect": rewards.REWARD_RETURN_EFFECT_SQL, "daily_fleet_run": fleet.DAILY_FLEET_RUN_SQL,
 }
 
 # Reports whose row order is part of the result and has no ties to leave open.
