@@ -19,8 +19,7 @@ from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
 from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, rewards, stock
-from fleetflow.plans.forecast import forecast_window
-from fleetflow.plans.forecast import restock_demand_forecast as forecast
+from fleetflow.plans import forecast as forecasts
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
 from fleetflow.sources import tables as tables_mod
@@ -558,8 +557,14 @@ def trolley_condition_status(spark, tables_dir):
 def restock_demand_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon: int = 7, weeks: int = 8):
     t = _t(spark, tables_dir)
     restocks = ingest.validate_restocks(t.restock_requests, t.locations)
-    log = event_log(t, ["location_id", "action", "event_ts"], where=forecast_window(as_of, weeks))
-    return forecast(log, t.locations, restocks, as_of, horizon, weeks)
+    log = event_log(t, ["location_id", "action", "event_ts"], where=forecasts.forecast_window(as_of, weeks))
+    return forecasts.restock_demand_forecast(log, t.locations, restocks, as_of, horizon, weeks)
+
+
+def restock_forecast_backtest(spark, tables_dir, as_of=DEFAULT_AS_OF, weeks: int = 8):
+    t = _t(spark, tables_dir)
+    log = event_log(t, ["location_id", "action", "event_ts"], where=forecasts.backtest_window(as_of, weeks))
+    return forecasts.restock_forecast_backtest(log, t.locations, as_of, weeks)
 
 
 def location_turnover(spark, tables_dir):

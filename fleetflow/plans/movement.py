@@ -15,18 +15,38 @@ from fleetflow.plans.stock import ACTIVE
 def trolley_position_history(log: DataFrame) -> DataFrame:
     """Periods without gaps: where each trolley was from when to when, and how often it was scanned there.
 
-    A trolley's instants are reduced to one row each before they are put in order; of several
-    events at one instant the highest id says where the trolley was.
+    A trolley's instants are reduced to one row each; of several events at one instant the highest id
+    says where the trolley was.  Stays are then found inside each clock hour and joined up through a summary of one
+    row per trolley and hour: an hour's first stay may go on from the hour before, and its last one ends
+    with the next start in a later hour.  So a trolley with a large share of all scans is spread over many tasks.
     """
-    instants = log.groupBy("trolley_id", "event_ts").agg(
+    key = ["trolley_id", "hour"]
+    instants = log.groupBy("trolley_id", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR)).alias("hour"), "event_ts").agg(
         F.max(F.struct("event_id", "location_id"))["location_id"].alias("location_id"), F.count(F.lit(1)).alias("scans"))
-    order = Window.partitionBy("trolley_id").orderBy("event_ts")
-    moved = ~F.lag("location_id").over(order).eqNullSafe(F.col("location_id"))
-    runs = instants.withColumn("moved", moved).withColumn("run", F.count_if("moved").over(order))
-    periods = runs.groupBy("trolley_id", "run").agg(
-        F.first("location_id").alias("location_id"), F.min("event_ts").alias("valid_from"), F.sum("scans").alias("scans"))
-    return periods.select("trolley_id", "location_id", "valid_from",
-                          F.lead("valid_from").over(Window.partitionBy("trolley_id").orderBy("run")).alias("valid_to"), "scans")
+    inside = Window.partitionBy(*key).orderBy("event_ts")
+    moved = (F.row_number().over(inside) == 1) | ~F.lag("location_id").over(inside).eqNullSafe(F.col("location_id"))
+    stays = (instants.withColumn("moved", moved).withColumn("stay", F.count_if("moved").over(inside)).groupBy(*key, "stay")
+             .agg(F.first("location_id").alias("location_id"), F.min("event_ts").alias("valid_from"), F.sum("scans").alias("scans"))
+             .withColumn("next_stay", F.lead("valid_from").over(Window.partitionBy(*key).orderBy("stay"))))
+
+    first = F.col("stay") == 1
+    hours = stays.groupBy(*key).agg(
+        F.min_by("location_id", "stay").alias("came_from"), F.max_by("location_id", "stay").alias("left_at"), F.min("valid_from").alias("began"),
+        F.min(F.when(first, F.col("next_stay"))).alias("second"), F.sum(F.when(first, F.col("scans"))).alias("scans"))
+    onwards, back = (Window.partitionBy("trolley_id").orderBy(o) for o in ("hour", F.desc("hour")))
+    later = back.rowsBetween(Window.unboundedPreceding, -1)
+    goes_on = F.lag("hour").over(onwards).isNotNull() & F.lag("left_at").over(onwards).eqNullSafe(F.col("came_from"))
+    links = (hours.withColumn("goes_on", goes_on)
+             .withColumn("start", F.when(F.col("goes_on"), F.col("second")).otherwise(F.col("began")))
+             .withColumn("so_far", F.sum(F.when(F.col("goes_on"), F.col("scans")).otherwise(0)).over(onwards))
+             .withColumn("in_all", F.max("so_far").over(Window.partitionBy("trolley_id")))
+             .select(*key, "goes_on", F.last("start", ignorenulls=True).over(later).alias("next_start"),
+                     (F.coalesce(F.last(F.when(F.col("start").isNotNull(), F.col("so_far")), ignorenulls=True).over(later), F.col("in_all"))
+                      - F.col("so_far")).alias("carried")))
+    last = F.col("next_stay").isNull()
+    return (stays.join(links, key).where(~(first & F.col("goes_on")))
+            .select("trolley_id", "location_id", "valid_from", F.coalesce("next_stay", "next_start").alias("valid_to"),
+                    (F.col("scans") + F.when(last, F.col("carried")).otherwise(0)).alias("scans")))
 
 
 TROLLEY_POSITION_HISTORY_SQL = f"""

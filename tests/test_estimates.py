@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 
@@ -104,3 +104,14 @@ def test_forecast_matches_weekday_means(spark, medium_dir):
         assert abs(r["expected_net_outflow"] - exp) < 1e-9
         assert r["trolleys_to_bring_back"] == max(math.ceil(exp), math.ceil(r["recent_restock_trolleys"]), 0)
         assert today <= r["forecast_date"] < today + timedelta(days=7)
+
+
+def test_backtest_replays_the_forecast(spark, medium_dir):
+    """A run of the forecast, made as of an earlier day, says what the backtest reports for its dates."""
+    lists = {r["location_id"]: r["expected_outflow"] for r in jobs.restock_forecast_backtest(spark, medium_dir).collect()}
+    for weeks_ago in (8, 1):
+        as_of = datetime(2026, 7, 1, 0, tzinfo=timezone.utc) - timedelta(days=7 * weeks_ago)
+        at = 56 - 7 * weeks_ago
+        for r in jobs.restock_demand_forecast(spark, medium_dir, as_of).collect():
+            day = (r["forecast_date"] - as_of.date()).days
+            assert lists[r["location_id"]][at + day] == r["expected_net_outflow"]

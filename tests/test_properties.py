@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from fleetflow.plans import activity, dwell, rewards
+from fleetflow.plans import activity, dwell, movement, rewards
 from fleetflow.sources.tables import SCHEMAS, upgrade_events
 
 T0 = datetime(2026, 4, 4, 12, 0, tzinfo=timezone.utc)
@@ -126,3 +126,25 @@ def test_half_up_rounding_is_exact(sp, pairs):
         for (p, n), (pct, ratio) in zip(pairs, got):
             assert pct == (Decimal(100 * p) / Decimal(n)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
             assert ratio == (Decimal(p) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+@SETTINGS
+@given(rows=logs, parts=st.integers(1, 7))
+def test_position_history_equals_a_walk_through_time(sp, rows, parts):
+    df, data = frame(sp, rows)
+    wanted = set()
+    for trolley in {d[1] for d in data}:
+        instants = {}
+        for d in sorted(d for d in data if d[1] == trolley):
+            instants[d[5]] = (d[3], instants.get(d[5], (0, 0))[1] + 1)
+        stays = []
+        for ts, (location, scans) in sorted(instants.items()):
+            if stays and stays[-1][0] == location:
+                stays[-1][2] += scans
+            else:
+                stays.append([location, ts, scans])
+        ends = [s[1] for s in stays[1:]] + [None]
+        wanted |= {(trolley, location, ts, end, scans) for (location, ts, scans), end in zip(stays, ends)}
+    utc = lambda t: t and t.astimezone(timezone.utc)
+    found = [(r[0], r[1], utc(r[2]), utc(r[3]), r[4]) for r in movement.trolley_position_history(df.repartition(parts)).collect()]
+    assert len(found) == len(wanted) and set(found) == wanted
