@@ -272,6 +272,40 @@ WHERE t.current_location_id IS DISTINCT FROM n.loc OR t.last_action IS DISTINCT
 
 # ---------------------------------------------------------------- history
 
+def day_ends(dated: DataFrame, keys: tuple[str, ...] = ("trolley_id", "d")) -> DataFrame:
+    """Where each trolley stood at the end of each date ``d`` with scans: the newest event by (event_ts, event_id)."""
+    ends = newest_per_key(dated, list(keys), ["event_ts", "event_id"], ["location_id"], "last")
+    return ends.select(*keys, "last.*")
+
+
+def stock_changes(ends: DataFrame, date_from, date_to) -> DataFrame:
+    """Arrivals (+1) and departures (-1) per ``location_id`` and date ``d`` of the range, from ``day_ends``.
+
+    A trolley arrives on its first day at a place and leaves on its next day with scans.  What came before
+    the range counts on its first day.
+    """
+    d0, d1 = date_lit(date_from), date_lit(date_to)
+    # one row per (trolley, day with scans): bounded by the days in the log, even for a hot trolley
+    moves = ends.select("location_id", "d", F.lead("d").over(Window.partitionBy("trolley_id").orderBy("d")).alias("next_d"))
+    # both changes come from one row
+    changes = F.array(F.struct(F.greatest("d", d0).alias("d"), F.lit(1).alias("delta")),
+                      F.struct(F.greatest("next_d", d0).alias("d"), F.lit(-1).alias("delta")))
+    return (moves.select("location_id", "next_d", F.inline(changes))
+            .where((F.col("d") <= d1) & ((F.col("delta") == 1) | F.col("next_d").isNotNull())).drop("next_d"))
+
+
+def stock_on_dates(locations: DataFrame, date_from, date_to) -> DataFrame:
+    """Every location on every date ``d`` of the range, with its band."""
+    return locations.select("location_id", "target_min", "target_max",
+                            F.explode(F.sequence(date_lit(date_from), date_lit(date_to))).alias("d"))
+
+
+def history_rows(counted: DataFrame) -> DataFrame:
+    """The report's columns for rows of ``stock_on_dates`` with their number of ``trolleys``."""
+    status = band_status(F.col("trolleys"), F.col("target_min"), F.col("target_max"))
+    return counted.select(F.col("d").alias("stock_date"), "location_id", "trolleys", status.alias("stock_status"))
+
+
 def daily_stock_history(locations: DataFrame, trolleys: DataFrame, raw_log: DataFrame,
                         date_from="2026-01-01", date_to="2026-06-30") -> DataFrame:
     """End-of-local-day active trolley count and band status per location and date.
@@ -282,30 +316,15 @@ def daily_stock_history(locations: DataFrame, trolleys: DataFrame, raw_log: Data
     number of (trolley, day) pairs that have scans, and the output grid is generated per
     location with ``sequence``.
     """
-    d0, d1 = date_lit(date_from), date_lit(date_to)
     active_ids = trolleys.where(F.col("status") == ACTIVE).select("trolley_id")
     per_day = (raw_log.select("trolley_id", "event_ts", "event_id", "location_id",
                               local_date("event_ts").alias("d"))
                .join(active_ids, "trolley_id", "left_semi"))
-    ends = newest_per_key(per_day, ["trolley_id", "d"], ["event_ts", "event_id"], ["location_id"], "last")
-    # one row per (trolley, day with scans): bounded by the days in the log, even for a hot trolley
-    w = Window.partitionBy("trolley_id").orderBy("d")
-    moves = ends.select("trolley_id", "d", F.col("last.location_id").alias("loc"),
-                        F.lead("d").over(w).alias("next_d"))
-    # a trolley arrives on its first day here and leaves on its next day with scans; both changes come from one row
-    changes = F.array(F.struct(F.greatest("d", d0).alias("d"), F.lit(1).alias("delta")),
-                      F.struct(F.greatest("next_d", d0).alias("d"), F.lit(-1).alias("delta")))
-    deltas = (moves.select(F.col("loc").alias("location_id"), "next_d", F.inline(changes))
-              .where((F.col("d") <= d1) & ((F.col("delta") == 1) | F.col("next_d").isNotNull()))
-              .groupBy("location_id", "d").agg(F.sum("delta").alias("delta")))
-    grid = locations.select("location_id", "target_min", "target_max",
-                            F.explode(F.sequence(d0, d1)).alias("d"))
-    filled = grid.join(deltas, ["location_id", "d"], "left")
+    deltas = stock_changes(day_ends(per_day), date_from, date_to).groupBy("location_id", "d").agg(F.sum("delta").alias("delta"))
+    filled = stock_on_dates(locations, date_from, date_to).join(deltas, ["location_id", "d"], "left")
     run = Window.partitionBy("location_id").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     counts = filled.withColumn("trolleys", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(run).cast("long"))
-    status = band_status(F.col("trolleys"), F.col("target_min"), F.col("target_max"))
-    return counts.select(F.col("d").alias("stock_date"), "location_id", "trolleys",
-                         status.alias("stock_status")).orderBy("stock_date", "location_id")
+    return history_rows(counts).orderBy("stock_date", "location_id")
 
 
 DAILY_STOCK_HISTORY_SQL = """

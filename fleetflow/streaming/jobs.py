@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,7 @@ from fleetflow.functions.timefn import MICROS_PER_HOUR, local_date, utc_date, ut
 from fleetflow.operators.ids import assign_dense_ids, max_id
 from fleetflow.operators.latest import newest_per_key
 from fleetflow.plans import activity, dwell, ingest, rewards, stock
+from fleetflow.runtime import date_lit
 from fleetflow.sources.sinks import finished, write_marked
 from fleetflow.sources.tables import SCHEMAS
 from fleetflow.streaming.tables import EpochTable
@@ -71,6 +72,8 @@ SCAN_STORE_SCHEMA = _schema("event_id bigint", "trolley_id string", "user_id str
                             "event_ts timestamp", "bucket bigint")
 NEWEST_SCHEMA = _schema("trolley_id string", "last_ts timestamp", "event_ts timestamp", "event_id bigint", "user_id string",
                         "location_id bigint", "bucket bigint")
+DAY_ENDS_SCHEMA = _schema("trolley_id string", "d date", "event_ts timestamp", "event_id bigint", "location_id bigint", "bucket bigint")
+STOCK_SCHEMA = _schema("stock_date date", "location_id bigint", "trolleys bigint")
 ID_RANGE = 1 << 20  # event ids per folder of rewards
 PAID_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("id_range", T.LongType())])
 HOUR_STORE_SCHEMA = _schema("event_id bigint", "location_id bigint", "action string", "event_ts timestamp",
@@ -102,6 +105,11 @@ def _in_batch(batch: DataFrame, column: str):
     return F.col(column).isin([r[0] for r in batch.select(column).distinct().collect()])
 
 
+def _bucket(key: str) -> Column:
+    """The folder of a key, one of ``BUCKETS``."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("bucket")
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(handler).trigger(**trigger).start())
@@ -237,7 +245,7 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
                 .select(*keys, "p.*", F.lit("pickup").alias("action")))
 
     def handle(df: DataFrame, epoch: int) -> None:
-        batch = df.select(*cols).withColumn("bucket", F.pmod(F.xxhash64("trolley_id"), F.lit(BUCKETS)))
+        batch = df.select(*cols).withColumn("bucket", _bucket("trolley_id"))
         store.write(batch, epoch, partition_by=["bucket"])
         known = newest.current(key, upto=epoch - 1, where=_in_batch(batch, "bucket"))
         touched = (batch.groupBy(*key).agg(F.min("event_ts").alias("since"), F.max("event_ts").alias("until"))
@@ -262,6 +270,54 @@ def dwell_times_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return EpochTable(spark, out_dir, DWELL_SCHEMA).current(["dropoff_event_id"])
 
 
+# ---------------------------------------------------------------- stock history
+
+def start_stock_history(events: DataFrame, trolleys: Reader, store_dir: str, out_dir: str, checkpoint: str, trigger: dict,
+                        date_from="2026-01-01", date_to="2026-06-30") -> StreamingQuery:
+    """Keep the number of active trolleys per location and local date current, late scans included.
+
+    Stored are each trolley's position at the end of each of its days, in folders by trolley, and the counts.  For
+    the trolleys of a batch, the arrivals and departures that follow from their days before the batch are taken back and
+    those that follow from them now are put in.  Most cancel out; what is left says by how much which dates and
+    locations change, and only those counts are written.  Which trolleys are active is read with each batch
+    and holds for its scans.
+    """
+    spark = events.sparkSession
+    ends = EpochTable(spark, store_dir, DAY_ENDS_SCHEMA)
+    counts = EpochTable(spark, out_dir, STOCK_SCHEMA)
+    key = ["trolley_id", "d", "bucket"]
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        active = trolleys().where(F.col("status") == stock.ACTIVE).select("trolley_id")
+        batch = (df.select("trolley_id", "event_ts", "event_id", "location_id", local_date("event_ts").alias("d"), _bucket("trolley_id"))
+                 .where(F.col("d") <= date_lit(date_to)).join(active, "trolley_id", "left_semi"))
+        new = stock.day_ends(batch, key).persist()
+        before = (ends.current(key, upto=epoch - 1, where=_in_batch(new, "bucket"))
+                  .join(new.select("trolley_id").distinct(), "trolley_id", "left_semi"))
+        after = stock.day_ends(before.unionByName(new), key)
+        put, taken = (stock.stock_changes(e, date_from, date_to) for e in (after, before))
+        changes = (put.union(taken.withColumn("delta", -F.col("delta"))).groupBy("location_id", "d")
+                   .agg(F.sum("delta").alias("delta")).where("delta != 0"))
+        order = Window.partitionBy("location_id").orderBy("d")  # one row per date at most
+        last = F.coalesce(F.date_sub(F.lead("d").over(order), 1), date_lit(date_to))
+        revised = (changes.select("location_id", F.sum("delta").over(order).alias("more"), "d", last.alias("last")).where("more != 0")
+                   .select("location_id", "more", F.explode(F.sequence("d", "last")).alias("stock_date")))
+        known = counts.current(["stock_date", "location_id"], upto=epoch - 1)
+        counts.upsert(revised.join(known, ["stock_date", "location_id"], "left")
+                      .withColumn("trolleys", F.coalesce("trolleys", F.lit(0)) + F.col("more")), epoch, ["stock_date", "location_id"])
+        ends.upsert(after.join(new, key, "left_semi"), epoch, key, partition_by=["bucket"])
+        new.unpersist()
+
+    return _start(events, _persisted(handle), checkpoint, trigger)
+
+
+def stock_history_table(spark: SparkSession, locations: DataFrame, out_dir: str, date_from="2026-01-01", date_to="2026-06-30") -> DataFrame:
+    """One row per date and location, zeros included, against the location's band."""
+    counts = EpochTable(spark, out_dir, STOCK_SCHEMA).current(["stock_date", "location_id"]).withColumnRenamed("stock_date", "d")
+    dates = stock.stock_on_dates(locations, date_from, date_to).join(counts, ["d", "location_id"], "left")
+    return stock.history_rows(dates.withColumn("trolleys", F.coalesce("trolleys", F.lit(0))))
+
+
 # ---------------------------------------------------------------- stock alerts
 
 def start_stock_alerts(events: DataFrame, trolleys: Reader, locations: Reader, state_dir: str,
