@@ -110,26 +110,24 @@ def quarantine_summary(checked: DataFrame) -> DataFrame:
             .select("batch_id", "reason", "rejected_rows", "batch_rows").orderBy("batch_id", "reason"))
 
 
-def _admitted(intake: DataFrame, condition) -> DataFrame:
-    return intake.where(condition).select(*INTAKE_COLUMNS)
+def _objects(intake: DataFrame, *fields: str) -> DataFrame:
+    """The raw scans that are JSON objects, with some parsed fields.  They are written once, since each lookup starts from them."""
+    shared_root(intake.sparkSession)
+    parsed = parse_scan_payloads(intake.select(*INTAKE_COLUMNS)).where("parse_ok")
+    return parsed.select(*INTAKE_COLUMNS, *fields).checkpoint()
 
 
 def admit_anonymous(intake: DataFrame, trolleys: DataFrame, locations: DataFrame) -> DataFrame:
     """Raw scans the anonymous role may insert: known trolley, known active location, valid action."""
-    parsed = parse_scan_payloads(intake.select(*INTAKE_COLUMNS))
-    flagged = known(parsed, "trolley_id", trolleys, "trolley_id", "trolley_known")
-    flagged = known(flagged, "location_id", locations, "location_id", "location_active",
-                    condition=F.col("is_active"))
-    ok = (F.col("parse_ok") & F.col("trolley_known") & F.col("location_active")
-          & F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)))
-    return _admitted(flagged, ok)
+    scans = _objects(intake, "trolley_id", "location_id", "action").where(F.col("action").isin(*ACTIONS))
+    flagged = known(scans, "trolley_id", trolleys, "trolley_id", "trolley_known")
+    flagged = known(flagged, "location_id", locations, "location_id", "location_active", condition=F.col("is_active"))
+    return flagged.where("trolley_known AND location_active").select(*INTAKE_COLUMNS)
 
 
 def admit_authenticated(intake: DataFrame, users: DataFrame) -> DataFrame:
     """Raw scans the signed-in role may insert: the user exists; nothing else is tested."""
-    parsed = parse_scan_payloads(intake.select(*INTAKE_COLUMNS))
-    flagged = known(parsed, "user_id", users, "user_id", "user_known")
-    return _admitted(flagged, F.col("parse_ok") & F.col("user_known"))
+    return known(_objects(intake, "user_id"), "user_id", users, "user_id", "user_known").where("user_known").select(*INTAKE_COLUMNS)
 
 
 # ---------------------------------------------------------------- restocks

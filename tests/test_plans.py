@@ -83,3 +83,9 @@ def test_the_log_is_shuffled_by_event_at_most_once_and_never_broadcast(spark, sm
 def test_the_forecast_reads_only_its_weeks(spark, small_dir):
     text = plan_text(jobs.restock_demand_forecast(spark, small_dir))
     assert "GreaterThanOrEqual(event_ts,2026-05-05" in text
+
+
+@pytest.mark.parametrize("name", ["admit_anonymous", "admit_authenticated", "quarantine_summary"])
+def test_lookups_do_not_parse_payloads_again(spark, small_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    assert "from_json" not in text and "scan_intake" not in text
