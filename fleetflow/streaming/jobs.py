@@ -67,7 +67,7 @@ RESULT_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string
 QUARANTINE_SCHEMA = _schema("batch_id bigint", "received_at timestamp", "role string", "payload string",
                             "reasons array<string>")
 STORE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
-BUCKETS = 256  # folders that trolleys are dealt into
+BUCKETS = 64  # folders that trolleys are dealt into
 SCAN_STORE_SCHEMA = _schema("event_id bigint", "trolley_id string", "user_id string", "location_id bigint", "action string",
                             "event_ts timestamp", "bucket bigint")
 NEWEST_SCHEMA = _schema("trolley_id string", "last_ts timestamp", "event_ts timestamp", "event_id bigint", "user_id string",
