@@ -52,7 +52,7 @@ def repeated_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     def words(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 offsets, found = split_words(part.column("text"))
                 yield part, offsets, hash_words(found)
 
@@ -136,7 +136,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, counts: bool = False) -> Da
 
     def cut(batches):
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", 1 << 20):
                 done = [(None, 0, 0) if text is None else _cut(text, runs, width)
                         for text, runs in zip(batch.column(place).to_pylist(), batch.column(len(columns)).to_pylist())]
                 out = batch.columns[:-1]

@@ -6,6 +6,7 @@ its bytes alone, so it is the same in every task and every run.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ SLICE_BYTES = 4 << 20
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+_libc = ctypes.CDLL(None)
 
 
 def save(df: DataFrame, name: str) -> DataFrame:
@@ -57,6 +59,13 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def give_back() -> None:
+    """Return freed memory to the system.  Python workers outlive their tasks and would keep the most that any task took."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):  # glibc only
+        _libc.malloc_trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of ``column`` each (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -67,6 +76,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(at + 1, int(np.searchsorted(ends, base + limit, side="right")))
         yield batch.slice(at, stop - at)
         at = stop
+    give_back()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

@@ -83,11 +83,12 @@ def features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 19):
                 offsets, words = split_words(part.column("text"))
                 coded = words.dictionary_encode()
                 kinds = _kinds(coded.dictionary.to_pylist(), known)[coded.indices.to_numpy(zero_copy_only=False)]
-                counts = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(kinds, axis=0, dtype=np.int64)])
+                counts = np.zeros((len(kinds) + 1, 6), np.int32)
+                np.cumsum(kinds, axis=0, out=counts[1:])
                 at = np.arange(len(kinds))
                 doc = np.repeat(np.arange(part.num_rows), np.diff(offsets))
                 low, high = np.maximum(at - NEAR, offsets[doc]), np.minimum(at + NEAR + 1, offsets[doc + 1])
