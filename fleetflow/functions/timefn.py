@@ -28,6 +28,16 @@ def local_micros(ts, tz: str = LOCAL_TZ) -> Column:
     return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
 
 
+def local_instant(wall: Column, tz: str = LOCAL_TZ) -> Column:
+    """The instant at which clocks in ``tz`` show ``wall`` (as from ``local_micros``); the earlier of two, NULL if they never do.
+
+    Tried are the zone's offsets a day before and a day after, which differ only around a change of the clocks.
+    """
+    offsets = [local_micros(F.timestamp_micros(wall + days * MICROS_PER_DAY), tz) - (wall + days * MICROS_PER_DAY) for days in (-1, 1)]
+    tried = [F.timestamp_micros(wall - offset) for offset in offsets]
+    return F.least(*[F.when(local_micros(t, tz) == wall, t) for t in tried])
+
+
 def local_date(ts, tz: str = LOCAL_TZ) -> Column:
     """Local calendar date of an instant."""
     return F.date_from_unix_date(F.floor(local_micros(ts, tz) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
-from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, needs, rewards, stock
 from fleetflow.plans import forecast as forecasts
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
@@ -321,6 +321,29 @@ def _take_in(spark, out: str, rows: DataFrame, keys: list[str], judge, steps) ->
     return results.join(rows, same(results), "left_semi")
 
 
+def _take_in_scans(spark, t: Tables, out: str, rows: DataFrame, points: int, earlier: list[str], strict: bool = False, repair: bool = False):
+    """Judge scans and write what follows below ``out``; ids continue above those stored, given out there and in the folders ``earlier``."""
+    def judge(fresh):
+        stored = [(t.trolley_events, "event_id"), (t.trolley_events_v1, "event_id")]
+        results = [sinks.read_appended(spark, f"{folder}/results") for folder in (out, *earlier)]
+        stored += [(r, "event_id") for r in results if r is not None]
+        result = ingest.ingest_scans(fresh, t.trolleys, t.users, t.locations, max_id(*stored), repair)
+        if strict and not result.where(~F.col("accepted")).isEmpty():
+            raise ValueError("intake has rejected rows; nothing was written")
+        return result
+
+    def reward(events):
+        after = max_id(*[(_ledger(spark, t, f"{folder}/reward_ledger"), "reward_id") for folder in (out, *earlier)])
+        return rewards.award_rewards(events.where("action = 'dropoff'"), "1970-01-01T00:00:00Z", points, after)
+
+    steps = lambda res: {
+        "trolley_events": lambda: ingest.accepted_events(res),
+        "quarantine": lambda: res.where(~F.col("accepted")).select(*ingest.INTAKE_COLUMNS, "reasons"),
+        "reward_ledger": lambda: reward(ingest.accepted_events(res)),
+    }
+    return _take_in(spark, out, rows.select(*ingest.INTAKE_COLUMNS), ingest.INTAKE_COLUMNS, judge, steps).select(*ingest.SCAN_RESULT_COLUMNS)
+
+
 def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10, strict: bool = False):
     """Validate the intake, append accepted scans, quarantine the rest and reward dropoffs.
 
@@ -335,27 +358,19 @@ def scan_ingest(spark, tables_dir, out_dir: str | None = None, points: int = 10,
     """
     t = _t(spark, tables_dir)
     out = (out_dir or fresh_dir(spark, "scan-ingest")).rstrip("/")
+    return _take_in_scans(spark, t, out, t.scan_intake, points, [], strict)
 
-    def judge(fresh):
-        stored = [(t.trolley_events, "event_id"), (t.trolley_events_v1, "event_id")]
-        if (results := sinks.read_appended(spark, f"{out}/results")) is not None:
-            stored.append((results, "event_id"))
-        result = ingest.ingest_scans(fresh, t.trolleys, t.users, t.locations, after=max_id(*stored))
-        if strict and not result.where(~F.col("accepted")).isEmpty():
-            raise ValueError("intake has rejected rows; nothing was written")
-        return result
 
-    def reward(events):
-        after = max_id((_ledger(spark, t, f"{out}/reward_ledger"), "reward_id"))
-        return rewards.award_rewards(events.where("action = 'dropoff'"), "1970-01-01T00:00:00Z", points, after)
+def quarantine_recovery(spark, tables_dir, out_dir: str | None = None, points: int = 10):
+    """Take in the rejected scans whose faults have one safe reading; leave the rest in quarantine with what still fails.
 
-    steps = lambda res: {
-        "trolley_events": lambda: ingest.accepted_events(res),
-        "quarantine": lambda: res.where(~F.col("accepted")).select(*ingest.INTAKE_COLUMNS, "reasons"),
-        "reward_ledger": lambda: reward(ingest.accepted_events(res)),
-    }
-    results = _take_in(spark, out, t.scan_intake.select(*ingest.INTAKE_COLUMNS), ingest.INTAKE_COLUMNS, judge, steps)
-    return results.select(*ingest.SCAN_RESULT_COLUMNS)
+    ``out_dir`` is the folder of ``scan_ingest``, which runs first and finds nothing new if it ran before.  Recovered scans, their
+    rewards and what stays in quarantine are written to ``recovered`` inside it, under the same guarantees.
+    """
+    t = _t(spark, tables_dir)
+    out = (out_dir or fresh_dir(spark, "scan-ingest")).rstrip("/")
+    rejected = scan_ingest(spark, t, out, points).where("NOT accepted")
+    return _take_in_scans(spark, t, f"{out}/recovered", rejected, points, [out], repair=True).withColumnRenamed("accepted", "recovered")
 
 
 def _run_name(spark, t: Tables) -> str:
@@ -609,3 +624,18 @@ def reward_ledger_repair(spark, tables_dir, ledger_dir: str | None = None, as_of
     ledger = _ledger(spark, t, ledger_dir)
     rows = rewards.repair_ledger(event_log(t, ACTIVITY_COLS), ledger, as_of, max_id((ledger, "reward_id")), points)
     return sinks.read_parquet(spark, sinks.append_batch(rows, ledger_dir), LEDGER_SCHEMA).drop("created_at")
+
+
+# ---------------------------------------------------------------- needs
+
+def opening_stock_needs(spark, tables_dir, date_from="2026-01-01", date_to="2026-06-30", coverage: int = 95):
+    t = _t(spark, tables_dir)
+    log = event_log(t, ["location_id", "action", "event_ts"], where=needs.in_days(date_from, date_to))
+    return needs.opening_stock_needs(log, t.locations, date_from, date_to, coverage)
+
+
+def stock_alert_periods(spark, tables_dir, date_from="2026-01-01", date_to="2026-06-30"):
+    t = _t(spark, tables_dir)
+    history = movement.trolley_position_history(event_log(t, ["trolley_id", "location_id", "event_ts"]))
+    restocks = ingest.validate_restocks(t.restock_requests, t.locations)
+    return needs.stock_alert_periods(history, t.trolleys, t.locations, restocks, date_from, date_to)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.functions.timefn import local_date, utc_date
+from fleetflow.functions.timefn import local_date, local_instant, utc_date
 from fleetflow.operators.ids import assign_dense_ids
 from fleetflow.operators.policy import ACTIONS, admits, known
 from fleetflow.plans.sql import local_date as sql_local_date
 from fleetflow.runtime import shared_root
-from fleetflow.sources.intake import parse_scan_payloads, parsed_intake_sql
+from fleetflow.sources.intake import JSON_OPTIONS, parse_scan_payloads, parsed_intake_sql
 from fleetflow.sources.tables import COORD, DWELL, EVENT_COLUMNS
 
 # Allowed values of the v2 event columns, and their defaults when a payload omits them.
@@ -51,13 +51,36 @@ def _with_parent_flags(parsed: DataFrame, trolleys: DataFrame, users: DataFrame,
     return out.fillna(False, subset=["location_known", "location_active"])
 
 
-def validate_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locations: DataFrame) -> DataFrame:
+_DIGITS = r"^[0-9]+$"
+_DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+
+
+def with_safe_readings(parsed: DataFrame) -> DataFrame:
+    """Parsed scans with the faults repaired that have only one safe reading.
+
+    An action may differ in ASCII letter case and surrounding spaces, a location id may be a quoted number, and a time
+    may be written day first, in Melbourne local time.
+    """
+    word = F.translate(F.trim("action"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    given = F.when(F.col("parse_ok"), F.from_json("payload", "location_id string, event_ts string", JSON_OPTIONS))
+    quoted = F.when(~F.col("location_id_ok") & given["location_id"].rlike(_DIGITS), given["location_id"].try_cast("bigint"))
+    utc = F.regexp_replace(given["event_ts"], r"^(..)/(..)/(....) (.*)$", "$3-$2-$1T$4:00Z")
+    wall = F.when(given["event_ts"].rlike(_DAY_FIRST), F.unix_micros(F.try_to_timestamp(utc)))
+    return parsed.withColumns({
+        "action": F.when(word.isin(*ACTIONS), word).otherwise(F.col("action")),
+        "location_id": F.coalesce("location_id", quoted), "location_id_ok": F.col("location_id_ok") | quoted.isNotNull(),
+        "event_ts": F.coalesce("event_ts", local_instant(wall))})
+
+
+def validate_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locations: DataFrame, repair: bool = False) -> DataFrame:
     """One row per distinct intake row with ``accepted``, sorted ``reasons`` and parsed fields.
 
-    The parsed rows are written once, since each lookup below starts from them.
+    The parsed rows are written once, since each lookup below starts from them.  With ``repair``, faults that
+    have one safe reading are mended first.
     """
     shared_root(intake.sparkSession)
-    parsed = with_defaults(parse_scan_payloads(intake.select(*INTAKE_COLUMNS).distinct())).checkpoint()
+    parsed = with_defaults(parse_scan_payloads(intake.select(*INTAKE_COLUMNS).distinct()))
+    parsed = (with_safe_readings(parsed) if repair else parsed).checkpoint()
     flagged = _with_parent_flags(parsed, trolleys, users, locations)
     action_ok = F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False))
     rules = [
@@ -77,12 +100,12 @@ def validate_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, loc
 
 
 def ingest_scans(intake: DataFrame, trolleys: DataFrame, users: DataFrame, locations: DataFrame,
-                 after: int) -> DataFrame:
+                 after: int, repair: bool = False) -> DataFrame:
     """Validated intake with event ids for accepted rows, dense above ``after``.
 
     Extra columns ``latitude``, ``longitude`` are kept for writing the event rows.
     """
-    checked = validate_scans(intake, trolleys, users, locations).checkpoint()
+    checked = validate_scans(intake, trolleys, users, locations, repair).checkpoint()
     keep = [*SCAN_RESULT_COLUMNS[:6], "trolley_id", "user_id", "location_id", "action", "event_ts", "condition",
             "source", "latitude", "longitude"]
     accepted = checked.where(F.col("accepted")).select(*keep)
@@ -267,9 +290,14 @@ EVENT_LOG_COMPACTION_SQL = "SELECT DISTINCT * FROM trolley_events"
 
 
 
-def _validated_sql() -> str:
-    """Check SQL: distinct intake rows with defaults, flags, sorted reasons and ``accepted``."""
+def _validated_sql(repaired: str = "") -> str:
+    """Check SQL: distinct intake rows with defaults, flags, sorted reasons and ``accepted``.
+
+    ``repaired`` replaces parsed columns before the rows are judged.
+    """
     parsed = parsed_intake_sql("(SELECT DISTINCT batch_id, received_at, role, payload FROM scan_intake)")
+    if repaired:
+        parsed = f"(SELECT * REPLACE ({repaired}) FROM {parsed})"
     return f"""
     (WITH d AS (SELECT * REPLACE (
                   CASE WHEN parse_ok AND NOT has_condition THEN 'good' ELSE condition END AS condition,
@@ -321,6 +349,26 @@ SELECT batch_id, received_at, role, payload, accepted, reasons,
 FROM v
 """
 
+_QUOTED = "CASE WHEN json_type(pj, '$.location_id') = 'VARCHAR' AND regexp_full_match(pj->>'$.location_id', '[0-9]+') THEN TRY_CAST(pj->>'$.location_id' AS BIGINT) END"
+_WALL = "CASE WHEN regexp_full_match(ts_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}') THEN try_strptime(ts_text, '%d/%m/%Y %H:%M') END"
+_SUMMER, _WINTER = (f"timezone('UTC', {_WALL} - INTERVAL {hours} HOUR)" for hours in (11, 10))
+
+QUARANTINE_RECOVERY_SQL = f"""
+WITH r AS (SELECT batch_id, received_at, role, payload, (SELECT count(*) FROM ({SCAN_INGEST_SQL}) WHERE accepted) AS taken
+           FROM ({SCAN_INGEST_SQL}) WHERE NOT accepted),
+v AS {_validated_sql(f"""
+       CASE WHEN lower(trim(action)) IN ('pickup', 'dropoff') THEN lower(trim(action)) ELSE action END AS action,
+       coalesce(location_id, {_QUOTED}) AS location_id, location_id_ok OR {_QUOTED} IS NOT NULL AS location_id_ok,
+       coalesce(event_ts, CASE WHEN timezone('Australia/Melbourne', {_SUMMER}) = {_WALL} THEN {_SUMMER}
+                               WHEN timezone('Australia/Melbourne', {_WINTER}) = {_WALL} THEN {_WINTER} END) AS event_ts""")},
+m AS (SELECT max(event_id) AS top FROM (SELECT event_id FROM trolley_events UNION ALL SELECT event_id FROM trolley_events_v1))
+SELECT batch_id, received_at, role, payload, accepted AS recovered, reasons,
+       CASE WHEN accepted THEN CAST((SELECT top FROM m) + taken + row_number() OVER (
+            PARTITION BY accepted ORDER BY received_at, batch_id, payload, role) AS BIGINT) END AS event_id,
+       trolley_id, user_id, location_id, action, event_ts, condition, source
+FROM v JOIN r USING (batch_id, received_at, role, payload)
+"""
+
 APPLY_DEFAULTS_SQL = """
 SELECT batch_id, received_at, role, payload,
        CASE WHEN has_condition THEN condition ELSE 'good' END AS condition,

@@ -176,3 +176,26 @@ def test_parse_presence_flags(spark):
     df = spark.createDataFrame([(1, RECEIVED, "anon", scan(location_id=None))], SCHEMAS["scan_intake"])
     r = parse_scan_payloads(df).collect()[0]
     assert r["has_location_id"] and r["location_id"] is None and r["location_id_ok"]
+
+
+def test_safe_readings_are_taken_and_others_are_not(spark, fx):
+    """Made-up faulty scans and what they are read as."""
+    utc = lambda *t: datetime(*t, tzinfo=timezone.utc)
+    cases = [
+        (scan(action=" PickUp "), ("pickup", 11, RECEIVED.replace(hour=0, minute=59)), []),
+        (scan(action="pick up"), ("pick up", 11, RECEIVED.replace(hour=0, minute=59)), ["bad_action"]),
+        (scan(location_id="12"), ("pickup", 12, RECEIVED.replace(hour=0, minute=59)), []),
+        (scan(location_id="12a"), ("pickup", None, RECEIVED.replace(hour=0, minute=59)), ["malformed", "unknown_location"]),
+        (scan(location_id="9" * 30), ("pickup", None, RECEIVED.replace(hour=0, minute=59)), ["malformed", "unknown_location"]),
+        (scan(event_ts="10/04/2026 09:30"), ("pickup", 11, utc(2026, 4, 9, 23, 30)), []),
+        (scan(event_ts="05/04/2026 02:30"), ("pickup", 11, utc(2026, 4, 4, 15, 30)), []),  # clocks show it twice
+        (scan(event_ts="04/10/2026 02:30"), ("pickup", 11, None), ["missing_event_ts"]),  # clocks skip it
+        (scan(event_ts="31/02/2026 02:30"), ("pickup", 11, None), ["missing_event_ts"]),
+        ("{", (None, None, None), ["bad_action", "malformed", "missing_event_ts", "unknown_location", "unknown_trolley", "unknown_user"]),
+    ]
+    df = spark.createDataFrame([(1, RECEIVED, "service_role", p) for p, _, _ in cases], SCHEMAS["scan_intake"])
+    found = {r["payload"]: r for r in ingest.validate_scans(df, fx["trolleys"], fx["users"], fx["locations"], repair=True).collect()}
+    for payload, read, reasons in cases:
+        r = found[payload]
+        ts = r["event_ts"] and r["event_ts"].astimezone(timezone.utc)
+        assert ((r["action"], r["location_id"], ts), r["reasons"]) == (read, reasons), payload
