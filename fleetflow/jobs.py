@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
-from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, needs, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, needs, places, rewards, stock
 from fleetflow.plans import forecast as forecasts
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
@@ -450,6 +450,15 @@ def coordinate_update(spark, tables_dir, out_dir: str | None = None):
     return sinks.read_parquet(spark, out, SCHEMAS["locations"])
 
 
+def coordinate_completion(spark, tables_dir, out_dir: str | None = None):
+    """Write a new locations snapshot in which every location has coordinates, if its scans give any, and say where they come from."""
+    t = _t(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "locations-completed")
+    log = event_log(t, ["location_id", "latitude", "longitude"])
+    sinks.write_snapshot(places.coordinate_completion(t.locations, t.coordinate_patches, log, t.scan_intake), out)
+    return sinks.read_parquet(spark, out).select("location_id", "latitude", "longitude", "coordinate_source", "gps_scans")
+
+
 def compact_log(spark, source_dir: str, out_dir: str) -> DataFrame:
     """Compact ``trolley_events`` found in ``source_dir`` (a table folder) into ``out_dir``."""
     raw = spark.read.schema(EVENT_SCHEMA).parquet(source_dir)

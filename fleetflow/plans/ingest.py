@@ -234,18 +234,18 @@ FROM r
 # ---------------------------------------------------------------- table upkeep
 
 
-def coordinate_update(locations: DataFrame, patches: DataFrame) -> DataFrame:
-    """Locations with surveyed coordinates applied by exact name.
+def surveyed_pairs(patches: DataFrame) -> DataFrame:
+    """``location_name``, ``p_lat`` and ``p_lon`` of names whose patch rows agree on one pair (exact copies count once)."""
+    return (patches.groupBy("location_name")
+            .agg(F.min(F.struct("latitude", "longitude")).alias("lo"),
+                 F.max(F.struct("latitude", "longitude")).alias("hi"))
+            .where(F.col("lo") == F.col("hi"))
+            .select("location_name", F.col("lo.latitude").alias("p_lat"), F.col("lo.longitude").alias("p_lon")))
 
-    A name takes the patch only when all its patch rows agree on one pair (exact copies
-    count once); names matching no location add nothing.
-    """
-    pairs = (patches.groupBy("location_name")
-             .agg(F.min(F.struct("latitude", "longitude")).alias("lo"),
-                  F.max(F.struct("latitude", "longitude")).alias("hi"))
-             .where(F.col("lo") == F.col("hi"))
-             .select("location_name", F.col("lo.latitude").alias("p_lat"), F.col("lo.longitude").alias("p_lon")))
-    j = locations.join(pairs, "location_name", "left")
+
+def coordinate_update(locations: DataFrame, patches: DataFrame) -> DataFrame:
+    """Locations with surveyed coordinates applied by exact name; names matching no location add nothing."""
+    j = locations.join(surveyed_pairs(patches), "location_name", "left")
     hit = F.col("p_lat").isNotNull()
     return j.select("location_id", "location_name", "store_code", "zone",
                     F.when(hit, F.col("p_lat")).otherwise(F.col("latitude")).alias("latitude"),
