@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetflow.operators import quality
 from fleetflow.operators.ids import max_id
 from fleetflow.operators.policy import rows_for_role as policy_rows_for_role
-from fleetflow.plans import activity, audit, dashboard, dwell, fleet, ingest, movement, needs, places, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, erasure, fleet, ingest, movement, needs, places, rewards, stock
 from fleetflow.plans import forecast as forecasts
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
@@ -459,6 +459,25 @@ def coordinate_completion(spark, tables_dir, out_dir: str | None = None):
     return sinks.read_parquet(spark, out).select("location_id", "latitude", "longitude", "coordinate_source", "gps_scans")
 
 
+def user_erasure(spark, tables_dir, user_ids=("usr_0009e3779b1", "usr_0013c6ef362"), out_dir: str | None = None):
+    """Write copies of all tables that name people, with random substitutes for ``user_ids``; returns rows and changed rows per table.
+
+    The tables that are read stay as they are; replacing them with the copies is left to whoever keeps them.  Fails if an id is left in a copy.
+    """
+    t = _t(spark, tables_dir)
+    out = (out_dir or fresh_dir(spark, "erased")).rstrip("/")
+    chosen, counts = erasure.substitutes(list(user_ids), t.users), []
+    for name in erasure.NAMED_IN:
+        sinks.write_snapshot(erasure.erase(t.table(name), chosen), f"{out}/{name}.parquet")
+        copy = Tables(spark, out).table(name)
+        total, changed, left = copy.agg(F.count(F.lit(1)), F.count_if(erasure.names_any(copy, list(chosen.values()))),
+                                        F.count_if(erasure.names_any(copy, list(chosen)))).first()
+        if left:
+            raise RuntimeError(f"{left} rows of {name} still name an erased person")
+        counts.append((name, total, changed))
+    return spark.createDataFrame(counts, "table_name string, total_rows bigint, changed_rows bigint")
+
+
 def compact_log(spark, source_dir: str, out_dir: str) -> DataFrame:
     """Compact ``trolley_events`` found in ``source_dir`` (a table folder) into ``out_dir``."""
     raw = spark.read.schema(EVENT_SCHEMA).parquet(source_dir)

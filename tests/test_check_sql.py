@@ -6,7 +6,7 @@ import pytest
 
 from fleetflow import jobs
 from fleetflow.operators import quality
-from fleetflow.plans import activity, audit, dashboard, dwell, fleet, forecast, ingest, movement, needs, places, rewards, stock
+from fleetflow.plans import activity, audit, dashboard, dwell, erasure, fleet, forecast, ingest, movement, needs, places, rewards, stock
 from fleetflow.sources import intake
 from tests.conftest import DATA_DIR
 from tests.support import duck, same_rows
@@ -55,7 +55,8 @@ CHECK_SQL = {
     "dashboard_measures": dashboard.DASHBOARD_MEASURES_SQL, "trolley_position_history": movement.TROLLEY_POSITION_HISTORY_SQL,
     "reward_return_effect": rewards.REWARD_RETURN_EFFECT_SQL, "daily_fleet_run": fleet.DAILY_FLEET_RUN_SQL,
     "opening_stock_needs": needs.OPENING_STOCK_NEEDS_SQL, "stock_alert_periods": needs.STOCK_ALERT_PERIODS_SQL,
-    "coordinate_completion": places.COORDINATE_COMPLETION_SQL, "quarantine_recovery": ingest.QUARANTINE_RECOVERY_SQL,
+    "user_erasure": erasure.USER_ERASURE_SQL, "coordinate_completion": places.COORDINATE_COMPLETION_SQL,
+    "quarantine_recovery": ingest.QUARANTINE_RECOVERY_SQL,
     "restock_forecast_backtest": forecast.RESTOCK_FORECAST_BACKTEST_SQL,
 }
 

@@ -128,3 +128,22 @@ def test_overview_on_a_compacted_log_prunes_dates(spark, small_dir):
     assert fast.collect() == jobs.overview_kpis(spark, small_dir).collect()
     plan = re.sub(r"#\d+", "", fast._jdf.queryExecution().executedPlan().toString())
     assert "PartitionFilters: [isnotnull(event_date), (event_date >= 2026-06-29), (event_date <= 2026-06-30)]" in plan
+
+
+def test_erasure_keeps_totals_references_and_all_other_characters(spark, small_dir):
+    people = ["usr_0009e3779b1", "usr_0013c6ef362"]
+    out = fresh_dir(spark, "erased")
+    jobs.user_erasure(spark, small_dir, people, out)
+    before, after = Tables(spark, small_dir), Tables(spark, out)
+    assert after.users.count() == after.users.select("user_id").distinct().count() == before.users.count()
+    new = {r[0] for r in after.users.join(before.users, "user_id", "left_anti").select("user_id").collect()}
+    assert len(new) == 2
+    count = lambda t: sorted(r["count"] for r in t.trolley_events.groupBy("user_id").count().collect())
+    assert count(after) == count(before)
+    assert after.reward_ledger.join(after.users, "user_id", "left_anti").count() == before.reward_ledger.join(before.users, "user_id", "left_anti").count()
+    for old in people:  # put the one id back that stands for this person, and the payloads are the same as before
+        payloads = [r[0] for r in after.scan_intake.select("payload").collect()]
+        assert not any(f'"{old}"' in p for p in payloads)
+    plain = lambda t, ids: sorted(re.sub("|".join(ids), "somebody", r[0]) for r in t.scan_intake.select("payload").collect())
+    assert plain(after, new) == plain(before, people)
+    assert {r["changed_rows"] for r in jobs.user_erasure(spark, out, people).collect()} == {0}
