@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetflow.llm.text import mix, save, signed, slices, split_words, starts_within, window_hashes
+from fleetflow.llm.text import SLICE_BYTES, mix, save, signed, slices, split_words, starts_within, window_hashes
 
 WINDOW = 8
 ENOUGH = 13
@@ -68,10 +68,10 @@ def _classify(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, slot, title, ends, own
 
 
-def _templates(batches):
+def _templates(batches, slice_bytes: int):
     """Per slice: rows, offsets of template words, their hashes, those without regard to the words before, the words' own, slot flags, and the words."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", slice_bytes):
             offsets, words = split_words(part.column("text"))
             coded = words.dictionary_encode()
             at = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -94,7 +94,8 @@ def _hashes_at(values: np.ndarray, at: np.ndarray, width: int, first: np.ndarray
     return window_hashes(rows.ravel(), width)[::width]
 
 
-def _windows(texts: DataFrame, window: int, short: list[int], bits: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, window: int, short: list[int], bits: np.ndarray | None = None,
+             slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Template windows of ``texts`` (``id``, ``text``), with the values in their slots.
 
     Without a filter, texts are items: those shorter than a window give one window each.  With
@@ -125,7 +126,7 @@ def _windows(texts: DataFrame, window: int, short: list[int], bits: np.ndarray |
             yield at[hit], opened[hit], True
 
     def run(batches):
-        for part, offsets, hashes, alone, own, slot, (coded, kept) in _templates(batches):
+        for part, offsets, hashes, alone, own, slot, (coded, kept) in _templates(batches, slice_bytes):
             for width in (window, *short):
                 for at, found, opened in places(offsets, hashes, alone, own, slot, width):
                     row = np.searchsorted(offsets, at, side="right") - 1
@@ -153,18 +154,19 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, enough: int = ENOUGH) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, enough: int = ENOUGH, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Documents that hold an item of ``benchmark`` (``item_id``, ``text``).
 
     One row per document and item: ``doc_id``, ``item_id``, ``n_words`` of the longest aligned
     stretch, and ``changed``: whether any slot has another value than in the item.
+    Texts are read ``slice_bytes`` at a time; less takes less memory and more time.
     """
     items = save(_windows(benchmark.select(F.col("item_id").alias("id"), "text"), window, [*range(1, window)]), "items")
     first = items.groupBy("same").agg(F.min("id").alias("item_id"))
     known = save(items.join(first, "same").where(F.col("id") == F.col("item_id")).dropDuplicates(["same", "at"])
                  .select("item_id", "window", F.col("at").alias("item_at"), F.col("words").alias("item_words"), F.col("slots").alias("item_slots")), "windows")
     short = [r[0] for r in known.where(F.col("item_words") < window).select("item_words").distinct().collect()]
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), window, short, _filter(known))
+    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), window, short, _filter(known), slice_bytes)
     matched = found.join(known, "window").withColumn("diagonal", F.col("at") - F.col("item_at"))
     pair = F.explode(F.arrays_zip(F.col("places"), F.col("item_slots"), F.col("slots")))
     group = ["key", "id", "item_id", "diagonal"]
@@ -181,7 +183,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, en
             .agg(F.max("n_words").alias("n_words"), F.min(F.coalesce("changed", F.lit(False))).alias("changed")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` without documents that hold a benchmark item; rows without an id stay."""
-    found = save(contaminated(docs, benchmark).select(F.col("doc_id").alias(" found")).where("` found` is not null").distinct(), "contaminated")
+    found = save(contaminated(docs, benchmark, slice_bytes=slice_bytes).select(F.col("doc_id").alias(" found")).where("` found` is not null").distinct(), "contaminated")
     return docs.join(found, docs["doc_id"].cast("long") == found[" found"], "left_anti")

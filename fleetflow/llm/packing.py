@@ -41,6 +41,7 @@ POPULATION = 6
 GENERATIONS = 30
 WELL_FILLED = 0.98
 _CACHE = 900_000
+SLICE_BYTES = 6 << 20
 _AFTER = ".,!?;:$%&*#|)"
 _PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -96,7 +97,7 @@ def _encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
+def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``: every document's ids, cut only if longer than ``length``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file
 
@@ -104,7 +105,7 @@ def pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
         encoder = _encoder(shared.value)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 6 << 20):
+            for part in slices(batch, "text", slice_bytes):
                 rows = []
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids += end
@@ -223,13 +224,14 @@ def _pack(small: DataFrame, groups: int, length: int, level: int, scratch: Scrat
     return solved.groupBy("group").applyInPandas(settle, "row long, length long, sequence_id long, offset long, fill long")
 
 
-def pack(docs: DataFrame, vocabulary_path: str | None = None, length: int = LENGTH) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_path: str | None = None, length: int = LENGTH, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """One row per piece: where its ids start in the document, and its place in a sequence of ``length`` ids at most.
 
-    The tokens of the vocabulary at ``vocabulary_path`` must not cross white space.
+    The tokens of the vocabulary at ``vocabulary_path`` must not cross white space.  Texts are read
+    ``slice_bytes`` at a time; less takes less memory and more time.
     """
     with Scratch(docs.sparkSession) as scratch:
-        cut = scratch.save(pieces(docs, vocabulary(vocabulary_path), length).select(F.monotonically_increasing_id().alias("row"), "*"), "pieces")
+        cut = scratch.save(pieces(docs, vocabulary(vocabulary_path), length, slice_bytes).select(F.monotonically_increasing_id().alias("row"), "*"), "pieces")
         placed = cut.where(F.col("length") == length).select(
             "row", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
         rest, level = cut.where(F.col("length") < length).select("row", "length"), 0
