@@ -26,6 +26,10 @@ from fleetflow.llm.jobs import read
 from fleetflow.llm.text import save
 
 
+# One Python worker serves all stages in turn and keeps some memory of each, so the last two read texts in smaller slices.
+LEAK_SLICE, PACKING_SLICE = 1 << 20, 2 << 20
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return toxicity.drop_toxic(docs, read(spark, tables_dir, "labels"))
 
@@ -39,11 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return decontamination.drop_contaminated(docs, read(spark, tables_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read(spark, tables_dir, "benchmark"), LEAK_SLICE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack(docs)
+    return packing.pack(docs, slice_bytes=PACKING_SLICE)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
