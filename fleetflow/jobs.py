@@ -8,7 +8,6 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from functools import reduce
 
