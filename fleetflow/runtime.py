@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -70,3 +70,8 @@ def date_lit(value) -> Column:
     if isinstance(value, str):
         value = date.fromisoformat(value)
     return F.lit(value)
+
+
+def deal(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Rows shuffled by ``keys`` into ``partitions`` parts, or into as many as Spark chooses."""
+    return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetflow.runtime import ts_lit
+from fleetflow.runtime import deal, ts_lit
 
 COORD = T.DecimalType(10, 7)
 DWELL = T.DecimalType(18, 1)
 
+TASK_ROWS = 250_000  # scans that one task of a shuffle of the log holds in memory
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -164,6 +166,7 @@ class Tables:
         self.root = root.rstrip("/")
         self.compacted_log = compacted_log
         self._cache: dict[str, DataFrame] = {}
+        self._partitions: dict[str, int | None] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -221,6 +224,19 @@ def raw_event_log(tables: Tables, columns: list[str] | None = None) -> DataFrame
     return pick(v2).unionByName(pick(v1))
 
 
+def log_partitions(tables: Tables) -> int | None:
+    """How many partitions a shuffle of the scan log needs so that a task's memory does not grow with the log.
+
+    Spark sizes partitions by their compressed bytes, which says little about the memory of a hash table or a sort over
+    repetitive ids.  A log that fills few tasks is left to Spark (None).  Row counts come from the Parquet footers.
+    """
+    if "log" not in tables._partitions:
+        needed = -(-raw_event_log(tables, ["event_id"]).count() // TASK_ROWS)
+        usual = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+        tables._partitions["log"] = max(needed, usual) if needed > tables.spark.sparkContext.defaultParallelism else None
+    return tables._partitions["log"]
+
+
 def event_log(tables: Tables, columns: list[str] | None = None, where=None) -> DataFrame:
     """The scan log: both event tables, one row per ``event_id``.
 
@@ -237,7 +253,7 @@ def event_log(tables: Tables, columns: list[str] | None = None, where=None) -> D
     log = raw_event_log(tables, cols)
     if where is not None:
         log = log.where(where)
-    return log if tables.compacted_log else log.repartition("event_id").distinct()
+    return log if tables.compacted_log else deal(log, log_partitions(tables), "event_id").distinct()
 
 
 def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:

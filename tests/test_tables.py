@@ -1,11 +1,13 @@
 """Table defaults, role filters, strict intake and grouped dashboard measures."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetflow import jobs
 from fleetflow.operators.policy import rows_for_role
 from fleetflow.plans import activity
 from fleetflow.runtime import fresh_dir
+from fleetflow.sources import tables as stored
 from fleetflow.sources.tables import Tables, with_table_defaults
 from tests.fixture import tables
 
@@ -80,3 +82,19 @@ def test_insert_rules_by_role(spark):
     assert ids("service_role") == [1, 2, 3, 4]
     assert ids("Anon") == [] and ids("anon", "locations") == []
     assert ids("service_role", "reward_ledger") == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("report", ["log"])
+def test_a_task_holds_no_more_of_a_longer_log(spark, tmp_path, monkeypatch, report):
+    # made-up scans: 50 trolleys, picked up and returned in turn at changing places
+    scans = spark.range(4_000).select(
+        F.col("id").alias("event_id"), F.format_string("T%d", F.col("id") % 50).alias("trolley_id"), F.lit("U1").alias("user_id"),
+        (F.col("id") % 7).alias("location_id"), F.when(F.col("id") % 100 < 50, "pickup").otherwise("dropoff").alias("action"),
+        F.timestamp_seconds(1_770_000_000 + 60 * F.col("id")).alias("event_ts"))
+    for name, rows in (("trolley_events", scans), ("trolley_events_v1", scans.limit(0))):
+        with_table_defaults(rows, name, "2026-05-01").write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(stored, "TASK_ROWS", 100)
+    t = Tables(spark, str(tmp_path))
+    found = stored.event_log(t) if report == "log" else getattr(jobs, report)(t.spark, t)
+    largest = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert found.count() >= 1_900 and largest <= 250
