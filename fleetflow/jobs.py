@@ -23,7 +23,7 @@ from fleetflow.runtime import fresh_dir
 from fleetflow.sources import sinks
 from fleetflow.sources import tables as tables_mod
 from fleetflow.sources.intake import scan_payload_parse as _parse
-from fleetflow.sources.tables import SCHEMAS, Tables, event_log, raw_event_log, upgrade_events
+from fleetflow.sources.tables import SCHEMAS, Tables, event_log, log_partitions, raw_event_log, upgrade_events
 
 DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
 
@@ -195,7 +195,7 @@ def redistribution_plan(spark, tables_dir):
 # ---------------------------------------------------------------- dwell
 
 def _dwell(t: Tables) -> DataFrame:
-    return dwell.dwell_times(raw_event_log(t, ACTIVITY_COLS), deduplicated=False)
+    return dwell.dwell_times(raw_event_log(t, ACTIVITY_COLS), deduplicated=False, partitions=log_partitions(t))
 
 
 def dwell_times(spark, tables_dir):

@@ -23,11 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetflow.runtime import deal
+
 HOUR_MICROS = 3_600_000_000
 
 
 def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anchor, is_probe,
-                        carry: list[str], bucket_micros: int = HOUR_MICROS, dedupe: bool = False) -> DataFrame:
+                        carry: list[str], bucket_micros: int = HOUR_MICROS, dedupe: bool = False,
+                        partitions: int | None = None) -> DataFrame:
     """Probe rows with a struct ``match`` of the newest anchor strictly earlier in ``ts``.
 
     Anchors at the same instant as the probe never match (probes sort before anchors at
@@ -38,14 +41,14 @@ def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anch
 
     ``dedupe=True`` removes identical rows (replayed copies) on the same hash
     partitioning the window needs: copies share key and bucket, so de-duplication costs
-    no shuffle of its own.
+    no shuffle of its own.  ``partitions`` sets how many parts the rows are then dealt into.
     """
     cols = [ts, tiebreak] + [c for c in carry if c not in (ts, tiebreak)]
     anchor = F.when(is_anchor, F.struct(*[F.col(c) for c in cols]))
     keyed = df.where(F.col(key).isNotNull())
     bucketed = keyed.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
     if dedupe:
-        bucketed = bucketed.repartition(key, "_bucket").distinct()
+        bucketed = deal(bucketed, partitions, key, "_bucket").distinct()
     tagged = bucketed.select("*", is_anchor.alias("_is_anchor"), is_probe.alias("_is_probe"),
                              anchor.alias("_anchor"))
 

@@ -14,19 +14,19 @@ DWELL_COLUMNS = ["dropoff_event_id", "trolley_id", "user_id", "location_id", "pi
                  "dwell_minutes", "pickup_location_id"]
 
 
-def dwell_times(log: DataFrame, deduplicated: bool = True) -> DataFrame:
+def dwell_times(log: DataFrame, deduplicated: bool = True, partitions: int | None = None) -> DataFrame:
     """Each dropoff matched to the latest strictly earlier pickup of the same trolley.
 
     Users and gaps do not matter and several dropoffs may share a pickup; a pickup at
     the same instant never matches and tied pickups go to the highest event id.
     Unmatched dropoffs are absent.  Minutes are rounded on UTC instants.  Pass the raw
     log with ``deduplicated=False``: replayed copies are then dropped inside the match,
-    on the partitioning it needs anyway.
+    on the partitioning it needs anyway, in as many ``partitions`` as given.
     """
     ev = log.select("event_id", "trolley_id", "user_id", "location_id", "action", "event_ts")
     matched = latest_prior_anchor(ev, "trolley_id", "event_ts", "event_id",
                                   is_anchor=F.col("action") == "pickup", is_probe=F.col("action") == "dropoff",
-                                  carry=["location_id"], dedupe=not deduplicated)
+                                  carry=["location_id"], dedupe=not deduplicated, partitions=partitions)
     m = F.col("match")
     return (matched.where(m.isNotNull())
             .select(F.col("event_id").alias("dropoff_event_id"), "trolley_id", "user_id", "location_id",
