@@ -631,7 +631,11 @@ def dashboard_measures(spark, tables_dir):
 
 
 def trolley_position_history(spark, tables_dir):
-    return movement.trolley_position_history(_log(spark, tables_dir, ["trolley_id", "location_id", "event_ts"]))
+    return _positions(_t(spark, tables_dir))
+
+
+def _positions(t: Tables) -> DataFrame:
+    return movement.trolley_position_history(raw_event_log(t, ["event_id", "trolley_id", "location_id", "event_ts"]), log_partitions(t))
 
 
 def fleet_utilisation(spark, tables_dir, date_from="2025-07-01", date_to="2026-06-30"):
@@ -663,6 +667,6 @@ def opening_stock_needs(spark, tables_dir, date_from="2026-01-01", date_to="2026
 
 def stock_alert_periods(spark, tables_dir, date_from="2026-01-01", date_to="2026-06-30"):
     t = _t(spark, tables_dir)
-    history = movement.trolley_position_history(event_log(t, ["trolley_id", "location_id", "event_ts"]))
+    history = _positions(t)
     restocks = ingest.validate_restocks(t.restock_requests, t.locations)
     return needs.stock_alert_periods(history, t.trolleys, t.locations, restocks, date_from, date_to)

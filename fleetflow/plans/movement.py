@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from fleetflow.functions.timefn import MICROS_PER_HOUR, local_date, local_day_bounds, local_hour
 from fleetflow.plans.sql import LOG_CTE
 from fleetflow.plans.stock import ACTIVE
+from fleetflow.runtime import deal
 
 
-def trolley_position_history(log: DataFrame) -> DataFrame:
+def trolley_position_history(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """Periods without gaps: where each trolley was from when to when, and how often it was scanned there.
 
     A trolley's instants are reduced to one row each; of several events at one instant the highest id
     says where the trolley was.  Stays are then found inside each clock hour and joined up through a summary of one
     row per trolley and hour: an hour's first stay may go on from the hour before, and its last one ends
     with the next start in a later hour.  So a trolley with a large share of all scans is spread over many tasks.
+
+    ``log`` may hold replayed copies: one shuffle by trolley and hour, into as many ``partitions`` as given, serves to drop them and to find the stays.
     """
     key = ["trolley_id", "hour"]
-    instants = log.groupBy("trolley_id", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR)).alias("hour"), "event_ts").agg(
+    scans = log.select("event_id", "trolley_id", "location_id", "event_ts", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR)).alias("hour"))
+    instants = deal(scans, partitions, *key).distinct().groupBy(*key, "event_ts").agg(
         F.max(F.struct("event_id", "location_id"))["location_id"].alias("location_id"), F.count(F.lit(1)).alias("scans"))
     inside = Window.partitionBy(*key).orderBy("event_ts")
     moved = (F.row_number().over(inside) == 1) | ~F.lag("location_id").over(inside).eqNullSafe(F.col("location_id"))

@@ -84,7 +84,7 @@ def test_insert_rules_by_role(spark):
     assert ids("service_role", "reward_ledger") == [1, 2, 3, 4]
 
 
-@pytest.mark.parametrize("report", ["log", "dwell_times"])
+@pytest.mark.parametrize("report", ["log", "dwell_times", "trolley_position_history"])
 def test_a_task_holds_no_more_of_a_longer_log(spark, tmp_path, monkeypatch, report):
     # made-up scans: 50 trolleys, picked up and returned in turn at changing places
     scans = spark.range(4_000).select(
