@@ -34,9 +34,9 @@ class EpochTable:
         return epoch in self._numbers("epoch")
 
     def write(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> None:
-        """Write one epoch unless it is there.  With ``partition_by`` the rows are first range-partitioned on
-        those columns, so each partition folder gets few files (a busy value is still split
-        across tasks) instead of one file per task per folder."""
+        """Write one epoch unless it is there.  With ``partition_by`` the rows are first shuffled by
+        those columns, so each partition folder gets one file instead of one per task.  The shuffle is by
+        hash, because ranges would have to be sampled, which computes all rows of the epoch twice."""
         self._write(df, "epoch", epoch, partition_by)
 
     def _write(self, df: DataFrame, kind: str, number: int, partition_by: list[str] | None) -> None:
@@ -44,7 +44,7 @@ class EpochTable:
             return
         out = df.select(*[f.name for f in self.schema.fields])
         if partition_by:
-            out = out.repartitionByRange(*partition_by)
+            out = out.repartition(*partition_by)
         write_marked(out, f"{self.path}/{kind}={number:012d}", partition_by)
 
     def upsert(self, df: DataFrame, epoch: int, keys: list[str], partition_by: list[str] | None = None) -> None:

@@ -6,6 +6,8 @@ The ledger rows and scans are made up for the tests.
 import re
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from fleetflow.runtime import fresh_dir
 from fleetflow.sources.tables import SCHEMAS
 from fleetflow.streaming import jobs as streams
@@ -81,3 +83,21 @@ def test_a_late_pickup_and_a_late_return_are_matched(spark):
                                   {"availableNow": True}).awaitTermination()
         found = streams.dwell_times_table(spark, f"{root}/out").collect()
         assert {(r["dropoff_event_id"], r["pickup_location_id"]) for r in found} == pairs
+
+
+def test_a_write_in_folders_computes_its_rows_once(spark, tmp_path):
+    """However costly the rows of a batch are, no extra pass looks for the bounds of its folders."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100, numPartitions=4).select(F.col("id").alias("n"), (F.col("id") % 8).alias("bucket"))
+    table = EpochTable(spark, str(tmp_path / "table"), rows.schema)
+    table.write(rows.mapInArrow(count, rows.schema), 0, partition_by=["bucket"])
+    assert computed.value == 100
+    assert sorted(r["n"] for r in table.read().collect()) == list(range(100))
+    folders = list((tmp_path / "table").glob("epoch=*/bucket=*"))
+    assert len(folders) == 8 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
