@@ -294,7 +294,7 @@ def start_stock_history(events: DataFrame, trolleys: Reader, store_dir: str, out
         new = stock.day_ends(batch, key).persist()
         before = (ends.current(key, upto=epoch - 1, where=_in_batch(new, "bucket"))
                   .join(new.select("trolley_id").distinct(), "trolley_id", "left_semi"))
-        after = stock.day_ends(before.unionByName(new), key)
+        after = stock.day_ends(before.unionByName(new), key).persist()
         put, taken = (stock.stock_changes(e, date_from, date_to) for e in (after, before))
         changes = (put.union(taken.withColumn("delta", -F.col("delta"))).groupBy("location_id", "d")
                    .agg(F.sum("delta").alias("delta")).where("delta != 0"))
@@ -306,6 +306,7 @@ def start_stock_history(events: DataFrame, trolleys: Reader, store_dir: str, out
         counts.upsert(revised.join(known, ["stock_date", "location_id"], "left")
                       .withColumn("trolleys", F.coalesce("trolleys", F.lit(0)) + F.col("more")), epoch, ["stock_date", "location_id"])
         ends.upsert(after.join(new, key, "left_semi"), epoch, key, partition_by=["bucket"])
+        after.unpersist()
         new.unpersist()
 
     return _start(events, _persisted(handle), checkpoint, trigger)
