@@ -63,6 +63,15 @@ def test_likelihoods_count_exactly_and_beat_single_words(spark):
     assert all(r["train_tokens"] == r["n_known"] == 0 and math.isfinite(r["score"]) for r in unseen)
 
 
+def test_rare_words_tell_what_follows_them(spark):
+    """Made-up words, all rare and alike in their endings, of which every second one follows from the one before."""
+    rng = random.Random(6)
+    texts = [" ".join(f"a{i}xxxx b{i}xxxx" for i in rng.choices(range(400), k=40)) for _ in range(300)]
+    docs = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 0)
+    held = [r for r in suffix_tree.score(docs).collect() if r["held_out"]]
+    assert len(held) == 60 and sum(r["score"] for r in held) > 0.72 * sum(r["base_score"] for r in held)
+
+
 def test_next_classes_have_probability_one(spark):
     docs = documents(spark, [prose(i % 7, 60) for i in range(60)]).withColumn("held_out", F.lit(False))
     blocks = suffix_tree._encode(docs)
