@@ -41,7 +41,8 @@ def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anch
 
     ``dedupe=True`` removes identical rows (replayed copies) on the same hash
     partitioning the window needs: copies share key and bucket, so de-duplication costs
-    no shuffle of its own.  ``partitions`` sets how many parts the rows are then dealt into.
+    no shuffle of its own.  ``partitions`` sets how many parts the rows are then dealt into,
+    and likewise the buckets' newest anchors, of which there can be nearly as many.
     """
     cols = [ts, tiebreak] + [c for c in carry if c not in (ts, tiebreak)]
     anchor = F.when(is_anchor, F.struct(*[F.col(c) for c in cols]))
@@ -62,6 +63,8 @@ def latest_prior_anchor(df: DataFrame, key: str, ts: str, tiebreak: str, is_anch
 
     # 2. newest anchor per bucket, carried forward across buckets of the same key
     per_bucket = local.select(key, "_bucket", "_newest").distinct()
+    if partitions:
+        per_bucket = deal(per_bucket, partitions, key)
     across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(key, "_bucket", F.last("_newest", ignorenulls=True).over(across).alias("_carried"))
 

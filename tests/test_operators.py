@@ -1,6 +1,7 @@
 """Operators against brute-force versions on small invented data, odd rows included."""
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -55,6 +56,16 @@ def test_asof_matches_brute_force_with_ties_and_bucket_edges(spark):
         assert got == expect
 
 
+def test_asof_deals_every_shuffle_into_the_given_partitions(spark):
+    df = spark.createDataFrame([(i, f"t{i % 9}", T0 + timedelta(minutes=i), i % 2 == 0) for i in range(200)],
+                               "event_id long, trolley_id string, event_ts timestamp, is_pickup boolean")
+    out = latest_prior_anchor(df, "trolley_id", "event_ts", "event_id", F.col("is_pickup"), ~F.col("is_pickup"),
+                              carry=[], dedupe=True, partitions=37)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)) == {"37"}
+    assert out.where("match IS NOT NULL").count() == 96  # all returns but four have the pickup nine minutes before
+
+
 def _greedy(stores):
     moves = {}
     for store, locs in stores.items():
