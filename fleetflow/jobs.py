@@ -640,7 +640,8 @@ def _positions(t: Tables) -> DataFrame:
 
 def fleet_utilisation(spark, tables_dir, date_from="2025-07-01", date_to="2026-06-30"):
     t = _t(spark, tables_dir)
-    return movement.fleet_utilisation(_dwell(t), t.trolleys, date.fromisoformat(date_from), date.fromisoformat(date_to))
+    return movement.fleet_utilisation(_dwell(t), t.trolleys, date.fromisoformat(date_from), date.fromisoformat(date_to),
+                                      log_partitions(t))
 
 
 def reward_return_effect(spark, tables_dir):

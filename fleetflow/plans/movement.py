@@ -64,20 +64,22 @@ SELECT trolley_id, location_id, valid_from, lead(valid_from) OVER (PARTITION BY
 """
 
 
-def fleet_utilisation(dwell: DataFrame, trolleys: DataFrame, date_from, date_to) -> DataFrame:
+def fleet_utilisation(dwell: DataFrame, trolleys: DataFrame, date_from, date_to, partitions: int | None = None) -> DataFrame:
     """Per clock hour of the local days: active trolleys out between a pickup and its matched return, and their share.
 
     A trip counts in each hour that it touches, a trolley once an hour.  Trips become one
     change up and one down, after hours that an earlier trip of the trolley covers are taken
-    off, so long trips cost no more than short ones.
+    off, so long trips cost no more than short ones.  ``partitions`` sets how many parts the trips are dealt into.
     """
     start, end = (int(t.timestamp()) // 3600 for t in (local_day_bounds(date_from)[0], local_day_bounds(date_to)[1] - timedelta(hours=1)))
     active = trolleys.where(F.col("status") == ACTIVE).select("trolley_id")
     fleet = active.count()
     hour = lambda micros: F.floor(micros / F.lit(MICROS_PER_HOUR))
     trips = (dwell.join(active, "trolley_id", "left_semi")
-             .select("trolley_id", hour(F.unix_micros("pickup_ts")).alias("a"), hour(F.unix_micros("dropoff_ts") - 1).alias("b"))
-             .groupBy("trolley_id", "a").agg(F.max("b").alias("b")))
+             .select("trolley_id", hour(F.unix_micros("pickup_ts")).alias("a"), hour(F.unix_micros("dropoff_ts") - 1).alias("b")))
+    if partitions:
+        trips = deal(trips, partitions, "trolley_id")
+    trips = trips.groupBy("trolley_id", "a").agg(F.max("b").alias("b"))
     earlier = Window.partitionBy("trolley_id").orderBy("a").rowsBetween(Window.unboundedPreceding, -1)
     own = (trips.withColumn("a", F.greatest(F.col("a"), F.max("b").over(earlier) + 1, F.lit(start)))
            .where((F.col("a") <= F.col("b")) & (F.col("a") <= end)))

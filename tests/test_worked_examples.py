@@ -128,6 +128,13 @@ def test_hours_out_across_the_clock_change(spark, fx):
     assert {r["share"] for r in out} == {0, 1 / 21}
 
 
+def test_hours_out_are_the_same_in_any_number_of_partitions(spark, fx):
+    trips = dwell.dwell_times(fx["trolley_events"])
+    few, many = (movement.fleet_utilisation(trips, fx["trolleys"], date(2026, 4, 3), date(2026, 4, 6), partitions=n) for n in (None, 29))
+    assert "hashpartitioning(trolley_id" in (plan := many._jdf.queryExecution().executedPlan().toString()) and ", 29)" in plan
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_ledger_repair_pays_each_dropoff_once(spark, fx):
     ev = fx["trolley_events"]
     row = lambda i, user, trolley, points, event: (i, user, trolley, points, "trolley_dropoff", event, CREATED)
