@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import string
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -43,6 +45,7 @@ WELL_FILLED = 0.98
 _CACHE = 900_000
 SLICE_BYTES = 6 << 20
 _AFTER = ".,!?;:$%&*#|)"
+_LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x180) if chr(c).isalpha())
 _PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -58,34 +61,55 @@ class Encoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Letters and the punctuation after them are separate tokens, so each is encoded once for all its pairs."""
-        known, parts = self.known, []
-        for word in words:
-            letters = word.rstrip(_AFTER)
-            parts.append((letters.lower(), word[len(letters):]) if letters.isalpha() and letters.isascii() else (word, ""))
-        new = list({p for pair in parts for p in pair}.difference(known))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
+        pieces = {letter: self._pieces(letter) for letter in _LETTERS}
+        self.pieces = {ord(letter): own[0] for letter, own in pieces.items() if len(own) == 1}
+        self.letters = "".join(map(chr, self.pieces))
+        if self._pieces(self.letters + _AFTER) != [self.letters.translate(self.pieces), _AFTER]:
+            self.letters = ""  # this vocabulary cuts words in other places
+        self.is_plain = re.compile(f"[{self.letters}]+" if self.letters else "(?!)").fullmatch
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the vocabulary's own rules make of a text before its tokens are looked for."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
+
+    def _learn(self, parts: list[str]) -> None:
+        """A run of letters is one piece whose letters are known, so it skips the rules that all other text needs."""
+        known, tokens, rest = self.known, self.model.tokenize, []
+        for part in parts:
+            if self.is_plain(part):
+                known[part] = array("I", [token.id for token in tokens(part.translate(self.pieces))]).tobytes()
+            else:
+                rest.append(part)
+        for at in range(0, len(rest), 10_000):
+            some = rest[at:at + 10_000]
             known.update(zip(some, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        known.update((word, known[letters] + known[after]) for word, (letters, after) in zip(words, parts))
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _ids(self, parts: pa.Array) -> pa.Array:
         if len(self.known) > _CACHE:
             self.known.clear()
-        ids = list(map(self.known.get, words))
-        new = [word for word, own in zip(words, ids) if own is None]
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        new = [part for part, own in zip(distinct, ids) if own is None]
         if new:
             self._learn(new)
-            ids = list(map(self.known.__getitem__, words))
-        return ids
+            ids = list(map(self.known.__getitem__, distinct))
+        return pa.array(ids, pa.large_binary()).take(coded.indices)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text.  Letters and the punctuation after them are separate tokens, so each is encoded once for all its pairs."""
         offsets, words = split_words(texts)
         coded = words.dictionary_encode()
-        ids = pa.array(self._words(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        distinct = coded.dictionary
+        after = pc.utf8_ltrim(distinct, self.letters)
+        cut = pc.equal(pc.binary_length(pc.ascii_ltrim(after, _AFTER)), 0)  # letters, then only such punctuation
+        letters = pc.if_else(cut, pc.ascii_rtrim(distinct, _AFTER), distinct)
+        pairs = pc.binary_join_element_wise(self._ids(letters), self._ids(pc.if_else(cut, after, "")), pa.scalar(b"", pa.large_binary()))
+        ids = pairs.take(coded.indices)
         ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False))])[offsets]
         data = ids.buffers()[2].to_pybytes() if len(ids) else b""
         return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]

@@ -4,7 +4,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
 from fleetflow.llm import decontamination, packing, pages
@@ -98,6 +100,34 @@ def test_packing_keeps_every_id_and_fills_sequences(spark):
     assert packing.pack(documents(spark, [])).count() == 0
 
 
+class Counting:
+    """A tokenizer that notes which texts went through all its rules."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.seen = tokenizer, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.seen += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_words_of_letters_skip_the_rules_for_other_text():
+    encoder = packing.Encoder(packing.vocabulary())
+    plain = encoder.tokenizer
+    encoder.tokenizer = Counting(plain)
+    texts = [f"{prose(2, 300)} Garçon, ÉTÉ!! straße... 4x4 a.b İ, don't e\u0301te\u0301 <|endoftext|>.", "İ.İ, \u0130\u0307!", None]
+    whole = plain.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in whole]
+    assert not any(part.isalpha() and "İ" not in part for part in encoder.tokenizer.seen)
+
+
+def test_vocabularies_may_tell_upper_case_from_lower():
+    tokenizer = Tokenizer(models.BPE({"a": 0, "A": 1, ",": 2, "aA": 3}, [("a", "A")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Punctuation("contiguous")])
+    ids, = packing.Encoder(tokenizer.to_str()).encode(pa.array(["aA AA, a,"]))
+    assert np.frombuffer(ids, "<u4").tolist() == [3, 1, 1, 2, 0, 2]
+
+
 @pytest.mark.parametrize("sizes", [[300] * 50, [51, 49] * 40, [1]])
 def test_evolved_packings_are_complete(sizes):
     length = 300 if 300 in sizes else 100
