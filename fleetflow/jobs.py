@@ -612,7 +612,7 @@ def restock_forecast_backtest(spark, tables_dir, as_of=DEFAULT_AS_OF, weeks: int
 def location_turnover(spark, tables_dir):
     t = _t(spark, tables_dir)
     log = event_log(t, ACTIVITY_COLS)
-    return dwell.location_turnover(log, _dwell(t))
+    return dwell.location_turnover(log, _dwell(t), log_partitions(t))
 
 
 def trolley_dwell_by_user(spark, tables_dir):

@@ -9,6 +9,7 @@ from fleetflow.functions.numeric import minutes_tenths
 from fleetflow.functions.timefn import local_date, micros_between
 from fleetflow.operators.asof import latest_prior_anchor
 from fleetflow.plans.sql import LOG_CTE
+from fleetflow.runtime import deal
 
 DWELL_COLUMNS = ["dropoff_event_id", "trolley_id", "user_id", "location_id", "pickup_ts", "dropoff_ts",
                  "dwell_minutes", "pickup_location_id"]
@@ -133,23 +134,28 @@ def approx_dwell_quantiles(dwell: DataFrame, locations: DataFrame, k: int = 2_00
             .orderBy(F.asc_nulls_last("zone")))
 
 
-def location_turnover(log: DataFrame, dwell: DataFrame) -> DataFrame:
+def location_turnover(log: DataFrame, dwell: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per location and local day: trips started (pickups), trips ended (dropoffs), how many of
     those returns were matched to a pickup, and their mean minutes out (NULL when none).
 
-    Both inputs are aggregated to (location, day) before they are joined, so the join is
-    between two small tables whatever the size of the log.
+    Both inputs are aggregated to (location, day) before they are joined.  There can be nearly
+    as many of these as scans, so ``partitions`` sets how many parts they are dealt into.
     """
-    flows = (log.groupBy("location_id", local_date("event_ts").alias("event_date"))
+    day = ["location_id", "event_date"]
+
+    def dated(rows: DataFrame, ts: str, *columns: str) -> DataFrame:
+        rows = rows.select("location_id", local_date(ts).alias("event_date"), *columns)
+        return deal(rows, partitions, *day) if partitions else rows
+
+    flows = (dated(log, "event_ts", "action").groupBy(*day)
              .agg(F.count_if(F.col("action") == "pickup").alias("pickups"),
                   F.count_if(F.col("action") == "dropoff").alias("dropoffs")))
-    returns = (dwell.groupBy("location_id", local_date("dropoff_ts").alias("event_date"))
+    returns = (dated(dwell, "dropoff_ts", "dwell_minutes").groupBy(*day)
                .agg(F.count(F.lit(1)).alias("matched_returns"), F.sum("dwell_minutes").alias("_s")))
-    out = flows.join(returns, ["location_id", "event_date"], "left")
-    return (out.select("location_id", "event_date", "pickups", "dropoffs",
-                       F.coalesce(F.col("matched_returns"), F.lit(0)).cast("long").alias("matched_returns"),
-                       (F.col("_s").cast("double") / F.col("matched_returns")).alias("mean_dwell_minutes"))
-            .orderBy("location_id", "event_date"))
+    out = flows.join(returns, day, "left").select(
+        *day, "pickups", "dropoffs", F.coalesce(F.col("matched_returns"), F.lit(0)).cast("long").alias("matched_returns"),
+        (F.col("_s").cast("double") / F.col("matched_returns")).alias("mean_dwell_minutes"))
+    return out.repartitionByRange(partitions, *day).sortWithinPartitions(*day) if partitions else out.orderBy(*day)
 
 
 LOCATION_TURNOVER_SQL = f"""

@@ -135,6 +135,14 @@ def test_hours_out_are_the_same_in_any_number_of_partitions(spark, fx):
     assert sorted(few.collect()) == sorted(many.collect())
 
 
+def test_location_days_are_the_same_in_any_number_of_partitions(spark, fx):
+    trips = dwell.dwell_times(fx["trolley_events"])
+    few, many = (dwell.location_turnover(fx["trolley_events"], trips, n) for n in (None, 29))
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(location_id") == plan.count("29), REPARTITION_BY_NUM") - 1 == 2  # the third one sorts
+    assert few.collect() == many.collect() != []
+
+
 def test_ledger_repair_pays_each_dropoff_once(spark, fx):
     ev = fx["trolley_events"]
     row = lambda i, user, trolley, points, event: (i, user, trolley, points, "trolley_dropoff", event, CREATED)
