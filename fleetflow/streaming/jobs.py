@@ -229,7 +229,7 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
     Trolleys are dealt into ``BUCKETS`` folders.  Of each trolley a small table holds its newest scan and its newest
     pickup.  A batch reads that table's rows in the buckets of its trolleys.  If a trolley's new scans are newer
     than all stored ones, the newest pickup is all that its past adds, and its stored scans are not read.  Only for
-    late scans are the trolley's stored scans read, again from its bucket alone: those from the first late
+    late scans are the trolley's scans of earlier batches read, again from its bucket alone: those from the first late
     scan on, plus the newest pickup before it.  Matches are upserted by dropoff id and never withdrawn,
     because scans are only added.
     """
@@ -245,25 +245,30 @@ def start_dwell_times(events: DataFrame, store_dir: str, out_dir: str, checkpoin
                 .select(*keys, "p.*", F.lit("pickup").alias("action")))
 
     def handle(df: DataFrame, epoch: int) -> None:
-        batch = df.select(*cols).withColumn("bucket", _bucket("trolley_id"))
+        batch = df.withColumn("bucket", _bucket("trolley_id"))
         store.write(batch, epoch, partition_by=["bucket"])
         known = newest.current(key, upto=epoch - 1, where=_in_batch(batch, "bucket"))
         touched = (batch.groupBy(*key).agg(F.min("event_ts").alias("since"), F.max("event_ts").alias("until"))
                    .join(known, key, "left").persist())
         late = touched.where("last_ts >= since").select(*key, "since")
-        past = store.read(before_epoch=epoch + 1).where(_in_batch(late, "bucket")).join(late, key)
+        past = store.read(before_epoch=epoch).where(_in_batch(late, "bucket")).join(late, key)
+        # the match goes over its scans twice; the few it needs of the past are kept, so that the store is not read again
+        needed = (past.where("event_ts >= since").select(*cols)
+                  .unionByName(pickups(past.where("event_ts < since"), ["trolley_id"]).select(*cols)).persist())
         calm = touched.where("last_ts IS NULL OR last_ts < since")
         carried = touched.where("event_id IS NOT NULL").withColumn("action", F.lit("pickup"))
-        scans = [batch.join(calm, key, "left_semi"), carried.join(calm, key, "left_semi"),
-                 past.where("event_ts >= since"), pickups(past.where("event_ts < since"), ["trolley_id"])]
+        # scans without a time cannot be placed among late ones
+        scans = [batch.where("event_ts IS NOT NULL"), batch.where("event_ts IS NULL").join(calm, key, "left_semi"),
+                 carried.join(calm, key, "left_semi"), needed]
         scans = reduce(DataFrame.unionByName, [s.select(*cols) for s in scans])
         table.upsert(dwell.dwell_times(scans, deduplicated=False), epoch, ["dropoff_event_id"])
         latest = pickups(carried.select(*cols, "bucket").unionByName(batch), key).drop("action")
         newest.upsert(touched.select(*key, F.greatest("last_ts", "until").alias("last_ts")).join(latest, key, "left"),
                       epoch, key, partition_by=["bucket"])
+        needed.unpersist()
         touched.unpersist()
 
-    return _start(events, _persisted(handle), checkpoint, trigger)
+    return _start(events.select(*cols), _persisted(handle), checkpoint, trigger)
 
 
 def dwell_times_table(spark: SparkSession, out_dir: str) -> DataFrame:

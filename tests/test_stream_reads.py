@@ -85,6 +85,47 @@ def test_a_late_pickup_and_a_late_return_are_matched(spark):
         assert {(r["dropoff_event_id"], r["pickup_location_id"]) for r in found} == pairs
 
 
+def scan(i, trolley, action, minute):
+    at = None if minute is None else T0 + timedelta(minutes=minute)
+    return i, trolley, "S1", i, action, at, None, None, T0, "good", "app_user", None
+
+
+def match_batches(spark, root, *batches):
+    """Pairs of dropoff and pickup after the batches arrived one by one."""
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["trolley_events"]).write.parquet(f"{root}/in/{number}")
+        streams.start_dwell_times(streams.event_stream(spark, f"{root}/in/*"), f"{root}/store", f"{root}/out", f"{root}/checkpoint",
+                                  {"availableNow": True}).awaitTermination()
+    return {(r["dropoff_event_id"], r["pickup_location_id"]) for r in streams.dwell_times_table(spark, f"{root}/out").collect()}
+
+
+def test_late_scans_read_each_stored_scan_twice_at_most(spark, monkeypatch):
+    """Once for the scans behind the late one and once for the newest pickup before it; the batch itself is at hand."""
+    seen, read = spark.sparkContext.accumulator(0), EpochTable.read
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counted(table, *args, **kwargs):
+        stored = read(table, *args, **kwargs)
+        return stored.mapInArrow(count, stored.schema)
+
+    monkeypatch.setattr(EpochTable, "read", counted)
+    stored = [scan(i, "K1", "pickup" if i % 2 else "dropoff", 10 * i) for i in range(1, 21)]
+    pairs = match_batches(spark, fresh_dir(spark, "late-reads"), stored, [scan(21, "K1", "pickup", 195), scan(22, "K1", "dropoff", 300)])
+    assert pairs == {(i, i - 1) for i in range(2, 20, 2)} | {(20, 21), (22, 21)}
+    assert 0 < seen.value <= 2 * len(stored)
+
+
+def test_pickups_without_a_time_match_only_for_trolleys_without_late_scans(spark):
+    pairs = match_batches(spark, fresh_dir(spark, "no-time"), [scan(1, "K1", "pickup", 10)],
+                          [scan(2, "K1", "pickup", None), scan(3, "K1", "dropoff", 5), scan(4, "K2", "pickup", None), scan(5, "K2", "dropoff", 6),
+                           scan(6, None, "pickup", 1), scan(7, None, "dropoff", 2)])
+    assert pairs == {(5, 4)}
+
+
 def test_a_write_in_folders_computes_its_rows_once(spark, tmp_path):
     """However costly the rows of a batch are, no extra pass looks for the bounds of its folders."""
     computed = spark.sparkContext.accumulator(0)
