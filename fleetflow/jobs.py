stock_alert_periods: count instants and find period ends in fewer shuffles

Symptom: The report shuffled several times what it read, because every step that used its rows twice computed them twice.
Evidence: Over 2.2 million scans, the log was shuffled by two identical stages; instants were shuffled anew to be added up and to be counted, for the starts of periods and again for their ends.
Fix: Both uses of the stays share one shuffle of the log. Instants are dealt by location and hour once. One grouping gives the start and end of each period. Stays that ended before the range are left out.
Effect: at 1 GB of input CPU 1685 -> 1485 s, shuffle 5.59 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 312 MB; at 6 GB of input CPU 6212 -> 5130 s, shuffle 36.77 -> 25.36 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.86 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1668 -> 1339 s, shuffle 5.57 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 312 MB.

@@ -670,4 +670,4 @@ def stock_alert_periods(spark, tables_dir, date_from="2026-01-01", date_to="2026
     t = _t(spark, tables_dir)
     history = _positions(t)
     restocks = ingest.validate_restocks(t.restock_requests, t.locations)
-    return needs.stock_alert_periods(history, t.trolleys, t.locations, restocks, date_from, date_to)
+    return needs.stock_alert_periods(history, t.trolleys, t.locations, restocks, date_from, date_to, log_partitions(t))

@@ -25,6 +25,7 @@ def trolley_position_history(log: DataFrame, partitions: int | None = None) -> D
     """
     key = ["trolley_id", "hour"]
     scans = log.select("event_id", "trolley_id", "location_id", "event_ts", F.floor(F.unix_micros("event_ts") / F.lit(MICROS_PER_HOUR)).alias("hour"))
+    scans = scans.where("hour IS NOT NULL")  # said here for both uses of the stays, so that they share one shuffle
     instants = deal(scans, partitions, *key).distinct().groupBy(*key, "event_ts").agg(
         F.max(F.struct("event_id", "location_id"))["location_id"].alias("location_id"), F.count(F.lit(1)).alias("scans"))
     inside = Window.partitionBy(*key).orderBy("event_ts")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetflow.functions.stock import band_status
-from fleetflow.functions.timefn import MICROS_PER_HOUR, local_date, local_day_bounds
+from fleetflow.functions.timefn import MICROS_PER_DAY, MICROS_PER_HOUR, local_date, local_day_bounds
 from fleetflow.operators.running import running_total
 from fleetflow.plans.sql import LOG_CTE
 from fleetflow.plans.sql import local_date as sql_local_date
 from fleetflow.plans.stock import ACTIVE
-from fleetflow.runtime import ts_lit
+from fleetflow.runtime import deal, ts_lit
 
 
 def in_days(date_from: str, date_to: str) -> Column:
@@ -59,37 +59,50 @@ FROM g GROUP BY 1, 2
 
 
 def stock_alert_periods(history: DataFrame, trolleys: DataFrame, locations: DataFrame, restocks: DataFrame,
-                        date_from: str, date_to: str) -> DataFrame:
+                        date_from: str, date_to: str, partitions: int | None = None) -> DataFrame:
     """Each unbroken period in which an active location was short of trolleys or overfull, cut to the range of local dates.
 
     ``history`` is ``trolley_position_history``: a stay adds one trolley where it begins and takes it away where it ends.  Counts at each
     instant are running totals of these changes; the status before an instant follows from its count less its
     change, so period starts need no look at other rows, and their running number names the periods.  Accepted ``restocks`` ride along as
-    instants without a change.  No step puts all instants of a location into one task.
+    instants without a change.
+
+    One shuffle by location and hour, into as many ``partitions`` as given, serves to add up the changes of an instant and to count.
+    Periods are numbered by day, in a shuffle of its own, so that no task holds the rows of both running totals at once.
+    No step puts all instants of a location into one task.
     """
     start, end = (ts_lit(local_day_bounds(date.fromisoformat(d))[i]) for i, d in enumerate((date_from, date_to)))
     active = trolleys.where(F.col("status") == ACTIVE).select("trolley_id")
     sites = locations.where("is_active").select("location_id", "target_min", "target_max")
     none = F.lit(None).cast("timestamp")
-    changes = history.join(active, "trolley_id", "left_semi").select("location_id", F.inline(F.array(
+    # of the stays before the range only those that reach into it count, at most one per trolley
+    standing = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > start))
+    changes = standing.join(active, "trolley_id", "left_semi").select("location_id", F.inline(F.array(
         F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("change")), F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("change"))))).where("at IS NOT NULL")
     moments = (changes.select("location_id", F.greatest("at", start).alias("at"), "change", none.alias("restock"))
                .union(sites.select("location_id", start, F.lit(0), none))
                .union(restocks.where("accepted").where(F.col("event_ts") >= start).select("location_id", "event_ts", F.lit(0), "event_ts"))
-               .where(F.col("at") < end).groupBy("location_id", "at").agg(F.sum("change").alias("change"), F.min("restock").alias("restock")))
-    hour = F.floor(F.unix_micros("at") / F.lit(MICROS_PER_HOUR))
-    counted = running_total(moments, "location_id", "at", hour, "change", "n").join(sites, "location_id")
+               .where(F.col("at") < end).withColumn("hour", F.floor(F.unix_micros("at") / F.lit(MICROS_PER_HOUR))))
+    moments = (deal(moments, partitions, "location_id", "hour").groupBy("location_id", "hour", "at")
+               .agg(F.sum("change").alias("change"), F.min("restock").alias("restock")))
+    counted = running_total(moments, "location_id", "at", F.col("hour"), "change", "n").join(sites, "location_id")
     status = lambda n: band_status(n, F.col("target_min"), F.col("target_max"), ok=None)
     before = F.when(F.col("at") > start, status(F.col("n") - F.col("change")))
-    marked = counted.withColumn("status", status(F.col("n"))).withColumn("turn", (~F.col("status").eqNullSafe(before)).cast("int"))
-    numbered = running_total(marked, "location_id", "at", hour, "turn", "period")
-    ends = numbered.where("turn = 1").select("location_id", (F.col("period") - 1).alias("period"), F.col("at").alias("ended_at"))
-    periods = numbered.where("status IS NOT NULL").groupBy("location_id", "period").agg(
-        F.first("status").alias("status"), F.min("at").alias("started_at"), F.min("n").alias("least"), F.max("n").alias("most"),
-        F.min("restock").alias("first_restock_at"))
-    worst = F.when(F.col("status") == "UNDERSTOCKED", F.col("least")).otherwise(F.col("most"))
-    return periods.join(ends, ["location_id", "period"], "left").select(
-        "location_id", "status", "started_at", "ended_at", worst.alias("worst_count"), "first_restock_at")
+    now = status(F.col("n"))
+    marked = counted.select("location_id", "at", "n", "restock", (now == "UNDERSTOCKED").alias("short"), (~now.eqNullSafe(before)).cast("int").alias("turn"))
+    day = F.floor(F.unix_micros("at") / F.lit(MICROS_PER_DAY))
+    numbered = running_total(marked, "location_id", "at", day, "turn", "period")
+    # the first instant of a period also ends the one before it
+    own = F.col("back") == 0
+    periods = (numbered.withColumn("back", F.explode(F.sequence(F.lit(0), "turn")))
+               .groupBy("location_id", (F.col("period") - F.col("back")).alias("period"))
+               .agg(F.max(F.when(own, F.col("short"))).alias("short"), F.min(F.when(own, F.col("at"))).alias("started_at"),
+                    F.min(F.when(~own, F.col("at"))).alias("ended_at"), F.min(F.when(own, F.col("n"))).alias("least"),
+                    F.max(F.when(own, F.col("n"))).alias("most"), F.min(F.when(own, F.col("restock"))).alias("first_restock_at"))
+               .where("short IS NOT NULL"))
+    return periods.select(
+        "location_id", F.when(F.col("short"), "UNDERSTOCKED").otherwise("OVERSTOCKED").alias("status"), "started_at", "ended_at",
+        F.when(F.col("short"), F.col("least")).otherwise(F.col("most")).alias("worst_count"), "first_restock_at")
 
 
 STOCK_ALERT_PERIODS_SQL = f"""

@@ -85,3 +85,18 @@ def test_periods_of_shortage_and_excess(spark, fx):
     known = lambda t: t and t.astimezone(timezone.utc)
     assert sorted((known(r["started_at"]), r["status"], known(r["ended_at"]), r["worst_count"], known(r["first_restock_at"])) for r in found) == [
         (utc("2026-04-01 13:00:00"), "UNDERSTOCKED", at(2), 0, None), (at(3), "OVERSTOCKED", at(4), 2, None), (at(5), "UNDERSTOCKED", None, 0, at(6))]
+
+
+def test_stays_come_from_one_reading_of_the_log(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    log = spark.range(40).selectExpr("id AS event_id", "concat('K', id % 4) AS trolley_id", "id % 3 AS location_id",
+                                     "if(id = 39, NULL, timestamp'2026-04-01' + make_interval(0, 0, 0, 0, id)) AS event_ts")
+    stays = movement.trolley_position_history(log.mapInArrow(count, log.schema)).collect()
+    assert computed.value == 40
+    assert sum(r["scans"] for r in stays) == 39 and all(r["valid_from"] for r in stays)
