daily_stock_history_incremental: read stored day ends once per batch

Symptom: Each batch read and merged the stored day ends of its trolleys twice, and kept all columns of its scans though they are used once.
Evidence: The stored day ends feed both the new state and the changes taken back, and each use read them anew; the kept scans had twelve columns, of which the job uses four.
Fix: The day ends of a batch's trolleys are kept for their second use, and the stream reads four columns of the scans and no longer keeps them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1400 -> 1231 s, shuffle 2.73 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 6.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 372 -> 218 MB; at 6 GB of input CPU 5065 -> 3882 s, shuffle 14.91 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 42.91 -> 30.83 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1477 -> 1308 s, shuffle 2.69 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 6.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 372 -> 201 MB.

@@ -294,11 +294,11 @@ def start_stock_history(events: DataFrame, trolleys: Reader, store_dir: str, out
 
     def handle(df: DataFrame, epoch: int) -> None:
         active = trolleys().where(F.col("status") == stock.ACTIVE).select("trolley_id")
-        batch = (df.select("trolley_id", "event_ts", "event_id", "location_id", local_date("event_ts").alias("d"), _bucket("trolley_id"))
+        batch = (df.select("*", local_date("event_ts").alias("d"), _bucket("trolley_id"))
                  .where(F.col("d") <= date_lit(date_to)).join(active, "trolley_id", "left_semi"))
         new = stock.day_ends(batch, key).persist()
         before = (ends.current(key, upto=epoch - 1, where=_in_batch(new, "bucket"))
-                  .join(new.select("trolley_id").distinct(), "trolley_id", "left_semi"))
+                  .join(new.select("trolley_id").distinct(), "trolley_id", "left_semi").persist())
         after = stock.day_ends(before.unionByName(new), key).persist()
         put, taken = (stock.stock_changes(e, date_from, date_to) for e in (after, before))
         changes = (put.union(taken.withColumn("delta", -F.col("delta"))).groupBy("location_id", "d")
@@ -312,9 +312,11 @@ def start_stock_history(events: DataFrame, trolleys: Reader, store_dir: str, out
                       .withColumn("trolleys", F.coalesce("trolleys", F.lit(0)) + F.col("more")), epoch, ["stock_date", "location_id"])
         ends.upsert(after.join(new, key, "left_semi"), epoch, key, partition_by=["bucket"])
         after.unpersist()
+        before.unpersist()
         new.unpersist()
 
-    return _start(events, _persisted(handle), checkpoint, trigger)
+    # each batch is read once, for its day ends, so the scans themselves are not kept
+    return _start(events.select("trolley_id", "event_ts", "event_id", "location_id"), handle, checkpoint, trigger)
 
 
 def stock_history_table(spark: SparkSession, locations: DataFrame, out_dir: str, date_from="2026-01-01", date_to="2026-06-30") -> DataFrame:

@@ -126,6 +126,32 @@ def test_pickups_without_a_time_match_only_for_trolleys_without_late_scans(spark
     assert pairs == {(5, 4)}
 
 
+def test_stock_history_reads_stored_day_ends_once_per_batch(spark, monkeypatch):
+    """Repeated scans, one without a time and one without a trolley change nothing."""
+    seen, current = spark.sparkContext.accumulator(0), EpochTable.current
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counted(table, *args, **kwargs):
+        rows = current(table, *args, **kwargs)
+        return rows.mapInArrow(count, rows.schema) if table.schema == streams.DAY_ENDS_SCHEMA else rows
+
+    monkeypatch.setattr(EpochTable, "current", counted)
+    root, day = fresh_dir(spark, "stock-reads"), 24 * 60
+    trolleys = spark.createDataFrame([("K1", "active")], "trolley_id string, status string")
+    for number, rows in enumerate([[scan(i, "K1", "pickup", i * day) for i in (1, 2, 5)],
+                                   [scan(3, "K1", "dropoff", 3 * day)] * 2 + [scan(8, "K1", "pickup", None), scan(9, None, "pickup", day)]]):
+        spark.createDataFrame(rows, SCHEMAS["trolley_events"]).write.parquet(f"{root}/in/{number}")
+        streams.start_stock_history(streams.event_stream(spark, f"{root}/in/*"), lambda: trolleys, f"{root}/store", f"{root}/out", f"{root}/checkpoint",
+                                    {"availableNow": True}, "2026-04-01", "2026-04-07").awaitTermination()
+    assert seen.value == 3
+    counts = EpochTable(spark, f"{root}/out", streams.STOCK_SCHEMA).current(["stock_date", "location_id"]).where("trolleys > 0").collect()
+    assert sorted((r["stock_date"].day, r["location_id"], r["trolleys"]) for r in counts) == [(2, 1, 1), (3, 2, 1), (4, 3, 1), (5, 3, 1), (6, 5, 1), (7, 5, 1)]
+
+
 def test_a_write_in_folders_computes_its_rows_once(spark, tmp_path):
     """However costly the rows of a batch are, no extra pass looks for the bounds of its folders."""
     computed = spark.sparkContext.accumulator(0)
